@@ -17,6 +17,7 @@ from paddock.functions.keys import horse_race_id, race_date, race_id
 from paddock.operators import approx, form, pace, payouts, quality, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import typed_runs, with_sires
+from paddock.plans import extraction, features, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
 from paddock.sources.store import job_path, replace_table
@@ -296,3 +297,54 @@ def runs_as_of_date(spark, data_dir, as_of="20201231"):
     """The runs table as it stood on record date ``as_of`` (YYYYMMDD)."""
     se, feed = _read(spark, data_dir, "jvd_se", "jvd_se_feed")
     return revisions.merge_revisions(se, feed, as_of=as_of)
+
+
+def upsert_run_revisions(spark, data_dir):
+    """Merge the revision feed into the stored runs table and return it.
+
+    The first run stores the delivered runs as the starting state; every run
+    then merges the feed, which leaves the table unchanged when it was
+    already applied."""
+    se, feed = _read(spark, data_dir, "jvd_se", "jvd_se_feed")
+    path = job_path(spark, data_dir, "upsert_run_revisions", "runs")
+    runs_table.initialise(spark, path, se)
+    runs_table.upsert(spark, path, feed)
+    return runs_table.read_live(spark, path)
+
+
+# ---------------------------------------------------------------- written outputs
+
+
+def extract_to_year_folders(spark, data_dir, out_dir=None, year_from=DEFAULT_YEAR_FROM, year_to=DEFAULT_YEAR_TO):
+    """Write the four extracts to year-partitioned folders; rows per year."""
+    out = out_dir or job_path(spark, data_dir, "extract_to_year_folders")
+    return extraction.extract_to_year_folders(spark, data_dir, out, year_from, year_to)
+
+
+def ingest_raw_tables(spark, data_dir, out_dir=None):
+    """Store the five delivered tables under declared schemas; rows read and repeats."""
+    out = out_dir or job_path(spark, data_dir, "ingest_raw_tables")
+    return extraction.ingest_raw_tables(spark, data_dir, out)
+
+
+def build_feature_tables(spark, data_dir, out_dir=None):
+    """Build and write the five feature tables; rows written per table."""
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    out = out_dir or job_path(spark, data_dir, "build_feature_tables")
+    return features.build_feature_tables(spark, se, ra, um, out)
+
+
+def race_card_features(spark, data_dir):
+    """Per run: pace pattern and sire, jockey and horse returns side by side."""
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    return features.race_card_features(se, ra, um)
+
+
+def incremental_feature_refresh(spark, data_dir, cutoff="2020-12-31"):
+    """Add pace rows for races after ``cutoff`` to the stored pace table and
+    return them. ``cutoff=None`` continues from the last processed date."""
+    table = job_path(spark, data_dir, "incremental_feature_refresh", "pace")
+    state = job_path(spark, data_dir, "incremental_feature_refresh", "state")
+    used = features.refresh_pace_table(spark, _typed(spark, data_dir), table, state, cutoff)
+    stored = features.read_pace_table(spark, table)
+    return stored.where(F.col("race_date") > F.lit(used).cast("date"))

@@ -59,12 +59,19 @@ RUNS_TABLE_COLUMNS = [
 ]
 
 
-def merge_revisions(stored: DataFrame, feed: DataFrame, as_of: str | None = None) -> DataFrame:
+def merge_revisions(
+    stored: DataFrame, feed: DataFrame, as_of: str | None = None, keep_deletions: bool = False
+) -> DataFrame:
     """Merge ``feed`` into ``stored`` (both in the run layout).
 
     With ``as_of`` (YYYYMMDD text) only records made on or before that date
     count, which reproduces the table as it stood then. Identical candidate
     rows count once; the output has one row per surviving run.
+
+    ``keep_deletions=True`` keeps a winning deletion as a row of its own (a
+    tombstone). A stored table that is merged again later needs them: without
+    the tombstone, a stale re-delivery older than the deletion would bring the
+    run back. ``live_runs`` drops them for readers.
     """
     cols = [F.col(c) for c in RUN_COLUMNS]
     candidates = stored.select(*cols, F.lit(STORED).alias("_source")).unionByName(
@@ -82,6 +89,11 @@ def merge_revisions(stored: DataFrame, feed: DataFrame, as_of: str | None = None
     winners = candidates.groupBy(*RUN_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in RUN_COLUMNS]), preference).alias("w")
     )
-    return winners.where(F.col("w.data_kubun").isNull() | (F.col("w.data_kubun") != DELETION)).select(
-        *[F.col(f"w.{c}").alias(c) for c in RUNS_TABLE_COLUMNS]
-    )
+    merged = winners.select(*[F.col(f"w.{c}").alias(c) for c in RUNS_TABLE_COLUMNS])
+    return merged if keep_deletions else live_runs(merged)
+
+
+def live_runs(merged: DataFrame) -> DataFrame:
+    """The runs of a merged table without deletion tombstones."""
+    kind = F.col("data_kubun")
+    return merged.where(kind.isNull() | (kind != DELETION)).select(*RUNS_TABLE_COLUMNS)
