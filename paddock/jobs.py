@@ -21,7 +21,10 @@ from paddock.plans import extraction, features, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
 from paddock.sources.store import job_path, replace_table
-from paddock.sources.tables import read_table
+from paddock.sources.tables import read_table, stream_path
+from paddock.streaming import pace as stream_pace
+from paddock.streaming import returns as stream_returns
+from paddock.streaming import revisions as stream_revisions
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -348,3 +351,33 @@ def incremental_feature_refresh(spark, data_dir, cutoff="2020-12-31"):
     used = features.refresh_pace_table(spark, _typed(spark, data_dir), table, state, cutoff)
     stored = features.read_pace_table(spark, table)
     return stored.where(F.col("race_date") > F.lit(used).cast("date"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_run_revisions(spark, data_dir):
+    """Apply the revision feed as a stream to the stored runs table."""
+    (se,) = _read(spark, data_dir, "jvd_se")
+    base = job_path(spark, data_dir, "stream_run_revisions")
+    return stream_revisions.stream_run_revisions(
+        spark, se, stream_path(data_dir, "jvd_se_feed"), f"{base}/runs", f"{base}/_checkpoint"
+    )
+
+
+def stream_jockey_course_odds(spark, data_dir, min_rides=10):
+    """Keep the jockey-by-course return table current as runs stream in."""
+    (ra,) = _read(spark, data_dir, "jvd_ra")
+    base = job_path(spark, data_dir, "stream_jockey_course_odds")
+    return stream_returns.stream_jockey_course_odds(
+        spark, stream_path(data_dir, "jvd_se"), ra, f"{base}/table", f"{base}/_checkpoint", min_rides
+    )
+
+
+def stream_pace_disadvantage(spark, data_dir):
+    """Keep the per-run pace table current as runs stream in."""
+    (ra,) = _read(spark, data_dir, "jvd_ra")
+    base = job_path(spark, data_dir, "stream_pace_disadvantage")
+    return stream_pace.stream_pace_disadvantage(
+        spark, stream_path(data_dir, "jvd_se"), ra, f"{base}/seen", f"{base}/pace", f"{base}/_checkpoint"
+    )

@@ -48,27 +48,16 @@ def total_winning_odds(typed: DataFrame) -> Column:
     return typed.select((F.coalesce(F.sum(_winning_odds_tenths()), F.lit(0.0)) / 10).alias("t")).scalar()
 
 
-def return_table(
-    typed: DataFrame,
-    keys: list[str],
-    count_name: str,
-    min_count: int,
-    payout_scope: str = "group",
-) -> DataFrame:
-    """Group typed runs by ``keys`` and compute the return measures.
-
-    Rows with a NULL key are left out. Measures: ``<count_name>`` rows,
-    ``win_count``, ``win_odds_sum`` (see module doc), ``avg_popularity``
-    (mean of known popularity ranks), ``win_rate`` and ``roi`` in percent,
-    ``avg_win_odds`` (0 without wins). Groups under ``min_count`` rows are
-    dropped; rows come best return first.
+def return_measures(typed: DataFrame, keys: list[str], count_name: str) -> DataFrame:
+    """Grouped sums behind a return table, before thresholds and ratios.
 
+    Rows with a NULL key are left out. Every measure is a plain sum or count
+    (or an average Spark keeps as sum and count), so the same expression runs
+    as a batch aggregate or as a streaming aggregate with checkpointed state.
     Odds are summed in stored tenths and divided by ten once, so the sum does
     not depend on the order Spark adds partial sums in.
     """
-    if payout_scope not in _SCOPES:
-        raise ValueError(f"payout_scope must be one of {_SCOPES}, got {payout_scope!r}")
-    grouped = (
+    return (
         typed.dropna(subset=keys)
         .groupBy(*keys)
         .agg(
@@ -77,12 +66,24 @@ def return_table(
             (F.coalesce(F.sum(_winning_odds_tenths()), F.lit(0.0)) / 10).alias("group_odds_sum"),
             F.avg("popularity").alias("avg_popularity"),
         )
-        .where(F.col(count_name) >= min_count)
     )
-    odds_sum = F.col("group_odds_sum") if payout_scope == "group" else total_winning_odds(typed)
+
+
+def finish_returns(
+    measures: DataFrame,
+    keys: list[str],
+    count_name: str,
+    min_count: int,
+    odds_sum: Column | None = None,
+) -> DataFrame:
+    """Threshold, ratios and ranking on top of ``return_measures``.
+
+    ``odds_sum`` replaces the per-group winning odds (the global scope)."""
     n = F.col(count_name)
+    total = F.col("group_odds_sum") if odds_sum is None else odds_sum
     return (
-        grouped.withColumn("win_odds_sum", odds_sum.cast("double"))
+        measures.where(n >= min_count)
+        .withColumn("win_odds_sum", total.cast("double"))
         .select(
             *keys,
             n,
@@ -99,6 +100,27 @@ def return_table(
     )
 
 
+def return_table(
+    typed: DataFrame,
+    keys: list[str],
+    count_name: str,
+    min_count: int,
+    payout_scope: str = "group",
+) -> DataFrame:
+    """Group typed runs by ``keys`` and compute the return measures.
+
+    Measures: ``<count_name>`` rows, ``win_count``, ``win_odds_sum`` (see
+    module doc), ``avg_popularity`` (mean of known popularity ranks),
+    ``win_rate`` and ``roi`` in percent, ``avg_win_odds`` (0 without wins).
+    Groups under ``min_count`` rows are dropped; rows come best return first.
+    """
+    if payout_scope not in _SCOPES:
+        raise ValueError(f"payout_scope must be one of {_SCOPES}, got {payout_scope!r}")
+    measures = return_measures(typed, keys, count_name)
+    odds_sum = None if payout_scope == "group" else total_winning_odds(typed)
+    return finish_returns(measures, keys, count_name, min_count, odds_sum)
+
+
 def repeater_level(win_rate: str = "win_rate") -> Column:
     r = F.col(win_rate)
     out = None

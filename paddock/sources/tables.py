@@ -37,3 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool =
     if validate:
         validate_schema(table, spark.read.parquet(path).schema)
     return spark.read.schema(schema_of(table)).parquet(path)
+
+
+def stream_path(data_dir: str, table: str) -> str:
+    """``table_path`` as a glob matching exactly that name.
+
+    The streaming file source wants a folder or a glob; the one-character
+    class turns the path into a glob, so a table delivered as a single file
+    streams as well as one delivered as a folder of files.
+    """
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
