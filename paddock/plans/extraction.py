@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +50,10 @@ def extract_to_year_folders(
     for name, (df, partitioned) in datasets.items():
         path = f"{out}/{name}"
         replace_table(df, path, [YEAR] if partitioned else None)
-        counts.append(_counts_by_year(spark, name, path, df.schema, partitioned))
-    return reduce(DataFrame.unionByName, counts)
+        counts.extend(_counts_by_year(spark, name, path, df.schema, partitioned).collect())
+    # One small row per dataset and year, gathered once the writes are done,
+    # so the report stays right even after a later rerun replaces the files.
+    return spark.createDataFrame(counts, "table_name string, kaisai_nen string, row_count bigint")
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
         replace_table(df, path, [YEAR] if table in YEAR_PARTITIONED else None)
         stored = spark.read.schema(SCHEMAS[table]).parquet(path)
         per_row = stored.groupBy(*stored.columns).agg(F.count(F.lit(1)).alias("n"))
-        reports.append(
+        reports.extend(
             per_row.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_read"),
                 F.count(F.lit(1)).alias("distinct_rows"),
@@ -81,6 +81,6 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
                 F.lit(table).alias("table_name"),
                 "rows_read",
                 (F.col("rows_read") - F.col("distinct_rows")).alias("repeated_rows"),
-            )
+            ).collect()
         )
-    return reduce(DataFrame.unionByName, reports)
+    return spark.createDataFrame(reports, "table_name string, rows_read bigint, repeated_rows bigint")
