@@ -17,7 +17,7 @@ from paddock.functions.keys import horse_race_id, race_date, race_id
 from paddock.operators import approx, form, pace, payouts, quality, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import typed_runs, with_sires
-from paddock.plans import extraction, features, runs_table
+from paddock.plans import extraction, features, model, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
 from paddock.sources.store import job_path, replace_table
@@ -381,3 +381,27 @@ def stream_pace_disadvantage(spark, data_dir):
     return stream_pace.stream_pace_disadvantage(
         spark, stream_path(data_dir, "jvd_se"), ra, f"{base}/seen", f"{base}/pace", f"{base}/_checkpoint"
     )
+
+
+# ---------------------------------------------------------------- model
+
+
+def _model_frame(spark, data_dir):
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    return model.model_frame(se, ra, um)
+
+
+def train_win_model(spark, data_dir):
+    """Train the win model on earlier races, judge it on later ones, save it."""
+    path = job_path(spark, data_dir, "win_model")
+    return model.train_win_model(spark, _model_frame(spark, data_dir), path)
+
+
+def predict_race_win(spark, data_dir, race_date=None):
+    """Win probabilities for one race date's runners (default: the latest)."""
+    from pyspark.ml import PipelineModel
+
+    path = job_path(spark, data_dir, "win_model")
+    if not runs_table.is_initialised(spark, path + "/metadata"):
+        train_win_model(spark, data_dir)
+    return model.predict_race_win(PipelineModel.load(path), _model_frame(spark, data_dir), race_date)

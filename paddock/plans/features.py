@@ -53,15 +53,9 @@ def build_feature_tables(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def race_card_features(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
-    """Per joined run: previous-race pace pattern and the sire, jockey and
-    horse returns that apply to it, side by side.
-
-    The pace columns are computed on the same rows (window functions), so the
-    run multiplicity is kept without joining the pace table back. The three
-    return tables are grouped aggregates, far smaller than the runs; they are
-    left-joined on their full keys, so a run matches at most one row of each.
-    """
+def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
+    """The typed runs with pace columns and the matching sire, jockey and horse
+    returns (all columns); ``race_card_features`` is its published projection."""
     typed = typed_runs(runs, races)
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
@@ -75,7 +69,20 @@ def race_card_features(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -
         card.join(sire, returns.SIRE_KEYS, "left")
         .join(jockey, returns.JOCKEY_KEYS, "left")
         .join(horse, returns.HORSE_KEYS, "left")
-        .select("race_id", "ketto_toroku_bango", "umaban", "prev_pattern", "sire_roi", "jockey_roi", "horse_roi", "repeater_level")
+    )
+
+
+def race_card_features(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
+    """Per joined run: previous-race pace pattern and the sire, jockey and
+    horse returns that apply to it, side by side.
+
+    The pace columns are computed on the same rows (window functions), so the
+    run multiplicity is kept without joining the pace table back. The three
+    return tables are grouped aggregates, far smaller than the runs; they are
+    left-joined on their full keys, so a run matches at most one row of each.
+    """
+    return race_card(runs, races, pedigree).select(
+        "race_id", "ketto_toroku_bango", "umaban", "prev_pattern", "sire_roi", "jockey_roi", "horse_roi", "repeater_level"
     )
 
 
