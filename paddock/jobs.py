@@ -36,6 +36,12 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_runs(runs, races)
 
 
+def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed runs joined by race id, for the pace chain (see ``join_races``)."""
+    runs, races = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return typed_runs(runs, races, by_race_id=True)
+
+
 def _typed_with_sires(spark: SparkSession, data_dir: str) -> DataFrame:
     (um,) = _read(spark, data_dir, "jvd_um")
     return with_sires(_typed(spark, data_dir), extracts.extract_pedigree(um))
@@ -170,13 +176,13 @@ def race_pace_profile(spark, data_dir):
 
 def pace_advantage(spark, data_dir):
     """Whether each run's race pace favoured its running style."""
-    adv = pace.with_pace_advantage(pace.with_running_style(_typed(spark, data_dir)))
+    adv = pace.with_pace_advantage(pace.with_running_style(_paced(spark, data_dir)))
     return adv.select("race_id", "ketto_toroku_bango", "umaban", "running_style", "pace_type", "pace_advantage")
 
 
 def previous_start(spark, data_dir):
     """Each run's previous start: race, finish and pace advantage."""
-    rows = pace.pace_rows(_typed(spark, data_dir))
+    rows = pace.pace_rows(_paced(spark, data_dir))
     return rows.select(
         "ketto_toroku_bango", "race_id", "race_date", "prev_race_id", "prev_finish_pos", "prev_pace_advantage"
     )
@@ -185,25 +191,25 @@ def previous_start(spark, data_dir):
 def pace_disadvantage(spark, data_dir):
     """Per run: the previous race's pace pattern (stored)."""
     path = job_path(spark, data_dir, "pace_disadvantage")
-    return _stored(spark, pace.pace_disadvantage(_typed(spark, data_dir)), path)
+    return _stored(spark, pace.pace_disadvantage(_paced(spark, data_dir)), path)
 
 
 def pace_disadvantage_with_outcomes(spark, data_dir):
     """The pace table with the run's own stored finish, odds and popularity."""
-    out = pace.pace_disadvantage(_typed(spark, data_dir), with_outcomes=True)
+    out = pace.pace_disadvantage(_paced(spark, data_dir), with_outcomes=True)
     pace.check_scorer_input(out)
     return out
 
 
 def pace_pattern_scores(spark, data_dir):
     """Next-race results and a score per previous-race pattern."""
-    rows = pace.pace_disadvantage(_typed(spark, data_dir), with_outcomes=True)
+    rows = pace.pace_disadvantage(_paced(spark, data_dir), with_outcomes=True)
     return pace.pace_pattern_scores(rows, "group")
 
 
 def pace_pattern_scores_global_payout(spark, data_dir):
     """Pattern scores with the whole input's winning odds in every row."""
-    rows = pace.pace_disadvantage(_typed(spark, data_dir), with_outcomes=True)
+    rows = pace.pace_disadvantage(_paced(spark, data_dir), with_outcomes=True)
     return pace.pace_pattern_scores(rows, "global")
 
 
@@ -348,7 +354,7 @@ def incremental_feature_refresh(spark, data_dir, cutoff="2020-12-31"):
     return them. ``cutoff=None`` continues from the last processed date."""
     table = job_path(spark, data_dir, "incremental_feature_refresh", "pace")
     state = job_path(spark, data_dir, "incremental_feature_refresh", "state")
-    used = features.refresh_pace_table(spark, _typed(spark, data_dir), table, state, cutoff)
+    used = features.refresh_pace_table(spark, _paced(spark, data_dir), table, state, cutoff)
     stored = features.read_pace_table(spark, table)
     return stored.where(F.col("race_date") > F.lit(used).cast("date"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
+from paddock.operators.runs import SAME_RACE
 
 # Running style labels: leader, closer, deep closer, unknown.
 LEADER, CLOSER, DEEP_CLOSER, UNKNOWN_STYLE = "先行", "差し", "追込", "不明"
@@ -103,6 +104,8 @@ def pace_type(lead_avg: Column, field_size: Column) -> Column:
 def race_pace_profile(styled: DataFrame) -> DataFrame:
     """One row per race: leaders' and closers' counts and mean finish, the
     race date, field size and pace type."""
+    if SAME_RACE in styled.columns:
+        styled = styled.where(F.col(SAME_RACE)).drop(SAME_RACE)
     is_lead = F.col("running_style") == LEADER
     is_close = F.col("running_style") == CLOSER
     prof = styled.groupBy("race_id").agg(
@@ -130,14 +133,24 @@ def with_pace_advantage(styled: DataFrame) -> DataFrame:
     """Add ``pace_type`` of the run's race and the run's ``pace_advantage``.
 
     The leaders' mean finish is a window average over the race, so the runs
-    are shuffled once by race and never joined back to a per-race table.
+    are never joined back to a per-race table. Runs typed with
+    ``typed_runs(..., by_race_id=True)`` are already partitioned by race, so
+    the window adds no shuffle; their ``_same_race`` flag keeps pairs of
+    different race keys with the same pasted id out of the averages, and those
+    pairs are dropped once the window has run.
     """
     w = _race_window()
-    lead_avg = F.avg(F.when(F.col("running_style") == LEADER, F.col("finish"))).over(w)
-    size = F.min("field_size").over(w)
-    return styled.withColumn("pace_type", pace_type(lead_avg, size)).withColumn(
-        "pace_advantage", pace_advantage(F.col("running_style"), F.col("pace_type"))
+    paired = SAME_RACE in styled.columns
+    valid = F.col(SAME_RACE) if paired else F.lit(True)
+    lead_avg = F.avg(F.when(valid & (F.col("running_style") == LEADER), F.col("finish"))).over(w)
+    size = F.min(F.when(valid, F.col("field_size"))).over(w)
+    out = (
+        styled.select("*", lead_avg.alias("_lead_avg"), size.alias("_race_size"))
+        .withColumn("pace_type", pace_type(F.col("_lead_avg"), F.col("_race_size")))
+        .withColumn("pace_advantage", pace_advantage(F.col("running_style"), F.col("pace_type")))
+        .drop("_lead_avg", "_race_size")
     )
+    return out.where(F.col(SAME_RACE)).drop(SAME_RACE) if paired else out
 
 
 def _career_window() -> Window:

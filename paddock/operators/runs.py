@@ -37,13 +37,38 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def join_races(runs: DataFrame, races: DataFrame) -> DataFrame:
-    """Runs inner-joined to their races on the four key columns."""
+SAME_RACE = "_same_race"
+
+
+def join_races(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> DataFrame:
+    """Runs inner-joined to their races on the four key columns.
+
+    With ``by_race_id=True`` the join key is ``race_id`` alone (the pasted key)
+    and each pair carries ``_same_race``, true when all four key columns are
+    equal. Pairs where it is false exist only if two different race keys paste
+    to the same text. Keeping them until a per-race window has run lets that
+    window reuse the join's partitioning by ``race_id`` (Catalyst would
+    otherwise fold the key check into the join and partition by five keys);
+    ``pace.with_pace_advantage`` ignores such pairs and then drops them.
+    """
     race_side = races.select(*_RACE_SIDE).withColumnRenamed("shusso_tosu", "shusso_tosu_text")
-    return runs.join(race_side, RACE_KEY, "inner")
+    if not by_race_id:
+        return runs.join(race_side, RACE_KEY, "inner")
+    left = runs.withColumn("race_id", race_id())
+    right = race_side.select(
+        *[F.col(k).alias(f"_race_{k}") for k in RACE_KEY],
+        *[c for c in race_side.columns if c not in RACE_KEY],
+    )
+    right = right.withColumn("_race_id", F.concat(*[F.col(f"_race_{k}") for k in RACE_KEY]))
+    joined = left.join(right, left["race_id"] == right["_race_id"], "inner")
+    same = None
+    for k in RACE_KEY:
+        cond = F.col(k) == F.col(f"_race_{k}")
+        same = cond if same is None else same & cond
+    return joined.withColumn(SAME_RACE, same).drop("_race_id", *[f"_race_{k}" for k in RACE_KEY])
 
 
-def typed_runs(runs: DataFrame, races: DataFrame) -> DataFrame:
+def typed_runs(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> DataFrame:
     """Every joined run with ids, parsed numbers and labels.
 
     Columns added to the run's own text columns:
@@ -55,12 +80,18 @@ def typed_runs(runs: DataFrame, races: DataFrame) -> DataFrame:
     ``win`` (1 when the finish text is exactly ``'01'``); ``baba_jotai`` and
     the labels ``track_type``, ``track_condition``, ``course_name``,
     ``distance_category``.
+
+    ``by_race_id=True`` keeps the ``_same_race`` flag of ``join_races`` for the
+    pace chain; every other consumer wants the default.
     """
-    j = join_races(runs, races)
+    j = join_races(runs, races, by_race_id)
     distance = parse_number("kyori")
+    # Reusing the join key's own column (rather than pasting the key again)
+    # lets Spark see that the rows are already partitioned by race id.
+    extra = [F.col(SAME_RACE), F.col("race_id")] if by_race_id else [race_id().alias("race_id")]
     return j.select(
         *[F.col(c) for c in runs.columns],
-        race_id().alias("race_id"),
+        *extra,
         race_date().alias("race_date"),
         parse_number("kakutei_chakujun").alias("finish"),
         parse_number("tansho_ninkijun").alias("popularity"),

@@ -17,7 +17,7 @@ FEATURE_TABLES = ["sire_track_roi", "jockey_course_odds", "horse_course_roi", "p
 
 def feature_tables(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> dict[str, DataFrame]:
     """The five feature tables with default settings and per-group payouts."""
-    typed = typed_runs(runs, races)
+    typed = typed_runs(runs, races, by_race_id=True)
     ped = extract_pedigree(pedigree)
     return {
         "sire_track_roi": returns.sire_track_roi(runs, races, ped),
@@ -56,7 +56,7 @@ def build_feature_tables(
 def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
     """The typed runs with pace columns and the matching sire, jockey and horse
     returns (all columns); ``race_card_features`` is its published projection."""
-    typed = typed_runs(runs, races)
+    typed = typed_runs(runs, races, by_race_id=True)
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
     card = pace.pace_rows(typed).join(sires, "ketto_toroku_bango", "left")

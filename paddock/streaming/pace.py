@@ -72,7 +72,7 @@ def apply_run_batch(
     replace_partitions(rows, seen_path, [BATCH])
     seen = spark.read.schema(_seen_schema()).parquet(seen_path).select(*RUN_COLUMNS)
 
-    typed = typed_runs(seen, races)
+    typed = typed_runs(seen, races, by_race_id=True)
     touched_races = typed_runs(batch.select(*RUN_COLUMNS), races).select("race_id")
     horses = typed.join(touched_races, "race_id", "left_semi").select("ketto_toroku_bango").distinct()
     horse_runs = typed.join(horses, "ketto_toroku_bango", "left_semi")

@@ -130,3 +130,21 @@ def test_scorer_names_missing_columns(spark):
     df = spark.createDataFrame([("H1", "中立")], "ketto_toroku_bango string, prev_pattern string")
     with pytest.raises(ValueError, match="kakutei_chakujun"):
         pace.pace_pattern_scores(df)
+
+
+def test_race_keys_that_paste_alike_stay_apart_in_join_but_share_pace(spark):
+    # ('05', '011') and ('050', '11') paste to the same race id.
+    races = rows(spark, "jvd_ra", [race(venue="05", number="011"), race(venue="050", number="11")])
+    recs = [
+        run("A1", "01", venue="05", number="011", corner_01_tsuka_juni="01", corner_04_tsuka_juni="01", kakutei_chakujun="05"),
+        run("A2", "02", venue="05", number="011", corner_01_tsuka_juni="05", corner_04_tsuka_juni="06", kakutei_chakujun="01"),
+        run("B1", "01", venue="050", number="11", corner_01_tsuka_juni="02", corner_04_tsuka_juni="02", kakutei_chakujun="08"),
+        run("B2", "02", venue="050", number="11", corner_01_tsuka_juni="06", corner_04_tsuka_juni="07", kakutei_chakujun="02"),
+    ]
+    runs = rows(spark, "jvd_se", recs)
+    plain = pace.pace_disadvantage(typed_runs(runs, races)).collect()
+    paired = pace.pace_disadvantage(typed_runs(runs, races, by_race_id=True)).collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, paired))
+    assert len(paired) == 4
+    # Leaders finished 5th and 8th: mean 6.5 >= 8 / 2, a fast pace for the shared race id.
+    assert {r.pace_type for r in paired} == {"ハイ"}

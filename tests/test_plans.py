@@ -27,3 +27,15 @@ def test_only_needed_columns_are_read(spark, sf001):
 def test_race_window_follows_race_shuffle_only(spark, sf001):
     plan = _plan(jobs.pace_disadvantage_with_outcomes(spark, sf001))
     assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_pace_chain_shuffles_runs_once_per_grouping(spark, sf001):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.pace_disadvantage_with_outcomes(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    # Runs and races by race id for the join (reused by the race window),
+    # then runs by horse for the career window.
+    assert plan.count("Exchange hashpartitioning") == 3, plan
