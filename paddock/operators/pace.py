@@ -197,20 +197,27 @@ def pace_rows(typed: DataFrame) -> DataFrame:
     )
 
 
-def pace_disadvantage(typed: DataFrame, with_outcomes: bool = False, require_previous: bool = False) -> DataFrame:
+def pace_disadvantage(
+    typed: DataFrame, with_outcomes: bool = False, require_previous: bool = False, ordered: bool = False
+) -> DataFrame:
     """Per joined run: did the pace of the horse's previous race help or hinder
     it, and how did it finish then.
 
     First starts are kept with pattern NEUTRAL (the pattern scores count them);
     ``require_previous=True`` drops them. ``with_outcomes=True`` appends the
     run's own stored finish, odds and popularity text, which the pattern
-    scorer needs.
+    scorer needs. ``ordered=True`` returns the rows in career order (horse,
+    then race date with unknown dates last, then race id).
     """
     rows = pace_rows(typed)
     if require_previous:
         rows = rows.where(F.col("prev_race_id").isNotNull())
     cols = PACE_COLUMNS + (OUTCOME_COLUMNS if with_outcomes else [])
-    return rows.select(*cols)
+    out = rows.select(*cols)
+    if ordered:
+        # Career order on request only: a global sort is a range shuffle.
+        out = out.orderBy("ketto_toroku_bango", F.asc_nulls_last("race_date"), "race_id")
+    return out
 
 
 def check_scorer_input(pace_df: DataFrame) -> None:

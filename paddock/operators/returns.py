@@ -17,7 +17,7 @@ all runs costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.runs import typed_runs, with_sires
@@ -164,3 +164,33 @@ def horse_course_roi(
     repeater tier from its win rate."""
     t = return_table(typed_runs(runs, races), HORSE_KEYS, "race_count", min_races, payout_scope)
     return t.withColumn("repeater_level", repeater_level())
+
+
+def return_lookup(typed: DataFrame, keys: list[str], min_count: int, roi_name: str) -> DataFrame:
+    """Just the keys and ``roi`` of the groups that pass ``min_count``, unsorted:
+    the shape a per-run lookup join needs."""
+    measures = return_measures(typed, keys, "n")
+    return measures.where(F.col("n") >= min_count).select(
+        *keys, (F.col("group_odds_sum") / F.col("n") * 100).alias(roi_name)
+    )
+
+
+def with_group_return(rows: DataFrame, keys: list[str], min_count: int, roi_name: str, rate_name: str) -> DataFrame:
+    """Add the return of each row's group as window columns (NULL when a key is
+    NULL or the group is under ``min_count`` rows), equal to the grouped
+    table's ``roi`` and ``win_rate``.
+
+    Meant for groups inside one horse's career: after the career window the
+    rows are partitioned by horse, so this window adds no shuffle.
+    """
+    w = Window.partitionBy(*keys)
+    n = F.count(F.lit(1)).over(w)
+    odds = F.coalesce(F.sum(_winning_odds_tenths()).over(w), F.lit(0.0)) / 10
+    wins = F.sum("win").over(w)
+    keep = n >= min_count
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    out = rows.select("*", n.alias("_n"), odds.alias("_odds"), wins.alias("_wins"))
+    return out.withColumn(roi_name, F.when(keep, F.col("_odds") / F.col("_n") * 100)).withColumn(
+        rate_name, F.when(keep, F.col("_wins") / F.col("_n") * 100)
+    ).drop("_n", "_odds", "_wins")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import pace, returns
-from paddock.operators.runs import typed_runs
+from paddock.operators.runs import typed_runs, with_sires
+from paddock.sources.joins import join_lookup
 from paddock.sources.extracts import extract_pedigree
 from paddock.sources.store import replace_partitions, replace_table
 
@@ -55,21 +56,25 @@ def build_feature_tables(
 
 def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
     """The typed runs with pace columns and the matching sire, jockey and horse
-    returns (all columns); ``race_card_features`` is its published projection."""
+    returns (all columns); ``race_card_features`` is its published projection.
+
+    The runs are shuffled twice: by race for the race join and race pace, and
+    by horse for the career window. The horse return is a window inside the
+    horse partitions; pedigree is joined on the horse id the rows are already
+    partitioned by; the sire and jockey returns are aggregated separately and
+    joined as size-checked lookups (``join_lookup``).
+    """
     typed = typed_runs(runs, races, by_race_id=True)
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
     card = pace.pace_rows(typed).join(sires, "ketto_toroku_bango", "left")
-    sire = returns.sire_track_roi(runs, races, ped).select(*returns.SIRE_KEYS, F.col("roi").alias("sire_roi"))
-    jockey = returns.jockey_course_odds(runs, races).select(*returns.JOCKEY_KEYS, F.col("roi").alias("jockey_roi"))
-    horse = returns.horse_course_roi(runs, races).select(
-        *returns.HORSE_KEYS, F.col("roi").alias("horse_roi"), "repeater_level"
-    )
-    return (
-        card.join(sire, returns.SIRE_KEYS, "left")
-        .join(jockey, returns.JOCKEY_KEYS, "left")
-        .join(horse, returns.HORSE_KEYS, "left")
-    )
+    card = returns.with_group_return(card, returns.HORSE_KEYS, 3, "horse_roi", "_horse_win_rate")
+    card = card.withColumn("repeater_level", returns.repeater_level("_horse_win_rate")).drop("_horse_win_rate")
+    base = typed_runs(runs, races)
+    sire = returns.return_lookup(with_sires(base, ped), returns.SIRE_KEYS, 20, "sire_roi")
+    jockey = returns.return_lookup(base, returns.JOCKEY_KEYS, 10, "jockey_roi")
+    card = join_lookup(card, sire, returns.SIRE_KEYS)
+    return join_lookup(card, jockey, returns.JOCKEY_KEYS)
 
 
 def race_card_features(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:

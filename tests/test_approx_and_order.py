@@ -54,3 +54,11 @@ def test_return_tables_best_first(spark, sf001):
     for job in (jobs.jockey_course_odds, jobs.horse_course_roi, jobs.sire_track_roi):
         roi = [r.roi for r in job(spark, sf001).collect()]
         assert roi and roi == sorted(roi, reverse=True)
+
+
+def test_pace_rows_in_career_order_on_request(spark, odd):
+    from paddock.operators import pace
+
+    rows = pace.pace_disadvantage(_typed(spark, odd), ordered=True).collect()
+    key = [(r.ketto_toroku_bango, r.race_date is None, r.race_date, r.race_id) for r in rows]
+    assert rows and key == sorted(key)
