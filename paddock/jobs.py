@@ -42,11 +42,6 @@ def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_runs(runs, races, by_race_id=True)
 
 
-def _typed_with_sires(spark: SparkSession, data_dir: str) -> DataFrame:
-    (um,) = _read(spark, data_dir, "jvd_um")
-    return with_sires(_typed(spark, data_dir), extracts.extract_pedigree(um))
-
-
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     replace_table(df, path)
     return spark.read.parquet(path)
@@ -291,7 +286,8 @@ def win_payout_vs_odds(spark, data_dir):
 
 def approx_runners_per_sire(spark, data_dir):
     """Approximate distinct horses per sire and surface."""
-    return approx.approx_runners_per_sire(_typed_with_sires(spark, data_dir))
+    (um,) = _read(spark, data_dir, "jvd_um")
+    return approx.approx_runners_per_sire(_typed(spark, data_dir), extracts.extract_pedigree(um))
 
 
 def approx_median_win_odds(spark, data_dir):

@@ -137,9 +137,54 @@ def sire_track_roi(
     min_races: int = 20,
     payout_scope: str = "group",
 ) -> DataFrame:
-    """Win-bet return of each sire's offspring by surface and going."""
-    typed = with_sires(typed_runs(runs, races), pedigree_extract)
-    return return_table(typed, SIRE_KEYS, "race_count", min_races, payout_scope)
+    """Win-bet return of each sire's offspring by surface and going.
+
+    The sire comes from the horse, so the runs are first summed per horse,
+    surface and going, and only those partial sums (a few per horse instead
+    of one per run) are joined to the pedigree and shuffled to the sire
+    groups. A repeated pedigree row repeats the horse's sums, exactly as it
+    would repeat each run.
+    """
+    if payout_scope not in _SCOPES:
+        raise ValueError(f"payout_scope must be one of {_SCOPES}, got {payout_scope!r}")
+    measures, joined = sire_measures(runs, races, pedigree_extract)
+    odds_sum = None
+    if payout_scope == "global":
+        odds_sum = joined.select((F.coalesce(F.sum("odds_tenths"), F.lit(0.0)) / 10).alias("t")).scalar()
+    return finish_returns(measures, SIRE_KEYS, "race_count", min_races, odds_sum)
+
+
+def sire_measures(runs: DataFrame, races: DataFrame, pedigree_extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(grouped sire measures, per-horse sums joined to sires) behind the sire table."""
+    typed = typed_runs(runs, races)
+    per_horse = typed.groupBy("ketto_toroku_bango", "track_type", "track_condition").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("win").alias("wins"),
+        F.sum(_winning_odds_tenths()).alias("odds_tenths"),
+        F.sum("popularity").alias("pop_sum"),
+        F.count("popularity").alias("pop_n"),
+    )
+    sires = pedigree_extract.select("ketto_toroku_bango", "sire_id", "sire_name")
+    joined = per_horse.join(sires, "ketto_toroku_bango", "left")
+    measures = (
+        joined.dropna(subset=SIRE_KEYS)
+        .groupBy(*SIRE_KEYS)
+        .agg(
+            F.sum("n").cast("long").alias("race_count"),
+            F.sum("wins").cast("long").alias("win_count"),
+            (F.coalesce(F.sum("odds_tenths"), F.lit(0.0)) / 10).alias("group_odds_sum"),
+            F.try_divide(F.sum("pop_sum"), F.sum("pop_n")).alias("avg_popularity"),
+        )
+    )
+    return measures, joined
+
+
+def sire_lookup(runs: DataFrame, races: DataFrame, pedigree_extract: DataFrame, min_races: int = 20) -> DataFrame:
+    """Sire keys and ``sire_roi`` of the groups that pass ``min_races``, unsorted."""
+    measures, _ = sire_measures(runs, races, pedigree_extract)
+    return measures.where(F.col("race_count") >= min_races).select(
+        *SIRE_KEYS, (F.col("group_odds_sum") / F.col("race_count") * 100).alias("sire_roi")
+    )
 
 
 def jockey_course_odds(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import pace, returns
-from paddock.operators.runs import typed_runs, with_sires
+from paddock.operators.runs import typed_runs
 from paddock.sources.joins import join_lookup
 from paddock.sources.extracts import extract_pedigree
 from paddock.sources.store import replace_partitions, replace_table
@@ -71,7 +71,7 @@ def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFra
     card = returns.with_group_return(card, returns.HORSE_KEYS, 3, "horse_roi", "_horse_win_rate")
     card = card.withColumn("repeater_level", returns.repeater_level("_horse_win_rate")).drop("_horse_win_rate")
     base = typed_runs(runs, races)
-    sire = returns.return_lookup(with_sires(base, ped), returns.SIRE_KEYS, 20, "sire_roi")
+    sire = returns.sire_lookup(runs, races, ped, 20)
     jockey = returns.return_lookup(base, returns.JOCKEY_KEYS, 10, "jockey_roi")
     card = join_lookup(card, sire, returns.SIRE_KEYS)
     return join_lookup(card, jockey, returns.JOCKEY_KEYS)

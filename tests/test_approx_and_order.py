@@ -14,8 +14,9 @@ def _typed(spark, d):
 
 
 def test_runner_counts_within_five_percent(spark, sf001):
-    typed = with_sires(_typed(spark, sf001), extract_pedigree(read_table(spark, sf001, "jvd_um")))
-    est = approx.approx_runners_per_sire(typed)
+    ped = extract_pedigree(read_table(spark, sf001, "jvd_um"))
+    est = approx.approx_runners_per_sire(_typed(spark, sf001), ped)
+    typed = with_sires(_typed(spark, sf001), ped)
     exact = (
         typed.where(F.col("sire_id").isNotNull())
         .groupBy("sire_id", "track_type")
