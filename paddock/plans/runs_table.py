@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators.revisions import RUNS_TABLE_COLUMNS, live_runs, merge_revisions
 from paddock.sources.schemas import RUN_COLUMNS, schema_of
-from paddock.sources.store import replace_partitions
+from paddock.sources.store import replace_partitions, replace_table
 
 YEAR = "kaisai_nen"
 
@@ -40,7 +40,7 @@ def initialise(spark: SparkSession, path: str, runs: DataFrame) -> None:
     if is_initialised(spark, path):
         return
     start = merge_revisions(runs, runs.limit(0), keep_deletions=True)
-    start.write.mode("overwrite").partitionBy(YEAR).parquet(path)
+    replace_table(start, path, [YEAR])
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

@@ -33,19 +33,31 @@ def job_path(spark: SparkSession, data_dir: str, job: str, *parts: str) -> str:
     return "/".join([work_root(spark), "paddock", job, tag, *parts])
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the folder they go to before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution split a large folder's
+    rows over several tasks and pack small folders into one, so every task
+    writes files of a sensible size: a year of a huge table is not left to
+    one task, and a small table does not become one file per task per year.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing what a previous run left there, so a
     rerun after a stop never appends a second copy."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
