@@ -86,8 +86,7 @@ def win_payout_vs_odds(payouts: DataFrame, runs: DataFrame) -> DataFrame:
     """
     cols = [f"haraimodoshi_tansho_{n}" for n in (1, 2, 3)]
     used = (
-        payouts.select(*RACE_KEY, *cols)
-        .distinct()
+        payouts.distinct()
         .select(*RACE_KEY, F.explode(F.array(*[F.col(c) for c in cols])).alias("text"))
         .where(_used())
     )

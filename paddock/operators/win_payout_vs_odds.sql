@@ -1,5 +1,5 @@
 -- Races whose single win payout disagrees with the winner's recorded odds.
-WITH h AS (SELECT DISTINCT kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango, haraimodoshi_tansho_1 AS t1, haraimodoshi_tansho_2 AS t2, haraimodoshi_tansho_3 AS t3 FROM jvd_hr),
+WITH h AS (SELECT kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango, haraimodoshi_tansho_1 AS t1, haraimodoshi_tansho_2 AS t2, haraimodoshi_tansho_3 AS t3 FROM (SELECT DISTINCT * FROM jvd_hr)),
 u AS (
   SELECT kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango, t1 AS t FROM h UNION ALL SELECT kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango, t2 FROM h UNION ALL SELECT kaisai_nen, kaisai_tsukihi, keibajo_code, race_bango, t3 FROM h
 ),
