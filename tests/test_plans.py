@@ -39,3 +39,12 @@ def test_pace_chain_shuffles_runs_once_per_grouping(spark, sf001):
     # Runs and races by race id for the join (reused by the race window),
     # then runs by horse for the career window.
     assert plan.count("Exchange hashpartitioning") == 3, plan
+
+
+def test_return_tables_aggregate_before_the_shuffle(spark, sf001):
+    from paddock.operators import returns
+    from paddock.sources.tables import read_table
+
+    se, ra = read_table(spark, sf001, "jvd_se"), read_table(spark, sf001, "jvd_ra")
+    plan = _plan(returns.jockey_course_odds(se, ra))
+    assert "partial_count" in plan and "partial_sum" in plan
