@@ -137,7 +137,14 @@ def sire_track_roi(
     min_races: int = 20,
     payout_scope: str = "group",
 ) -> DataFrame:
-    """Win-bet return of each sire's offspring by surface and going.
+    """Win-bet return of each sire's offspring by surface and going."""
+    return sire_table(typed_runs(runs, races), pedigree_extract, min_races, payout_scope)
+
+
+def sire_table(
+    typed: DataFrame, pedigree_extract: DataFrame, min_races: int = 20, payout_scope: str = "group"
+) -> DataFrame:
+    """The sire table from typed runs.
 
     The sire comes from the horse, so the runs are first summed per horse,
     surface and going, and only those partial sums (a few per horse instead
@@ -147,16 +154,15 @@ def sire_track_roi(
     """
     if payout_scope not in _SCOPES:
         raise ValueError(f"payout_scope must be one of {_SCOPES}, got {payout_scope!r}")
-    measures, joined = sire_measures(runs, races, pedigree_extract)
+    measures, joined = sire_measures(typed, pedigree_extract)
     odds_sum = None
     if payout_scope == "global":
         odds_sum = joined.select((F.coalesce(F.sum("odds_tenths"), F.lit(0.0)) / 10).alias("t")).scalar()
     return finish_returns(measures, SIRE_KEYS, "race_count", min_races, odds_sum)
 
 
-def sire_measures(runs: DataFrame, races: DataFrame, pedigree_extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sire_measures(typed: DataFrame, pedigree_extract: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(grouped sire measures, per-horse sums joined to sires) behind the sire table."""
-    typed = typed_runs(runs, races)
     per_horse = typed.groupBy("ketto_toroku_bango", "track_type", "track_condition").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("win").alias("wins"),
@@ -179,9 +185,9 @@ def sire_measures(runs: DataFrame, races: DataFrame, pedigree_extract: DataFrame
     return measures, joined
 
 
-def sire_lookup(runs: DataFrame, races: DataFrame, pedigree_extract: DataFrame, min_races: int = 20) -> DataFrame:
+def sire_lookup(typed: DataFrame, pedigree_extract: DataFrame, min_races: int = 20) -> DataFrame:
     """Sire keys and ``sire_roi`` of the groups that pass ``min_races``, unsorted."""
-    measures, _ = sire_measures(runs, races, pedigree_extract)
+    measures, _ = sire_measures(typed, pedigree_extract)
     return measures.where(F.col("race_count") >= min_races).select(
         *SIRE_KEYS, (F.col("group_odds_sum") / F.col("race_count") * 100).alias("sire_roi")
     )
@@ -196,7 +202,12 @@ def jockey_course_odds(
     """Return and mean winning odds of each jockey by venue, surface and
     distance band. Names are grouped as stored: a padded spelling is its own
     group."""
-    return return_table(typed_runs(runs, races), JOCKEY_KEYS, "ride_count", min_rides, payout_scope)
+    return jockey_table(typed_runs(runs, races), min_rides, payout_scope)
+
+
+def jockey_table(typed: DataFrame, min_rides: int = 10, payout_scope: str = "group") -> DataFrame:
+    """The jockey table from typed runs."""
+    return return_table(typed, JOCKEY_KEYS, "ride_count", min_rides, payout_scope)
 
 
 def horse_course_roi(
@@ -207,7 +218,12 @@ def horse_course_roi(
 ) -> DataFrame:
     """Return of each horse by venue, surface and distance band, with a
     repeater tier from its win rate."""
-    t = return_table(typed_runs(runs, races), HORSE_KEYS, "race_count", min_races, payout_scope)
+    return horse_table(typed_runs(runs, races), min_races, payout_scope)
+
+
+def horse_table(typed: DataFrame, min_races: int = 3, payout_scope: str = "group") -> DataFrame:
+    """The horse table from typed runs."""
+    t = return_table(typed, HORSE_KEYS, "race_count", min_races, payout_scope)
     return t.withColumn("repeater_level", repeater_level())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import pace, returns
-from paddock.operators.runs import typed_runs
+from paddock.operators.runs import SAME_RACE, typed_runs
 from paddock.sources.joins import join_lookup
 from paddock.sources.extracts import extract_pedigree
 from paddock.sources.store import replace_partitions, replace_table
@@ -18,14 +18,21 @@ FEATURE_TABLES = ["sire_track_roi", "jockey_course_odds", "horse_course_roi", "p
 
 def feature_tables(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> dict[str, DataFrame]:
     """The five feature tables with default settings and per-group payouts."""
-    typed = typed_runs(runs, races, by_race_id=True)
-    ped = extract_pedigree(pedigree)
+    return _feature_tables_from(typed_runs(runs, races, by_race_id=True), extract_pedigree(pedigree))
+
+
+def _feature_tables_from(paired: DataFrame, ped: DataFrame, pace_full: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five tables from typed runs joined by race id (``paired``); the
+    return tables read the same rows without the cross-key pairs."""
+    typed = paired.where(F.col(SAME_RACE)).drop(SAME_RACE)
+    if pace_full is None:
+        pace_full = pace.pace_disadvantage(paired, with_outcomes=True)
     return {
-        "sire_track_roi": returns.sire_track_roi(runs, races, ped),
-        "jockey_course_odds": returns.jockey_course_odds(runs, races),
-        "horse_course_roi": returns.horse_course_roi(runs, races),
-        "pace_disadvantage": pace.pace_disadvantage(typed),
-        "pace_pattern_scores": pace.pace_pattern_scores(pace.pace_disadvantage(typed, with_outcomes=True)),
+        "sire_track_roi": returns.sire_table(typed, ped),
+        "jockey_course_odds": returns.jockey_table(typed),
+        "horse_course_roi": returns.horse_table(typed),
+        "pace_disadvantage": pace_full.select(*pace.PACE_COLUMNS),
+        "pace_pattern_scores": pace.pace_pattern_scores(pace_full),
     }
 
 
@@ -34,23 +41,33 @@ def build_feature_tables(
 ) -> DataFrame:
     """Write the five feature tables under ``out_dir/<table>``.
 
-    Each table is computed once into the cache (memory, spilling to disk;
-    lost blocks are recomputed from lineage), counted, and written only when
-    it has rows, so a failure stops the build with an error instead of
-    leaving an empty table behind. Writes replace earlier output. Returns one
-    row per table with the number of rows written.
+    Runs are joined to races once and the typed rows cached (memory, spilling
+    to disk; lost blocks are recomputed from lineage), and so are the pace
+    rows with outcomes, which give both the pace table and the pattern
+    scores: the five tables cost one race join and one career shuffle instead
+    of five and two. Each table is counted and written only when it has rows,
+    so a failure stops the build with an error instead of leaving an empty
+    table behind. Writes replace earlier output. Returns one row per table
+    with the number of rows written.
     """
+    level = StorageLevel.MEMORY_AND_DISK
+    paired = typed_runs(runs, races, by_race_id=True).persist(level)
+    pace_full = pace.pace_disadvantage(paired, with_outcomes=True).persist(level)
     counts = []
-    for name, table in feature_tables(runs, races, pedigree).items():
-        cached = table.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = cached.count()
-            if n == 0:
-                raise RuntimeError(f"feature table {name} came out empty; nothing was written for it")
-            replace_table(cached, f"{out_dir.rstrip('/')}/{name}")
-        finally:
-            cached.unpersist()
-        counts.append((name, n))
+    try:
+        for name, table in _feature_tables_from(paired, extract_pedigree(pedigree), pace_full).items():
+            cached = table.persist(level)
+            try:
+                n = cached.count()
+                if n == 0:
+                    raise RuntimeError(f"feature table {name} came out empty; nothing was written for it")
+                replace_table(cached, f"{out_dir.rstrip('/')}/{name}")
+            finally:
+                cached.unpersist()
+            counts.append((name, n))
+    finally:
+        pace_full.unpersist()
+        paired.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -71,7 +88,7 @@ def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFra
     card = returns.with_group_return(card, returns.HORSE_KEYS, 3, "horse_roi", "_horse_win_rate")
     card = card.withColumn("repeater_level", returns.repeater_level("_horse_win_rate")).drop("_horse_win_rate")
     base = typed_runs(runs, races)
-    sire = returns.sire_lookup(runs, races, ped, 20)
+    sire = returns.sire_lookup(base, ped, 20)
     jockey = returns.return_lookup(base, returns.JOCKEY_KEYS, 10, "jockey_roi")
     card = join_lookup(card, sire, returns.SIRE_KEYS)
     return join_lookup(card, jockey, returns.JOCKEY_KEYS)
