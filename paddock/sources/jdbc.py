@@ -11,7 +11,6 @@ database with the scan; together they read every year in range exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO, RUN_EXTRACT_COLUMNS, year_between
 
