@@ -36,5 +36,5 @@ u AS (SELECT *, regexp_full_match(text, '[0-9]+') AND length(text) > cd + 9 AS f
 SELECT race_id, bet_type, CAST(slot AS INTEGER) AS slot,
   CASE WHEN fits THEN list_transform(range(0, cd // rd), lambda i: CAST(substr(text, i * rd + 1, rd) AS INTEGER)) END AS runners,
   CASE WHEN fits THEN CAST(substr(text, cd + 1, 9) AS BIGINT) END AS payout_yen,
-  CASE WHEN fits THEN CAST(substr(text, cd + 10) AS INTEGER) END AS popularity
+  CASE WHEN fits THEN TRY_CAST(substr(text, cd + 10) AS INTEGER) END AS popularity
 FROM u

@@ -70,7 +70,8 @@ def payout_slots(payouts: DataFrame) -> DataFrame:
         F.col("slot").cast("int").alias("slot"),
         F.when(fits, runners).alias("runners"),
         F.when(fits, F.substring(F.col("text"), comb + 1, PAYOUT_DIGITS).cast("long")).alias("payout_yen"),
-        F.when(fits, F.substring(F.col("text"), comb + PAYOUT_DIGITS + 1, 100).cast("int")).alias("popularity"),
+        # try_cast: an overlong popularity reads as NULL instead of failing the job.
+        F.when(fits, F.substring(F.col("text"), comb + PAYOUT_DIGITS + 1, 100).try_cast("int")).alias("popularity"),
     )
 
 

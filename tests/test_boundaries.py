@@ -148,3 +148,31 @@ def test_race_keys_that_paste_alike_stay_apart_in_join_but_share_pace(spark):
     assert len(paired) == 4
     # Leaders finished 5th and 8th: mean 6.5 >= 8 / 2, a fast pace for the shared race id.
     assert {r.pace_type for r in paired} == {"ハイ"}
+
+
+def test_payout_slot_layouts(spark):
+    from paddock.operators.payouts import payout_slots
+
+    hr = rows(
+        spark,
+        "jvd_hr",
+        [
+            {
+                "kaisai_nen": "2020", "kaisai_tsukihi": "0105", "keibajo_code": "05", "race_bango": "01",
+                "haraimodoshi_tansho_1": "0300000015002",
+                "haraimodoshi_tansho_2": "             ",
+                "haraimodoshi_wakuren_1": "1200000123004",
+                "haraimodoshi_sanrentan_1": "0301020000123450007",
+                "haraimodoshi_umaren_1": "0102ABC",
+                "haraimodoshi_fukusho_1": "030000001100299999999999999",
+            }
+        ],
+    )
+    got = {(r.bet_type, r.slot): (r.runners, r.payout_yen, r.popularity) for r in payout_slots(hr).collect()}
+    assert got == {
+        ("tansho", 1): ([3], 150, 2),
+        ("wakuren", 1): ([1, 2], 1230, 4),
+        ("sanrentan", 1): ([3, 1, 2], 12345, 7),
+        ("umaren", 1): (None, None, None),
+        ("fukusho", 1): ([3], 110, None),
+    }
