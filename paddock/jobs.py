@@ -388,15 +388,11 @@ def stream_pace_disadvantage(spark, data_dir):
 # ---------------------------------------------------------------- model
 
 
-def _model_frame(spark, data_dir):
-    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
-    return model.model_frame(se, ra, um)
-
-
 def train_win_model(spark, data_dir):
     """Train the win model on earlier races, judge it on later ones, save it."""
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
     path = job_path(spark, data_dir, "win_model")
-    return model.train_win_model(spark, _model_frame(spark, data_dir), path)
+    return model.train_win_model(spark, se, ra, um, path)
 
 
 def predict_race_win(spark, data_dir, race_date=None):
@@ -406,4 +402,5 @@ def predict_race_win(spark, data_dir, race_date=None):
     path = job_path(spark, data_dir, "win_model")
     if not runs_table.is_initialised(spark, path + "/metadata"):
         train_win_model(spark, data_dir)
-    return model.predict_race_win(PipelineModel.load(path), _model_frame(spark, data_dir), race_date)
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    return model.predict_race_win(PipelineModel.load(path), se, ra, um, race_date)

@@ -6,11 +6,10 @@ run's popularity rank and win odds, age, weight carried and field size.
 Label: the run won (finish text ``'01'``).
 
 Training is Spark ML: a logistic regression fitted with distributed L-BFGS
-(each iteration is one aggregation over the partitions). Runs are split by
-race date so the model is judged on races after the ones it learned from.
-The return tables are computed over the whole history, including the race
-being scored, so they carry the race's own result; the held-out score is an
-upper bound for live use.
+(each iteration is one aggregation over the partitions). Runs are split at a
+race date so the model is judged on races after the ones it learned from,
+and those later races' return features are computed from earlier races only,
+as they would be when predicting a coming race day.
 """
 
 from __future__ import annotations
@@ -25,15 +24,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
-from paddock.plans.features import race_card
+from paddock.operators import pace, returns
+from paddock.operators.runs import typed_runs
+from paddock.sources.extracts import extract_pedigree
+from paddock.sources.joins import join_lookup
 
 RETURN_FEATURES = ["sire_roi", "jockey_roi", "horse_roi"]
 NUMERIC_FEATURES = ["popularity", "win_odds", "age", "weight_carried", "field_size"]
 
 
-def model_frame(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
-    """One row per joined run with the model's inputs, label and race date."""
-    card = race_card(runs, races, pedigree)
+def model_frame(runs: DataFrame, races: DataFrame, pedigree: DataFrame, history_until=None) -> DataFrame:
+    """One row per joined run with the model's inputs, label and race date.
+
+    The previous-race pattern only looks back, so it comes from all runs. The
+    sire, jockey and horse returns are computed from runs up to
+    ``history_until`` (all runs when None), so rows after that date are
+    described only by what was known before them.
+    """
+    typed = typed_runs(runs, races)
+    paced = pace.pace_rows(typed_runs(runs, races, by_race_id=True))
+    history = typed if history_until is None else typed.where(F.col("race_date") <= F.lit(history_until).cast("date"))
+    ped = extract_pedigree(pedigree)
+    sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
+    card = paced.join(sires, "ketto_toroku_bango", "left")
+    card = join_lookup(card, returns.sire_lookup(history, ped, 20), returns.SIRE_KEYS)
+    card = join_lookup(card, returns.return_lookup(history, returns.JOCKEY_KEYS, 10, "jockey_roi"), returns.JOCKEY_KEYS)
+    card = join_lookup(card, returns.return_lookup(history, returns.HORSE_KEYS, 3, "horse_roi"), returns.HORSE_KEYS)
     cols = [
         "race_id",
         "race_date",
@@ -75,22 +91,28 @@ def win_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     )
 
 
-def date_split(frame: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Runs up to the ``train_share`` quantile of race dates, and runs after it.
-    The quantile comes from a mergeable sketch; runs without a date are left out."""
+def split_date(runs: DataFrame, races: DataFrame, train_share: float = 0.8):
+    """The race date at the ``train_share`` quantile of dated runs, from a
+    mergeable quantile sketch (a one-row result)."""
     day = F.datediff("race_date", F.lit("1900-01-01"))
-    dated = frame.where(F.col("race_date").isNotNull()).withColumn("_day", day)
-    cut = dated.select(F.percentile_approx("_day", train_share, 10000).alias("c")).scalar()
-    return dated.where(F.col("_day") <= cut).drop("_day"), dated.where(F.col("_day") > cut).drop("_day")
-
-
-def train_win_model(spark: SparkSession, frame: DataFrame, model_path: str) -> DataFrame:
-    """Fit on earlier races, score later ones, save the model to ``model_path``
-    (replacing an earlier one), and report coefficients and held-out quality."""
-    train, test = date_split(frame)
+    dated = typed_runs(runs, races).where(F.col("race_date").isNotNull())
+    cut = dated.select(F.percentile_approx(day, train_share, 10000).alias("c")).first()["c"]
+    return dated.sparkSession.range(1).select(F.date_add(F.lit("1900-01-01").cast("date"), F.lit(cut))).first()[0]
+
+
+def train_win_model(
+    spark: SparkSession, runs: DataFrame, races: DataFrame, pedigree: DataFrame, model_path: str
+) -> DataFrame:
+    """Fit on races up to a cut date, score the later ones, save the model to
+    ``model_path`` (replacing an earlier one), and report coefficients and
+    held-out quality. The later races' return features use only earlier races."""
+    cut = split_date(runs, races)
+    frame = model_frame(runs, races, pedigree, history_until=cut)
+    day = F.lit(cut).cast("date")
     # The optimiser passes over the training rows once per iteration; keep
-    # them cached (spilling to disk) rather than rebuilding the race card.
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # them cached (spilling to disk) rather than rebuilding the features.
+    train = frame.where(F.col("race_date") <= day).persist(StorageLevel.MEMORY_AND_DISK)
+    test = frame.where(F.col("race_date") > day)
     model = win_pipeline().fit(train)
     model.write().overwrite().save(model_path)
     scored = model.transform(test)
@@ -113,11 +135,17 @@ def _slot_names(metadata: dict, width: int) -> list[str]:
     return names
 
 
-def predict_race_win(model: PipelineModel, frame: DataFrame, race_date=None) -> DataFrame:
+def predict_race_win(
+    model: PipelineModel, runs: DataFrame, races: DataFrame, pedigree: DataFrame, race_date=None
+) -> DataFrame:
     """Win probability of each runner on ``race_date`` (default: the latest
-    date in ``frame``) and its rank within the race, most likely first."""
-    day = frame.select(F.max("race_date")).scalar() if race_date is None else F.lit(race_date).cast("date")
-    todays = frame.where(F.col("race_date") == day)
+    race date) and its rank within the race, most likely first. Return
+    features come from races before that day only."""
+    if race_date is None:
+        race_date = typed_runs(runs, races).agg(F.max("race_date")).first()[0]
+    day = F.lit(race_date).cast("date")
+    before = runs.sparkSession.range(1).select(F.date_sub(day, 1)).first()[0]
+    todays = model_frame(runs, races, pedigree, history_until=before).where(F.col("race_date") == day)
     scored = model.transform(todays).withColumn("win_probability", vector_to_array("probability")[1])
     w = Window.partitionBy("race_id").orderBy(F.desc("win_probability"), "umaban")
     return scored.select(

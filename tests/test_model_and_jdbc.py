@@ -10,8 +10,8 @@ from paddock.sources.tables import read_table
 
 
 def test_model_beats_chance_on_later_races(spark, sf001):
-    frame = model.model_frame(*(read_table(spark, sf001, t) for t in ("jvd_se", "jvd_ra", "jvd_um")))
-    report = {r.name: r.value for r in model.train_win_model(spark, frame, tempfile.mkdtemp(prefix="paddock-model-")).collect()}
+    tables = [read_table(spark, sf001, t) for t in ("jvd_se", "jvd_ra", "jvd_um")]
+    report = {r.name: r.value for r in model.train_win_model(spark, *tables, tempfile.mkdtemp(prefix="paddock-model-")).collect()}
     assert report["test_rows"] > 0 and report["train_rows"] > report["test_rows"]
     assert report["test_auc"] > 0.6
 
@@ -19,10 +19,11 @@ def test_model_beats_chance_on_later_races(spark, sf001):
 def test_predictions_rank_each_runner_of_the_day(spark, sf001):
     from pyspark.ml import PipelineModel
 
-    frame = model.model_frame(*(read_table(spark, sf001, t) for t in ("jvd_se", "jvd_ra", "jvd_um")))
+    tables = [read_table(spark, sf001, t) for t in ("jvd_se", "jvd_ra", "jvd_um")]
     path = tempfile.mkdtemp(prefix="paddock-model-")
-    model.train_win_model(spark, frame, path)
-    preds = model.predict_race_win(PipelineModel.load(path), frame)
+    model.train_win_model(spark, *tables, path)
+    preds = model.predict_race_win(PipelineModel.load(path), *tables)
+    frame = model.model_frame(*tables)
     last = frame.agg(F.max("race_date")).first()[0]
     assert preds.count() == frame.where(F.col("race_date") == last).count() > 0
     per_race = preds.groupBy("race_id").agg(F.count("*").alias("n"), F.max("predicted_rank").alias("m")).collect()
