@@ -14,6 +14,7 @@ operators  DataFrame -> DataFrame building blocks (runs, returns, pace, form,
 plans      multi-step jobs: feature tables, race cards, daily refresh, model
 streaming  Structured Streaming versions of the revision merge and features
 jobs       one function per named query, taking (spark, data_dir)
+cli        ``python -m paddock``: extract, features, train, predict, run
 """
 
 __version__ = "0.1.0"
