@@ -153,6 +153,8 @@ def test_race_keys_that_paste_alike_stay_apart_in_join_but_share_pace(spark):
 def test_payout_slot_layouts(spark):
     from paddock.operators.payouts import payout_slots
 
+    # Slot texts made up for the test, including a damaged quinella slot and
+    # a place slot whose popularity digits overflow.
     hr = rows(
         spark,
         "jvd_hr",

@@ -58,6 +58,8 @@ def test_ingest_reports_repeats_and_rejects_bad_files(spark, odd):
     for table in ("jvd_ra", "jvd_se", "jvd_hr"):
         df = read_table(spark, odd, table)
         assert report[table] == (df.count(), df.count() - df.distinct().count())
+    # Deliberately broken deliveries, made up for the test: a missing column,
+    # then a column of the wrong type.
     bad = tempfile.mkdtemp(prefix="paddock-bad-")
     for table in ("jvd_ra", "jvd_se", "jvd_se_feed", "jvd_um", "jvd_hr"):
         t = pq.read_table(os.path.join(odd, f"{table}.parquet"))
