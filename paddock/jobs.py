@@ -311,7 +311,7 @@ def upsert_run_revisions(spark, data_dir):
     then merges the feed, which leaves the table unchanged when it was
     already applied."""
     se, feed = _read(spark, data_dir, "jvd_se", "jvd_se_feed")
-    path = job_path(spark, data_dir, "upsert_run_revisions", "runs")
+    path = job_path(spark, data_dir, "upsert_run_revisions", "monthly_runs")
     runs_table.initialise(spark, path, se)
     runs_table.upsert(spark, path, feed)
     return runs_table.read_live(spark, path)
@@ -361,7 +361,7 @@ def incremental_feature_refresh(spark, data_dir, cutoff="2020-12-31"):
 def stream_run_revisions(spark, data_dir):
     """Apply the revision feed as a stream to the stored runs table."""
     (se,) = _read(spark, data_dir, "jvd_se")
-    base = job_path(spark, data_dir, "stream_run_revisions")
+    base = job_path(spark, data_dir, "stream_run_revisions", "monthly")
     return stream_revisions.stream_run_revisions(
         spark, se, stream_path(data_dir, "jvd_se_feed"), f"{base}/runs", f"{base}/_checkpoint"
     )

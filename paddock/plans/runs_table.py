@@ -1,12 +1,15 @@
 """A stored runs table that revision batches are merged into.
 
-Layout: Parquet partitioned by race year (``kaisai_nen``). A batch of
-revisions touches few years (corrections follow the race by days), so a
-merge reads and rewrites only those year folders: the batch's years are a
-small, bounded set, the current rows of those years are merged with the
-batch, the result is checkpointed to the shared checkpoint folder (which
-cuts the lineage back to the files about to be replaced) and written with
-dynamic partition overwrite.
+Layout: Parquet partitioned by race month (``race_month``, year and month of
+the race key, ``unknown`` when those are not digits). The key columns stay
+whole inside the files; the folder column is derived, so odd key text (an
+empty string would read back as NULL from a folder name) is never changed.
+Revisions follow their race by days, so a batch touches one or two months:
+the batch's months are a small, bounded set, the current rows of those
+months are merged with the batch, the result is checkpointed to the shared
+checkpoint folder (which cuts the lineage back to the files about to be
+replaced) and written with dynamic partition overwrite. The number of month
+folders grows with the calendar, not with the data, so each stays large.
 
 The table keeps deletion tombstones so later merges stay correct; readers use
 ``read_live``. Every merge is idempotent, so a batch applied twice (a
@@ -18,12 +21,25 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators.revisions import RUNS_TABLE_COLUMNS, live_runs, merge_revisions
 from paddock.sources.schemas import RUN_COLUMNS, schema_of
 from paddock.sources.store import replace_partitions, replace_table
 
-YEAR = "kaisai_nen"
+MONTH = "race_month"
+UNKNOWN_MONTH = "unknown"
+
+
+def race_month():
+    """YYYYMM of the race key, or ``unknown`` when year or month-day is not digits."""
+    nen, md = F.col("kaisai_nen"), F.col("kaisai_tsukihi")
+    ok = F.coalesce(nen.rlike("^[0-9]{4}$") & md.rlike("^[0-9]{4}$"), F.lit(False))
+    return F.when(ok, F.concat(nen, F.substring(md, 1, 2))).otherwise(F.lit(UNKNOWN_MONTH))
+
+
+def _stored_schema():
+    return StructType(schema_of("jvd_se").fields + [StructField(MONTH, StringType(), True)])
 
 
 def is_initialised(spark: SparkSession, path: str) -> bool:
@@ -40,14 +56,18 @@ def initialise(spark: SparkSession, path: str, runs: DataFrame) -> None:
     if is_initialised(spark, path):
         return
     start = merge_revisions(runs, runs.limit(0), keep_deletions=True)
-    replace_table(start, path, [YEAR])
+    replace_table(start.withColumn(MONTH, race_month()), path, [MONTH])
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows including tombstones, in the run layout."""
-    # The declared schema keeps the year folder names as text ('0960' stays
-    # '0960'), instead of letting partition discovery read them as numbers.
-    return spark.read.schema(schema_of("jvd_se")).parquet(path).select(*RUNS_TABLE_COLUMNS)
+    return _read_stored(spark, path).select(*RUNS_TABLE_COLUMNS)
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    # The declared schema keeps the month folder names as text instead of
+    # letting partition discovery read them as numbers.
+    return spark.read.schema(_stored_schema()).parquet(path)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
@@ -58,12 +78,11 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of run revisions into the stored table at ``path``."""
     batch = batch.select(*RUN_COLUMNS)
-    # The distinct years of one batch: a handful of values, bounded by the
-    # number of racing years, never the batch itself.
-    years = [r[0] for r in batch.select(YEAR).distinct().collect()]
-    if not years:
+    # The distinct race months of one batch: a handful of values, bounded by
+    # the calendar, never the batch itself.
+    months = [r[0] for r in batch.select(race_month().alias("m")).distinct().collect()]
+    if not months:
         return
-    known = [y for y in years if y is not None]
-    current = read_all(spark, path).where(F.col(YEAR).isin(known)) if known else read_all(spark, path).limit(0)
-    merged = merge_revisions(current, batch, keep_deletions=True).checkpoint(eager=True)
-    replace_partitions(merged, path, [YEAR])
+    current = _read_stored(spark, path).where(F.col(MONTH).isin(months)).select(*RUN_COLUMNS)
+    merged = merge_revisions(current, batch, keep_deletions=True).withColumn(MONTH, race_month())
+    replace_partitions(merged.checkpoint(eager=True), path, [MONTH])
