@@ -350,7 +350,8 @@ def incremental_feature_refresh(spark, data_dir, cutoff="2020-12-31"):
     return them. ``cutoff=None`` continues from the last processed date."""
     table = job_path(spark, data_dir, "incremental_feature_refresh", "pace")
     state = job_path(spark, data_dir, "incremental_feature_refresh", "state")
-    used = features.refresh_pace_table(spark, _paced(spark, data_dir), table, state, cutoff)
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    used = features.refresh_pace_table(spark, se, ra, table, state, cutoff)
     stored = features.read_pace_table(spark, table)
     return stored.where(F.col("race_date") > F.lit(used).cast("date"))
 

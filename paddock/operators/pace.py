@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
-from paddock.operators.runs import SAME_RACE
+from paddock.functions.keys import race_id
+from paddock.operators.runs import SAME_RACE, typed_runs
 
 # Running style labels: leader, closer, deep closer, unknown.
 LEADER, CLOSER, DEEP_CLOSER, UNKNOWN_STYLE = "先行", "差し", "追込", "不明"
@@ -171,6 +172,31 @@ def with_previous_start(advantaged: DataFrame) -> DataFrame:
     )
 
 
+def history_of(runs: DataFrame, horses: DataFrame) -> DataFrame:
+    """The stored run rows that the pace rows of ``horses`` depend on: all
+    their runs, and every run of each race they ran in.
+
+    Works on raw run rows, before the race join, so narrowing a long history
+    to a few horses costs a scan and two small semi-joins, not a shuffle of
+    the whole history.
+    """
+    horse_runs = runs.join(horses.select("ketto_toroku_bango"), "ketto_toroku_bango", "left_semi")
+    needed = horse_runs.select(race_id().alias("_rid")).distinct()
+    return runs.withColumn("_rid", race_id()).join(needed, "_rid", "left_semi").drop("_rid")
+
+
+def pace_rows_for_horses(runs: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:
+    """Pace rows (as ``pace_rows``) of the runs of ``horses`` only, computed
+    from just the history they need (``history_of``)."""
+    typed = typed_runs(history_of(runs, horses), races, by_race_id=True)
+    advantaged = with_pace_advantage(with_running_style(typed))
+    mine = advantaged.join(horses.select("ketto_toroku_bango"), "ketto_toroku_bango", "left_semi")
+    prev = with_previous_start(mine)
+    return prev.withColumn("prev_performance", prev_performance(F.col("prev_finish_pos"))).withColumn(
+        "prev_pattern", prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance"))
+    )
+
+
 def prev_performance(prev_finish: Column) -> Column:
     return (
         F.when(prev_finish <= 3, F.lit(GOOD))

@@ -7,6 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.keys import race_date
 from paddock.operators import pace, returns
 from paddock.operators.runs import SAME_RACE, typed_runs
 from paddock.sources.joins import join_lookup
@@ -108,27 +109,14 @@ def race_card_features(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -
     )
 
 
-def pace_rows_after(typed: DataFrame, cutoff) -> DataFrame:
+def pace_rows_after(runs: DataFrame, races: DataFrame, cutoff) -> DataFrame:
     """Pace rows of the runs dated after ``cutoff``, computed from exactly the
-    history they depend on.
-
-    A new run's pattern needs the horse's earlier starts, and each of those
-    starts' pace needs every run of its race. So: the horses with new runs,
-    all their runs, and all runs of the races those were in. The semi-joins
-    read the history but shuffle only the affected horses and races.
-    """
-    new = F.col("race_date") > F.lit(cutoff).cast("date")
-    horses = typed.where(new).select("ketto_toroku_bango")
-    horse_runs = typed.join(horses, "ketto_toroku_bango", "left_semi")
-    races_needed = horse_runs.select("race_id")
-    race_runs = typed.join(races_needed, "race_id", "left_semi")
-    advantaged = pace.with_pace_advantage(pace.with_running_style(race_runs))
-    mine = advantaged.join(horses, "ketto_toroku_bango", "left_semi")
-    prev = pace.with_previous_start(mine)
-    rows = prev.withColumn("prev_performance", pace.prev_performance(F.col("prev_finish_pos"))).withColumn(
-        "prev_pattern", pace.prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance"))
-    )
-    return rows.where(new).select(*pace.PACE_COLUMNS)
+    history they depend on: the horses with new runs, all their runs, and all
+    runs of the races those were in (``pace.history_of``)."""
+    new = race_date() > F.lit(cutoff).cast("date")
+    horses = runs.where(new).select("ketto_toroku_bango").distinct()
+    rows = pace.pace_rows_for_horses(runs, races, horses)
+    return rows.where(F.col("race_date") > F.lit(cutoff).cast("date")).select(*pace.PACE_COLUMNS)
 
 
 PACE_TABLE_SCHEMA = (
@@ -143,7 +131,9 @@ def read_pace_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(PACE_TABLE_SCHEMA).parquet(table_path).select(*pace.PACE_COLUMNS)
 
 
-def refresh_pace_table(spark: SparkSession, typed: DataFrame, table_path: str, state_path: str, cutoff=None):
+def refresh_pace_table(
+    spark: SparkSession, runs: DataFrame, races: DataFrame, table_path: str, state_path: str, cutoff=None
+):
     """Add pace rows for races after ``cutoff`` to the stored pace table.
 
     The table is partitioned by race date; the refresh replaces exactly the
@@ -153,7 +143,7 @@ def refresh_pace_table(spark: SparkSession, typed: DataFrame, table_path: str, s
     """
     if cutoff is None:
         cutoff = spark.read.parquet(state_path).first()["last_processed_date"]
-    rows = pace_rows_after(typed, cutoff).withColumn("race_day", F.date_format("race_date", "yyyy-MM-dd"))
+    rows = pace_rows_after(runs, races, cutoff).withColumn("race_day", F.date_format("race_date", "yyyy-MM-dd"))
     replace_partitions(rows, table_path, ["race_day"])
     stored = read_pace_table(spark, table_path)
     last = stored.agg(F.max("race_date").alias("last_processed_date"))

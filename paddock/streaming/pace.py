@@ -9,7 +9,8 @@ those horses' later runs. Each micro-batch therefore:
 2. finds the affected horses: every horse that ran in a race the batch
    touched;
 3. recomputes the pace rows of those horses from the seen runs, using all
-   runs of every race they ran in;
+   runs of every race they ran in (narrowed on the raw rows, so the race join
+   and the windows see only that history);
 4. rewrites only the horse buckets of the stored pace table that hold an
    affected horse: the bucket's other horses are copied, the affected ones
    replaced. The rows to write are checkpointed first, which cuts the
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.operators import pace
-from paddock.operators.runs import typed_runs
+from paddock.functions.keys import race_id
 from paddock.sources.schemas import RUN_COLUMNS, schema_of
 from paddock.sources.store import replace_partitions
 
@@ -72,16 +73,12 @@ def apply_run_batch(
     replace_partitions(rows, seen_path, [BATCH])
     seen = spark.read.schema(_seen_schema()).parquet(seen_path).select(*RUN_COLUMNS)
 
-    typed = typed_runs(seen, races, by_race_id=True)
-    touched_races = typed_runs(batch.select(*RUN_COLUMNS), races).select("race_id")
-    horses = typed.join(touched_races, "race_id", "left_semi").select("ketto_toroku_bango").distinct()
-    horse_runs = typed.join(horses, "ketto_toroku_bango", "left_semi")
-    race_runs = typed.join(horse_runs.select("race_id"), "race_id", "left_semi")
-    advantaged = pace.with_pace_advantage(pace.with_running_style(race_runs))
-    mine = pace.with_previous_start(advantaged.join(horses, "ketto_toroku_bango", "left_semi"))
+    touched = batch.select(race_id().alias("_rid")).distinct()
+    horses = (
+        seen.withColumn("_rid", race_id()).join(touched, "_rid", "left_semi").select("ketto_toroku_bango").distinct()
+    )
     fresh = (
-        mine.withColumn("prev_performance", pace.prev_performance(F.col("prev_finish_pos")))
-        .withColumn("prev_pattern", pace.prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance")))
+        pace.pace_rows_for_horses(seen, races, horses)
         .select(*pace.PACE_COLUMNS)
         .withColumn(BUCKET, horse_bucket(buckets))
     )

@@ -57,3 +57,12 @@ def test_lookup_join_same_with_and_without_broadcast(spark, odd):
     large = join_lookup(typed, lookup, returns.JOCKEY_KEYS, max_rows=0)
     cols = ["race_id", "umaban", "jockey_roi"]
     assert _rows(small.select(*cols)) == _rows(large.select(*cols))
+
+
+def test_pace_rows_for_some_horses_match_the_full_table(spark, odd):
+    se, ra = _tables(spark, odd)
+    full = pace.pace_disadvantage(typed_runs(se, ra, by_race_id=True))
+    horses = se.select("ketto_toroku_bango").distinct().sample(fraction=0.3, seed=5)
+    part = pace.pace_rows_for_horses(se, ra, horses).select(*pace.PACE_COLUMNS)
+    expected = full.join(horses, "ketto_toroku_bango", "left_semi").select(*pace.PACE_COLUMNS)
+    assert part.count() > 0 and _rows(part) == _rows(expected)

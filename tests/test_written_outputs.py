@@ -78,15 +78,15 @@ def test_ingest_reports_repeats_and_rejects_bad_files(spark, odd):
 def test_refresh_adds_only_new_dates_and_is_repeatable(spark, odd):
     table = tempfile.mkdtemp(prefix="paddock-pace-") + "/pace"
     state = tempfile.mkdtemp(prefix="paddock-state-") + "/state"
-    typed = typed_runs(read_table(spark, odd, "jvd_se"), read_table(spark, odd, "jvd_ra"))
-    full = pace.pace_disadvantage(typed)
-    features.refresh_pace_table(spark, typed, table, state, "2000-12-31")
-    features.refresh_pace_table(spark, typed, table, state, "2000-12-31")
+    se, ra = read_table(spark, odd, "jvd_se"), read_table(spark, odd, "jvd_ra")
+    full = pace.pace_disadvantage(typed_runs(se, ra))
+    features.refresh_pace_table(spark, se, ra, table, state, "2000-12-31")
+    features.refresh_pace_table(spark, se, ra, table, state, "2000-12-31")
     stored = features.read_pace_table(spark, table)
     expected = full.where(F.col("race_date") > F.lit("2000-12-31").cast("date"))
     assert _rows(stored) == _rows(expected)
     # Continuing from the recorded date adds nothing new.
-    features.refresh_pace_table(spark, typed, table, state, None)
+    features.refresh_pace_table(spark, se, ra, table, state, None)
     assert _rows(features.read_pace_table(spark, table)) == _rows(expected)
 
 
