@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.keys import horse_race_id, race_date, race_id
+from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
 from paddock.operators import approx, form, pace, payouts, quality, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import typed_runs
@@ -255,18 +255,35 @@ def jockey_name_variants(spark, data_dir):
     return quality.jockey_name_variants(se)
 
 
+def _quarantine(spark, df, faults, table, path) -> DataFrame:
+    """Write every row once, split by the ``quarantined`` flag, and return the
+    quarantined rows; the valid rows stay in the sibling folder for the jobs
+    downstream (``quarantined=false``)."""
+    from paddock.sources.schemas import schema_of
+    from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+    replace_table(quality.tag_faults(df, faults), path, ["quarantined"])
+    schema = StructType(
+        schema_of(table).fields
+        + [StructField("bad_columns", ArrayType(StringType()), True), StructField("quarantined", BooleanType(), True)]
+    )
+    return spark.read.schema(schema).parquet(path).where(F.col("quarantined"))
+
+
 def invalid_run_values(spark, data_dir):
-    """Quarantined run rows with malformed result fields (stored)."""
+    """Quarantined run rows with malformed result fields (stored beside the valid rows)."""
     (se,) = _read(spark, data_dir, "jvd_se")
-    path = job_path(spark, data_dir, "quarantine", "runs")
-    return _stored(spark, quality.invalid_run_values(se), path)
+    path = job_path(spark, data_dir, "quarantine", "runs_split")
+    bad = _quarantine(spark, se, quality.run_value_faults(), "jvd_se", path)
+    return bad.select(*RACE_KEY, "umaban", "ketto_toroku_bango", "bad_columns")
 
 
 def invalid_race_values(spark, data_dir):
-    """Quarantined race rows with impossible values (stored)."""
+    """Quarantined race rows with impossible values (stored beside the valid rows)."""
     (ra,) = _read(spark, data_dir, "jvd_ra")
-    path = job_path(spark, data_dir, "quarantine", "races")
-    return _stored(spark, quality.invalid_race_values(ra), path)
+    path = job_path(spark, data_dir, "quarantine", "races_split")
+    bad = _quarantine(spark, ra, quality.race_value_faults(), "jvd_ra", path)
+    return bad.select(*RACE_KEY, "bad_columns")
 
 
 def field_size_check(spark, data_dir):
