@@ -38,6 +38,15 @@ REPEATER_TIERS = [
 _SCOPES = ("group", "global")
 
 
+def all_known(keys: list[str]) -> Column:
+    """True when every key is non-NULL; written as plain ``isNotNull`` tests so
+    the ones on stored columns reach the Parquet scan."""
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def _winning_odds_tenths() -> Column:
     """Stored odds (tenths) of winning runs; NULL for other runs."""
     return F.when((F.col("win") == 1) & F.col("odds_tenths").isNotNull(), F.col("odds_tenths"))
@@ -58,7 +67,7 @@ def return_measures(typed: DataFrame, keys: list[str], count_name: str) -> DataF
     not depend on the order Spark adds partial sums in.
     """
     return (
-        typed.dropna(subset=keys)
+        typed.where(all_known(keys))
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias(count_name),
@@ -173,7 +182,7 @@ def sire_measures(typed: DataFrame, pedigree_extract: DataFrame) -> tuple[DataFr
     sires = pedigree_extract.select("ketto_toroku_bango", "sire_id", "sire_name")
     joined = per_horse.join(sires, "ketto_toroku_bango", "left")
     measures = (
-        joined.dropna(subset=SIRE_KEYS)
+        joined.where(all_known(SIRE_KEYS))
         .groupBy(*SIRE_KEYS)
         .agg(
             F.sum("n").cast("long").alias("race_count"),
