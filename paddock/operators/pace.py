@@ -71,7 +71,7 @@ def running_style() -> Column:
     late gain exceeds 0.2 of the field and deep closer when it does not.
 
     With a field size of 0 the gain ratio is undefined, and the sign of the
-    raw gain decides (an infinite ratio in the original arithmetic).
+    raw gain decides, as an infinite ratio would.
     """
     c1 = F.col("corner_1")
     rate = F.col("up_rate")
@@ -260,7 +260,7 @@ def pace_pattern_scores(pace_df: DataFrame, payout_scope: str = "group") -> Data
     with_outcomes=True)``). The finish is parsed, so ``'1'`` counts as a win
     here. ``score`` = (roi - 100) / 20 + (over_popularity_rate - 50) / 10.
     ``payout_scope="global"`` uses the whole input's winning odds in every
-    row, as the original scorer did.
+    row, for reproducing scores built that way.
     """
     check_scorer_input(pace_df)
     if payout_scope not in ("group", "global"):

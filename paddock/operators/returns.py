@@ -11,7 +11,7 @@ all runs costs no more than any other.
 * ``"group"`` (default): the winning odds of the group's own runs, which is
   what a return on investment per group has to be.
 * ``"global"``: the winning odds of the whole input, the same number in
-  every row, as the original feature code computed it. The total is a
+  every row, for reproducing tables built that way. The total is a
   one-row scalar subquery, evaluated once and inlined.
 """
 

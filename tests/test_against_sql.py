@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB running it."""
+"""Every query with its own SQL statement gives the same rows as DuckDB running that SQL."""
 
 import pytest
 
