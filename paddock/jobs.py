@@ -324,13 +324,13 @@ def runs_as_of_date(spark, data_dir, as_of="20201231"):
 def upsert_run_revisions(spark, data_dir):
     """Merge the revision feed into the stored runs table and return it.
 
-    The first run stores the delivered runs as the starting state; every run
-    then merges the feed, which leaves the table unchanged when it was
-    already applied."""
+    The first run stores the delivered runs with the feed merged in; later
+    runs merge the feed into the stored table, which leaves it unchanged when
+    the feed was already applied."""
     se, feed = _read(spark, data_dir, "jvd_se", "jvd_se_feed")
     path = job_path(spark, data_dir, "upsert_run_revisions", "monthly_runs")
-    runs_table.initialise(spark, path, se)
-    runs_table.upsert(spark, path, feed)
+    if not runs_table.initialise(spark, path, se, feed):
+        runs_table.upsert(spark, path, feed)
     return runs_table.read_live(spark, path)
 
 

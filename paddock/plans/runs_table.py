@@ -51,12 +51,18 @@ def is_initialised(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def initialise(spark: SparkSession, path: str, runs: DataFrame) -> None:
-    """Store ``runs`` as the starting state, unless a completed table is there."""
+def initialise(spark: SparkSession, path: str, runs: DataFrame, feed: DataFrame | None = None) -> bool:
+    """Store ``runs`` as the starting state, unless a completed table is there.
+
+    With ``feed``, the starting state already has the feed merged in: one
+    merge and one write instead of storing the runs and then rewriting every
+    month the feed touches. Returns True when it wrote the table.
+    """
     if is_initialised(spark, path):
-        return
-    start = merge_revisions(runs, runs.limit(0), keep_deletions=True)
+        return False
+    start = merge_revisions(runs, feed if feed is not None else runs.limit(0), keep_deletions=True)
     replace_table(start.withColumn(MONTH, race_month()), path, [MONTH])
+    return True
 
 
 def read_all(spark: SparkSession, path: str) -> DataFrame:

@@ -73,6 +73,11 @@ def test_upsert_is_idempotent_and_order_free(spark, odd, scratch):
     runs_table.upsert(spark, table, feed)
     assert _rows(runs_table.read_live(spark, table)) == first
     assert first == _rows(revisions.merge_revisions(se, feed))
+    # Storing the runs with the feed merged in at once gives the same table.
+    once = os.path.join(scratch, "once")
+    assert runs_table.initialise(spark, once, se, feed)
+    assert not runs_table.initialise(spark, once, se, feed)
+    assert _rows(runs_table.read_live(spark, once)) == first
 
 
 def test_jockey_stream_matches_batch_table(spark, odd, scratch):
