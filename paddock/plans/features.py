@@ -17,6 +17,32 @@ from paddock.sources.store import replace_partitions, replace_table
 FEATURE_TABLES = ["sire_track_roi", "jockey_course_odds", "horse_course_roi", "pace_disadvantage", "pace_pattern_scores"]
 
 
+# Typed-run columns the five feature tables read.
+FEATURE_INPUTS = [
+    SAME_RACE,
+    "race_id",
+    "race_date",
+    "ketto_toroku_bango",
+    "bamei",
+    "kishu_code",
+    "kishumei_ryakusho",
+    "kakutei_chakujun",
+    "tansho_odds",
+    "tansho_ninkijun",
+    "finish",
+    "popularity",
+    "odds_tenths",
+    "corner_1",
+    "corner_4",
+    "field_size",
+    "win",
+    "track_type",
+    "track_condition",
+    "course_name",
+    "distance_category",
+]
+
+
 def feature_tables(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> dict[str, DataFrame]:
     """The five feature tables with default settings and per-group payouts."""
     return _feature_tables_from(typed_runs(runs, races, by_race_id=True), extract_pedigree(pedigree))
@@ -52,7 +78,9 @@ def build_feature_tables(
     with the number of rows written.
     """
     level = StorageLevel.MEMORY_AND_DISK
-    paired = typed_runs(runs, races, by_race_id=True).persist(level)
+    # Cache only what the five tables read: a cached frame keeps every
+    # column it has, whatever later queries select.
+    paired = typed_runs(runs, races, by_race_id=True).select(*FEATURE_INPUTS).persist(level)
     pace_full = pace.pace_disadvantage(paired, with_outcomes=True).persist(level)
     counts = []
     try:

@@ -27,6 +27,9 @@ def test_feature_build_counts_match_queries(spark, odd):
     counts = {r.table_name: r.row_count for r in features.build_feature_tables(spark, se, ra, um, out).collect()}
     tables = features.feature_tables(se, ra, um)
     assert counts == {name: df.count() for name, df in tables.items()}
+    for name, df in tables.items():
+        stored = spark.read.parquet(os.path.join(out, name)).select(*df.columns)
+        assert _rows(stored) == _rows(df), name
     # A rerun replaces rather than appends.
     features.build_feature_tables(spark, se, ra, um, out)
     assert spark.read.parquet(os.path.join(out, "pace_disadvantage")).count() == counts["pace_disadvantage"]
