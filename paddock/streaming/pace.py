@@ -7,14 +7,15 @@ those horses' later runs. Each micro-batch therefore:
 1. stores its raw run rows in the seen-runs table (one folder per batch id,
    replaced on replay, so a restart never stores a row twice);
 2. finds the affected horses: every horse that ran in a race the batch
-   touched;
-3. recomputes the pace rows of those horses from the seen runs, using all
-   runs of every race they ran in (narrowed on the raw rows, so the race join
-   and the windows see only that history);
+   touched, and the pace-table buckets they hash to;
+3. recomputes the pace rows of the horses in those buckets from the seen
+   runs, using all runs of every race they ran in (narrowed on the raw rows,
+   so the race join and the windows see only that history);
 4. rewrites only the horse buckets of the stored pace table that hold an
-   affected horse: the bucket's other horses are copied, the affected ones
-   replaced. The rows to write are checkpointed first, which cuts the
-   lineage back to the bucket folders being replaced.
+   affected horse, recomputing every horse of those buckets from the seen
+   runs. The new content never reads the old, so a batch replayed after a
+   stop during the write rebuilds the buckets whole. Choose the bucket count
+   so that a bucket holds few horses (tens) on the data at hand.
 """
 
 from __future__ import annotations
@@ -74,25 +75,25 @@ def apply_run_batch(
     seen = spark.read.schema(_seen_schema()).parquet(seen_path).select(*RUN_COLUMNS)
 
     touched = batch.select(race_id().alias("_rid")).distinct()
-    horses = (
+    affected = (
         seen.withColumn("_rid", race_id()).join(touched, "_rid", "left_semi").select("ketto_toroku_bango").distinct()
     )
+    # The touched buckets: a bounded set of small integers.
+    buckets_hit = [r[0] for r in affected.select(horse_bucket(buckets).alias("b")).distinct().collect()]
+    if not buckets_hit:
+        return
+    # Every horse of a touched bucket is recomputed from the stored raw runs,
+    # so the new bucket content never depends on the old one: a batch replayed
+    # after a stop during the write rebuilds the buckets whole.
+    horses = (
+        seen.select("ketto_toroku_bango").distinct().where(horse_bucket(buckets).isin(buckets_hit))
+    )
     fresh = (
         pace.pace_rows_for_horses(seen, races, horses)
         .select(*pace.PACE_COLUMNS)
         .withColumn(BUCKET, horse_bucket(buckets))
     )
-
-    touched_buckets = [r[0] for r in horses.select(horse_bucket(buckets).alias("b")).distinct().collect()]
-    if not touched_buckets:
-        return
-    stored = _read_or_empty(spark, pace_path, PACE_TABLE_SCHEMA).where(F.col(BUCKET).isin(touched_buckets))
-    kept = stored.join(horses, "ketto_toroku_bango", "left_anti").select(*pace.PACE_COLUMNS, BUCKET)
-    # NULL horse ids never match the anti-join; such rows are recomputed only
-    # with their own race and are replaced by the fresh rows as well.
-    kept = kept.where(F.col("ketto_toroku_bango").isNotNull())
-    new_content = kept.unionByName(fresh).checkpoint(eager=True)
-    replace_partitions(new_content, pace_path, [BUCKET])
+    replace_partitions(fresh, pace_path, [BUCKET])
 
 
 def start_pace_stream(

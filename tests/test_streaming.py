@@ -105,3 +105,29 @@ def test_pace_stream_corrects_rows_for_late_runs(spark, odd, scratch):
     got = stream_pace.stream_pace_disadvantage(spark, src, ra, *paths, buckets=8, max_files_per_trigger=1)
     expected = pace.pace_disadvantage(typed_runs(read_table(spark, odd, "jvd_se"), ra))
     assert _rows(got) == _rows(expected)
+
+
+def test_replayed_pace_batch_rebuilds_its_buckets(spark, odd, scratch):
+    from paddock.functions.keys import race_id
+    from paddock.sources.store import replace_partitions
+
+    src = os.path.join(scratch, "runs")
+    ra = read_table(spark, odd, "jvd_ra")
+    seen_path, pace_path, ckpt = (os.path.join(scratch, p) for p in ("seen", "pace", "ckpt"))
+    _deliver(_split(os.path.join(odd, "jvd_se.parquet"), 2, shuffle_seed=2), src)
+    stream_pace.stream_pace_disadvantage(spark, src, ra, seen_path, pace_path, ckpt, buckets=8, max_files_per_trigger=1)
+    seen = spark.read.schema(stream_pace._seen_schema()).parquet(seen_path)
+    # Batch 0 was the first delivered file (one file per batch).
+    first = spark.read.schema(read_table(spark, odd, "jvd_se").schema).parquet(os.path.join(src, "part-000.parquet"))
+    # Damage every bucket the first batch touches, as a stop during the
+    # bucket rewrite could; the rows written are made up for the test.
+    touched = first.select(race_id().alias("r")).distinct()
+    horses = seen.withColumn("r", race_id()).join(touched, "r", "left_semi").select("ketto_toroku_bango").distinct()
+    hit = [r[0] for r in horses.select(stream_pace.horse_bucket(8)).distinct().collect()]
+    junk = spark.createDataFrame(
+        [("X", "X", "X", None, "X", "X", "X", None, "X", "X", b) for b in hit], stream_pace.PACE_TABLE_SCHEMA
+    )
+    replace_partitions(junk, pace_path, [stream_pace.BUCKET])
+    stream_pace.apply_run_batch(spark, first, 0, ra, seen_path, pace_path, buckets=8)
+    expected = pace.pace_disadvantage(typed_runs(read_table(spark, odd, "jvd_se"), ra))
+    assert _rows(stream_pace.read_pace_table(spark, pace_path)) == _rows(expected)
