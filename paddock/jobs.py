@@ -422,3 +422,11 @@ def predict_race_win(spark, data_dir, race_date=None):
         train_win_model(spark, data_dir)
     se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
     return model.predict_race_win(PipelineModel.load(path), se, ra, um, race_date)
+
+
+# ---------------------------------------------------------------- point in time
+
+
+def jockey_course_odds_prior(spark, data_dir, min_rides=10):
+    """Per run: the jockey-by-course return from earlier race days only."""
+    return returns.jockey_course_odds_prior(_typed(spark, data_dir), min_rides)

@@ -264,3 +264,54 @@ def with_group_return(rows: DataFrame, keys: list[str], min_count: int, roi_name
     return out.withColumn(roi_name, F.when(keep, F.col("_odds") / F.col("_n") * 100)).withColumn(
         rate_name, F.when(keep, F.col("_wins") / F.col("_n") * 100)
     ).drop("_n", "_odds", "_wins")
+
+
+def prior_returns(typed: DataFrame, keys: list[str], min_count: int, prefix: str = "prior") -> DataFrame:
+    """Each typed run with its group's rides, wins, winning odds and return from
+    earlier race days only: what was known before the run's race day.
+
+    The runs are first summed per group and race day (a jockey with a tenth
+    of all rides becomes one row per day), the running totals are a window
+    over those day rows (bounded by the calendar, not the data), and the
+    totals are joined back on group and day. Rows with a NULL key or race
+    date get NULL totals; a group's first day gets zeros. ``<prefix>_roi`` is
+    NULL below ``min_count`` earlier rides.
+    """
+    known = all_known(keys) & F.col("race_date").isNotNull()
+    per_day = (
+        typed.where(known)
+        .groupBy(*keys, "race_date")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("win").alias("_wins"),
+            F.sum(_winning_odds_tenths()).alias("_odds"),
+        )
+    )
+    before = Window.partitionBy(*keys).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_day.select(
+        *keys,
+        "race_date",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias(f"{prefix}_rides"),
+        F.coalesce(F.sum("_wins").over(before), F.lit(0)).cast("long").alias(f"{prefix}_wins"),
+        (F.coalesce(F.sum("_odds").over(before), F.lit(0.0)) / 10).alias(f"{prefix}_win_odds_sum"),
+    )
+    out = typed.join(totals, [*keys, "race_date"], "left")
+    n = F.col(f"{prefix}_rides")
+    return out.withColumn(
+        f"{prefix}_roi", F.when(n >= min_count, F.col(f"{prefix}_win_odds_sum") / n * 100)
+    )
+
+
+def jockey_course_odds_prior(typed: DataFrame, min_rides: int = 10) -> DataFrame:
+    """Per joined run: the jockey-by-course return from earlier race days only."""
+    return prior_returns(typed, JOCKEY_KEYS, min_rides).select(
+        "race_id",
+        "umaban",
+        "ketto_toroku_bango",
+        *JOCKEY_KEYS,
+        "race_date",
+        "prior_rides",
+        "prior_wins",
+        "prior_win_odds_sum",
+        "prior_roi",
+    )

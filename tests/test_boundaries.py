@@ -178,3 +178,21 @@ def test_payout_slot_layouts(spark):
         ("umaren", 1): (None, None, None),
         ("fukusho", 1): ([3], 110, None),
     }
+
+
+def test_prior_returns_count_earlier_days_only(spark):
+    races = rows(spark, "jvd_ra", [race(md="0105", number="01"), race(md="0105", number="02"), race(md="0106", number="01")])
+    runs = rows(
+        spark,
+        "jvd_se",
+        [
+            run("H1", "01", md="0105", number="01", kakutei_chakujun="01", tansho_odds="0040"),
+            run("H2", "01", md="0105", number="02", kakutei_chakujun="03", tansho_odds="0050"),
+            run("H3", "01", md="0106", number="01", kakutei_chakujun="02", tansho_odds="0060"),
+        ],
+    )
+    got = {
+        r.ketto_toroku_bango: (r.prior_rides, r.prior_wins, r.prior_win_odds_sum, r.prior_roi)
+        for r in returns.jockey_course_odds_prior(typed_runs(runs, races), min_rides=2).collect()
+    }
+    assert got == {"H1": (0, 0, 0.0, None), "H2": (0, 0, 0.0, None), "H3": (2, 1, 4.0, 200.0)}

@@ -48,3 +48,10 @@ def test_return_tables_aggregate_before_the_shuffle(spark, sf001):
     se, ra = read_table(spark, sf001, "jvd_se"), read_table(spark, sf001, "jvd_ra")
     plan = _plan(returns.jockey_course_odds(se, ra))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_point_in_time_window_runs_over_day_rows(spark, sf001):
+    plan = _plan(jobs.jockey_course_odds_prior(spark, sf001))
+    window = [line for line in plan.splitlines() if "Window [" in line]
+    # The running totals are windows over per-day sums, fed by an aggregate.
+    assert window and "HashAggregate" in plan and "partial_count" in plan
