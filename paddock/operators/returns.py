@@ -266,16 +266,15 @@ def with_group_return(rows: DataFrame, keys: list[str], min_count: int, roi_name
     ).drop("_n", "_odds", "_wins")
 
 
-def prior_returns(typed: DataFrame, keys: list[str], min_count: int, prefix: str = "prior") -> DataFrame:
-    """Each typed run with its group's rides, wins, winning odds and return from
-    earlier race days only: what was known before the run's race day.
+def prior_totals(typed: DataFrame, keys: list[str], prefix: str = "prior") -> DataFrame:
+    """Per group and race day: the group's rides, wins and winning odds on
+    earlier race days.
 
     The runs are first summed per group and race day (a jockey with a tenth
-    of all rides becomes one row per day), the running totals are a window
-    over those day rows (bounded by the calendar, not the data), and the
-    totals are joined back on group and day. Rows with a NULL key or race
-    date get NULL totals; a group's first day gets zeros. ``<prefix>_roi`` is
-    NULL below ``min_count`` earlier rides.
+    of all rides becomes one row per day), and the running totals are a window
+    over those day rows, bounded by the calendar rather than the data. A
+    group's first day gets zeros; rows with a NULL key or race date take no
+    part.
     """
     known = all_known(keys) & F.col("race_date").isNotNull()
     per_day = (
@@ -288,18 +287,28 @@ def prior_returns(typed: DataFrame, keys: list[str], min_count: int, prefix: str
         )
     )
     before = Window.partitionBy(*keys).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
-    totals = per_day.select(
+    return per_day.select(
         *keys,
         "race_date",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias(f"{prefix}_rides"),
         F.coalesce(F.sum("_wins").over(before), F.lit(0)).cast("long").alias(f"{prefix}_wins"),
         (F.coalesce(F.sum("_odds").over(before), F.lit(0.0)) / 10).alias(f"{prefix}_win_odds_sum"),
     )
-    out = typed.join(totals, [*keys, "race_date"], "left")
+
+
+def attach_prior(rows: DataFrame, totals: DataFrame, keys: list[str], min_count: int, prefix: str = "prior") -> DataFrame:
+    """Join ``prior_totals`` to per-run rows on group and race day and add
+    ``<prefix>_roi``, NULL below ``min_count`` earlier rides. Rows with a NULL
+    key or race date get NULL totals."""
+    out = rows.join(totals, [*keys, "race_date"], "left")
     n = F.col(f"{prefix}_rides")
-    return out.withColumn(
-        f"{prefix}_roi", F.when(n >= min_count, F.col(f"{prefix}_win_odds_sum") / n * 100)
-    )
+    return out.withColumn(f"{prefix}_roi", F.when(n >= min_count, F.col(f"{prefix}_win_odds_sum") / n * 100))
+
+
+def prior_returns(typed: DataFrame, keys: list[str], min_count: int, prefix: str = "prior") -> DataFrame:
+    """Each typed run with its group's rides, wins, winning odds and return from
+    earlier race days only: what was known before the run's race day."""
+    return attach_prior(typed, prior_totals(typed, keys, prefix), keys, min_count, prefix)
 
 
 def jockey_course_odds_prior(typed: DataFrame, min_rides: int = 10) -> DataFrame:

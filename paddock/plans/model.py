@@ -6,10 +6,10 @@ run's popularity rank and win odds, age, weight carried and field size.
 Label: the run won (finish text ``'01'``).
 
 Training is Spark ML: a logistic regression fitted with distributed L-BFGS
-(each iteration is one aggregation over the partitions). Runs are split at a
-race date so the model is judged on races after the ones it learned from,
-and those later races' return features are computed from earlier races only,
-as they would be when predicting a coming race day.
+(each iteration is one aggregation over the partitions). Every feature is
+known before the run's race day (the returns are point-in-time totals over
+earlier days), and runs are split at a race date so the model is judged on
+races after the ones it learned from.
 """
 
 from __future__ import annotations
@@ -25,31 +25,29 @@ from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
 from paddock.operators import pace, returns
-from paddock.operators.runs import typed_runs
+from paddock.operators.runs import typed_runs, with_sires
 from paddock.sources.extracts import extract_pedigree
-from paddock.sources.joins import join_lookup
 
 RETURN_FEATURES = ["sire_roi", "jockey_roi", "horse_roi"]
 NUMERIC_FEATURES = ["popularity", "win_odds", "age", "weight_carried", "field_size"]
 
 
-def model_frame(runs: DataFrame, races: DataFrame, pedigree: DataFrame, history_until=None) -> DataFrame:
+def model_frame(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFrame:
     """One row per joined run with the model's inputs, label and race date.
 
-    The previous-race pattern only looks back, so it comes from all runs. The
-    sire, jockey and horse returns are computed from runs up to
-    ``history_until`` (all runs when None), so rows after that date are
-    described only by what was known before them.
+    Every input is known before the run's race day: the previous-race pattern
+    looks back by construction, and the sire, jockey and horse returns are
+    point-in-time totals over earlier race days (``returns.prior_totals``),
+    so neither training nor scoring sees a race's own result.
     """
     typed = typed_runs(runs, races)
-    paced = pace.pace_rows(typed_runs(runs, races, by_race_id=True))
-    history = typed if history_until is None else typed.where(F.col("race_date") <= F.lit(history_until).cast("date"))
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
-    card = paced.join(sires, "ketto_toroku_bango", "left")
-    card = join_lookup(card, returns.sire_lookup(history, ped, 20), returns.SIRE_KEYS)
-    card = join_lookup(card, returns.return_lookup(history, returns.JOCKEY_KEYS, 10, "jockey_roi"), returns.JOCKEY_KEYS)
-    card = join_lookup(card, returns.return_lookup(history, returns.HORSE_KEYS, 3, "horse_roi"), returns.HORSE_KEYS)
+    card = pace.pace_rows(typed_runs(runs, races, by_race_id=True)).join(sires, "ketto_toroku_bango", "left")
+    sire_totals = returns.prior_totals(with_sires(typed, ped), returns.SIRE_KEYS, "sire")
+    card = returns.attach_prior(card, sire_totals, returns.SIRE_KEYS, 20, "sire")
+    card = returns.attach_prior(card, returns.prior_totals(typed, returns.JOCKEY_KEYS, "jockey"), returns.JOCKEY_KEYS, 10, "jockey")
+    card = returns.attach_prior(card, returns.prior_totals(typed, returns.HORSE_KEYS, "horse"), returns.HORSE_KEYS, 3, "horse")
     cols = [
         "race_id",
         "race_date",
@@ -105,9 +103,9 @@ def train_win_model(
 ) -> DataFrame:
     """Fit on races up to a cut date, score the later ones, save the model to
     ``model_path`` (replacing an earlier one), and report coefficients and
-    held-out quality. The later races' return features use only earlier races."""
+    held-out quality."""
     cut = split_date(runs, races)
-    frame = model_frame(runs, races, pedigree, history_until=cut)
+    frame = model_frame(runs, races, pedigree)
     day = F.lit(cut).cast("date")
     # The optimiser passes over the training rows once per iteration; keep
     # them cached (spilling to disk) rather than rebuilding the features.
@@ -139,13 +137,10 @@ def predict_race_win(
     model: PipelineModel, runs: DataFrame, races: DataFrame, pedigree: DataFrame, race_date=None
 ) -> DataFrame:
     """Win probability of each runner on ``race_date`` (default: the latest
-    race date) and its rank within the race, most likely first. Return
-    features come from races before that day only."""
+    race date) and its rank within the race, most likely first."""
     if race_date is None:
         race_date = typed_runs(runs, races).agg(F.max("race_date")).first()[0]
-    day = F.lit(race_date).cast("date")
-    before = runs.sparkSession.range(1).select(F.date_sub(day, 1)).first()[0]
-    todays = model_frame(runs, races, pedigree, history_until=before).where(F.col("race_date") == day)
+    todays = model_frame(runs, races, pedigree).where(F.col("race_date") == F.lit(race_date).cast("date"))
     scored = model.transform(todays).withColumn("win_probability", vector_to_array("probability")[1])
     w = Window.partitionBy("race_id").orderBy(F.desc("win_probability"), "umaban")
     return scored.select(
