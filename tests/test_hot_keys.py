@@ -34,3 +34,26 @@ def test_hot_jockey_matches_sql(spark, skewed, name):
     assert e == g, diff(e, g)
     share = spark.read.parquet(os.path.join(skewed, "jvd_se.parquet")).where(F.col("kishu_code") == "99999").count()
     assert share * 4 > spark.read.parquet(os.path.join(skewed, "jvd_se.parquet")).count()
+
+
+@pytest.fixture(scope="module")
+def copied(spark, odd):
+    """The odd tables with one run row re-delivered until its copies are a
+    third of all runs (made-up re-deliveries for the test)."""
+    out = tempfile.mkdtemp(prefix="paddock-copies-")
+    for t in ("jvd_ra", "jvd_se_feed", "jvd_um", "jvd_hr"):
+        spark.read.parquet(os.path.join(odd, f"{t}.parquet")).write.parquet(os.path.join(out, f"{t}.parquet"))
+    se = spark.read.parquet(os.path.join(odd, "jvd_se.parquet"))
+    one = se.where(F.col("kakutei_chakujun") == "01").orderBy("kaisai_nen", "kaisai_tsukihi", "keibajo_code", "race_bango").limit(1)
+    n = se.count() // 2
+    copies = one.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(n)))).drop("_copy")
+    se.unionByName(copies).write.parquet(os.path.join(out, "jvd_se.parquet"))
+    return out
+
+
+@pytest.mark.parametrize("name", ["pace_disadvantage", "last_3f_rank", "runs_as_of_date", "horse_course_roi"])
+def test_hot_copies_match_sql(spark, copied, name):
+    cols, expected = duck_rows(copied, sql_files()[name].read_text())
+    df = getattr(jobs, name)(spark, copied)
+    e, g = normalise(expected), normalise(spark_rows(df))
+    assert e == g, diff(e, g)
