@@ -9,7 +9,6 @@ vectors misses no pair, and the exact distance is checked inside a grid cell.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import accumulate, combinations
 
 import numpy as np
@@ -78,13 +77,14 @@ def _bit_counts(fingerprint: Column) -> Column:
 def _grid_masks(max_bits: int) -> list[int]:
     """Masks that pick the coordinates of each grid.
 
-    The segments are dealt into ``max_bits + 3`` groups. Vectors at a Manhattan
+    The segments are dealt into ``max_bits + 4`` groups. Vectors at a Manhattan
     distance of at most ``max_bits`` differ in at most that many groups, so they
-    agree in three groups at least and share a cell of the grid over those."""
-    groups = [0] * (max_bits + 3)
+    agree in four groups at least and share a cell of the grid over those. Four
+    groups hold about 24 bits of information, so unrelated fingerprints rarely meet."""
+    groups = [0] * (max_bits + 4)
     for segment in range(SEGMENTS):
         groups[segment % len(groups)] |= 3 << (2 * segment)
-    masks = [a | b | c for a, b, c in combinations(groups, 3)]
+    masks = [a | b | c | d for a, b, c, d in combinations(groups, 4)]
     return [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
 
 
@@ -108,8 +108,8 @@ def _spanning_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]
 def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (long column
     ``fingerprint``) that join the same groups as all pairs within ``max_bits``."""
-    if not 0 <= max_bits <= 16:
-        raise ValueError(f"max_bits must be between 0 and 16, not {max_bits}")
+    if not 0 <= max_bits <= 8:
+        raise ValueError(f"max_bits must be between 0 and 8, not {max_bits}")
     counts = _bit_counts(F.col("fingerprint"))
     cells = F.array(*(F.struct(F.lit(g).alias("grid"), counts.bitwiseAND(F.lit(m)).alias("cell"))
                       for g, m in enumerate(_grid_masks(max_bits))))
