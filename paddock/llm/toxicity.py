@@ -75,16 +75,12 @@ def word_sums(classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total / np.sqrt(np.maximum(norm, 1e-9))
 
 
-def subsequences(word: str) -> np.ndarray:
-    """A word's normalised weights of all subsequences, as a dense vector."""
-    classes, out = letter_classes(word), np.zeros(CODES, dtype=np.float32)
-    norm = 0.0
-    for a, b in OFFSETS:
-        for i in range(len(classes) - b):
-            decay = DECAY ** (b + 1)
-            out[(int(classes[i]) << 10) | (int(classes[i + a]) << 5) | int(classes[i + b])] += decay
-            norm += decay * decay
-    return out / np.sqrt(norm) if norm else out
+def subsequences(word: str) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of a word's subsequences and their normalised weights."""
+    classes = letter_classes(word)
+    codes = [(classes[: -b] << 10) | (classes[a : a + len(classes) - b] << 5) | classes[b:] for a, b in OFFSETS if b < len(classes)]
+    decay = np.repeat([DECAY ** (b + 1) for _, b in OFFSETS if b < len(classes)], [len(c) for c in codes])
+    return np.concatenate([*codes, []]).astype(np.int64), decay / np.sqrt(max(1e-9, float(decay @ decay)))
 
 
 @dataclass
@@ -136,26 +132,45 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 def _machine(bad: list[str], good: list[str], landmarks: int) -> ToxicityModel:
     """Fit the machine on example words; the first of each kind serve as landmarks."""
-    vectors = {w: subsequences(w) for w in bad[: landmarks // 2] + good[: landmarks // 2]}
-    base = np.stack(list(vectors.values()))
-    values, axes = np.linalg.eigh(base @ base.T)
+    words = {w: subsequences(w) for w in bad + good}
+    marks = bad[: landmarks // 2] + good[: landmarks // 2]
+    used = np.unique(np.concatenate([words[w][0] for w in marks]))
+    place = np.full(CODES, len(used))
+    place[used] = np.arange(len(used))
+    base = np.zeros((len(used) + 1, len(marks)), dtype=np.float32)
+    for k, w in enumerate(marks):
+        np.add.at(base[:, k], place[words[w][0]], words[w][1])
+    values, axes = np.linalg.eigh((base.T @ base).astype(np.float64))
     keep = values > 1e-4
     root = axes[:, keep] / np.sqrt(values[keep])
-    features = np.stack([base @ subsequences(w) for w in bad + good]) @ root
+    # Only the subsequences that a word has add to its kernel values.
+    features = np.stack([words[w][1] @ base[place[words[w][0]]] for w in bad + good]) @ root
     w, bias = _hinge(features, np.array([1.0] * len(bad) + [-1.0] * len(good)))
-    return ToxicityModel((base.T @ (root @ w)).astype(np.float32), bias)
+    weights = np.zeros(CODES, dtype=np.float32)
+    weights[used] = (base @ (root @ w))[:-1]
+    return ToxicityModel(weights, bias)
+
+
+def _word_values(model: ToxicityModel) -> Column:
+    """The machine's value for each row of a column ``word`` of words made of letters."""
+
+    @F.pandas_udf("double")
+    def value(words: pd.Series) -> pd.Series:
+        return pd.Series(word_sums(letter_classes(" ".join(words)), model.weights).astype("float64"))
+
+    return value("word")
 
 
-def _scorer(model: ToxicityModel):
+def _margins(model: ToxicityModel) -> Column:
     @F.pandas_udf("array<double>")
     def margins(texts: pd.Series) -> pd.Series:
         return pd.Series([model.margins(t) for t in texts])
 
-    return margins
+    return margins("text")
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_docs: int = 12_000, landmarks: int = 1000, rounds: int = 3) -> ToxicityModel:
+                   label_col: str = "toxic", max_docs: int = 12_000, landmarks: int = 600, rounds: int = 2) -> ToxicityModel:
     """Train on the texts whose id has a label.
 
     At most about ``max_docs`` labelled documents are used, picked by a hash of
@@ -182,10 +197,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return ToxicityModel()
     model = _machine(bad, good, landmarks)
     for _ in range(rounds):
-        mistaken = counts.where("good > bad").select("word", _scorer(model)("word")[0].alias("value")).orderBy(F.desc("value"), "word").limit(1500)
+        mistaken = counts.where("good > bad").select("word", _word_values(model).alias("value")).orderBy(F.desc("value"), "word").limit(1500)
         good = list(dict.fromkeys([r.word for r in mistaken.collect()] + good))
         model = _machine(bad, good, landmarks)
-    pairs = sample.select("y", _scorer(model)("text").alias("margins")).toPandas()
+    pairs = sample.select("y", _margins(model).alias("margins")).toPandas()
     if pairs["y"].nunique() == 2:
         model.curve = _logistic(np.stack(pairs["margins"].to_list()), pairs["y"].to_numpy())
     return model
