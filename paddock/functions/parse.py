@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
 # Anything else ('----', 'NaN', 'inf', blank, exponents) is not a number.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -28,4 +28,4 @@ def parse_number(c: str | Column) -> Column:
 
 def digits(c: str | Column, width: int) -> Column:
     """True when the text is exactly ``width`` ASCII digits; NULL counts as False."""
-    return F.coalesce(_col(c).rlike(f"^[0-9]{{{width}}}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(rf"^[0-9]{{{width}}}\z"), F.lit(False))

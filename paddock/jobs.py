@@ -10,6 +10,8 @@ table write it under the session's shared work folder first (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from paddock.operators.runs import typed_runs
 from paddock.plans import extraction, features, model, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
-from paddock.sources.store import job_path, replace_table
+from paddock.sources.store import job_path
 from paddock.sources.tables import read_table, stream_path
 from paddock.streaming import pace as stream_pace
 from paddock.streaming import returns as stream_returns
@@ -43,8 +45,10 @@ def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    replace_table(df, path)
-    return spark.read.parquet(path)
+    """Store ``df`` in a new version folder, so results returned earlier stay readable."""
+    version = f"{path}/version={uuid.uuid4().hex}"
+    df.write.parquet(version)
+    return spark.read.parquet(version)
 
 
 # ---------------------------------------------------------------- extracts
@@ -255,34 +259,29 @@ def jockey_name_variants(spark, data_dir):
     return quality.jockey_name_variants(se)
 
 
-def _quarantine(spark, df, faults, table, path) -> DataFrame:
-    """Write every row once, split by the ``quarantined`` flag, and return the
-    quarantined rows; the valid rows stay in the sibling folder for the jobs
-    downstream (``quarantined=false``)."""
-    from paddock.sources.schemas import schema_of
-    from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
-
-    replace_table(quality.tag_faults(df, faults), path, ["quarantined"])
-    schema = StructType(
-        schema_of(table).fields
-        + [StructField("bad_columns", ArrayType(StringType()), True), StructField("quarantined", BooleanType(), True)]
-    )
-    return spark.read.schema(schema).parquet(path).where(F.col("quarantined"))
+def _quarantine(spark, df, faults, path) -> DataFrame:
+    """Write the faulty rows to a table of their own and the valid rows, for the
+    jobs downstream, to another beside it; return the faulty ones."""
+    valid, bad = quality.split_valid(df, faults)
+    version = uuid.uuid4().hex
+    valid.write.parquet(f"{path}/valid/version={version}")
+    bad.write.parquet(f"{path}/quarantined/version={version}")
+    return spark.read.parquet(f"{path}/quarantined/version={version}")
 
 
 def invalid_run_values(spark, data_dir):
     """Quarantined run rows with malformed result fields (stored beside the valid rows)."""
     (se,) = _read(spark, data_dir, "jvd_se")
-    path = job_path(spark, data_dir, "quarantine", "runs_split")
-    bad = _quarantine(spark, se, quality.run_value_faults(), "jvd_se", path)
+    path = job_path(spark, data_dir, "quarantine", "runs")
+    bad = _quarantine(spark, se, quality.run_value_faults(), path)
     return bad.select(*RACE_KEY, "umaban", "ketto_toroku_bango", "bad_columns")
 
 
 def invalid_race_values(spark, data_dir):
     """Quarantined race rows with impossible values (stored beside the valid rows)."""
     (ra,) = _read(spark, data_dir, "jvd_ra")
-    path = job_path(spark, data_dir, "quarantine", "races_split")
-    bad = _quarantine(spark, ra, quality.race_value_faults(), "jvd_ra", path)
+    path = job_path(spark, data_dir, "quarantine", "races")
+    bad = _quarantine(spark, ra, quality.race_value_faults(), path)
     return bad.select(*RACE_KEY, "bad_columns")
 
 
@@ -325,11 +324,12 @@ def upsert_run_revisions(spark, data_dir):
     """Merge the revision feed into the stored runs table and return it.
 
     The first run stores the delivered runs with the feed merged in; later
-    runs merge the feed into the stored table, which leaves it unchanged when
-    the feed was already applied."""
+    runs add the runs delivered since and merge the feed again, so the table
+    always equals a merge from scratch."""
     se, feed = _read(spark, data_dir, "jvd_se", "jvd_se_feed")
-    path = job_path(spark, data_dir, "upsert_run_revisions", "monthly_runs")
+    path = job_path(spark, data_dir, "upsert_run_revisions", "runs_by_month")
     if not runs_table.initialise(spark, path, se, feed):
+        runs_table.add_delivered(spark, path, se)
         runs_table.upsert(spark, path, feed)
     return runs_table.read_live(spark, path)
 

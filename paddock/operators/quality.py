@@ -124,13 +124,6 @@ def invalid_race_values(races: DataFrame) -> DataFrame:
     return races.select(*RACE_KEY, race_value_faults().alias("bad_columns")).where(F.size("bad_columns") > 0)
 
 
-def tag_faults(df: DataFrame, faults: Column) -> DataFrame:
-    """Every row with ``bad_columns`` and a ``quarantined`` flag, ready to be
-    written once, partitioned by the flag: bad rows and valid rows land in
-    sibling folders from a single scan."""
-    return df.withColumn("bad_columns", faults).withColumn("quarantined", F.size("bad_columns") > 0)
-
-
 def split_valid(df: DataFrame, faults: Column) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with ``bad_columns``) for a fault expression,
     so valid rows keep flowing while the bad ones are stored with reasons."""

@@ -15,7 +15,10 @@ pieces, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import RUN_KEY
@@ -23,6 +26,8 @@ from paddock.sources.schemas import RUN_COLUMNS
 
 DELETION = "0"
 STORED, FEED = 0, 1
+# Where a winner came from; a stored table keeps it, as it decides later ties.
+SOURCE = "record_source"
 
 # Output column order of a stored runs table.
 RUNS_TABLE_COLUMNS = [
@@ -74,25 +79,37 @@ def merge_revisions(
     run back. ``live_runs`` drops them for readers.
     """
     cols = [F.col(c) for c in RUN_COLUMNS]
-    candidates = stored.select(*cols, F.lit(STORED).alias("_source")).unionByName(
-        feed.select(*cols, F.lit(FEED).alias("_source"))
-    )
+    source = F.col(SOURCE) if SOURCE in stored.columns else F.lit(STORED)
+    candidates = stored.select(*cols, source.alias(SOURCE)).unionByName(feed.select(*cols, F.lit(FEED).alias(SOURCE)))
     if as_of is not None:
         made = F.col("data_sakusei_nengappi")
         candidates = candidates.where(made.isNull() | (made <= F.lit(str(as_of))))
-    # Order of preference; coalescing NULL to '' ranks it below every date.
-    preference = F.struct(
-        F.coalesce(F.col("data_sakusei_nengappi"), F.lit("")).alias("made"),
-        F.col("_source"),
-        F.coalesce(F.col("data_kubun"), F.lit("")).alias("kind"),
-    )
     winners = candidates.groupBy(*RUN_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in RUN_COLUMNS]), preference).alias("w")
+        F.max_by(F.struct(*RUN_COLUMNS, SOURCE), preference()).alias("w")
     )
-    merged = winners.select(*[F.col(f"w.{c}").alias(c) for c in RUNS_TABLE_COLUMNS])
+    merged = winners.select(*[F.col(f"w.{c}").alias(c) for c in [*RUNS_TABLE_COLUMNS, SOURCE]])
     return merged if keep_deletions else live_runs(merged)
 
 
+def preference() -> Column:
+    """Which of a run's records counts: the greatest. NULL dates rank lowest."""
+    return F.struct(
+        F.coalesce(F.col("data_sakusei_nengappi"), F.lit("")).alias("made"),
+        F.col(SOURCE),
+        F.coalesce(F.col("data_kubun"), F.lit("")).alias("kind"),
+    )
+
+
+def unmerged(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Delivered run rows that the stored table lacks or would lose to."""
+    names = [f"stored_{c}" for c in RUN_KEY]
+    known = stored.select(*[F.col(c).alias(n) for c, n in zip(RUN_KEY, names)], preference().alias("stored_preference"))
+    rows = delivered.select(*RUN_COLUMNS, F.lit(STORED).alias(SOURCE)).withColumn("preference", preference())
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(RUN_KEY, names)])
+    better = F.col("stored_preference").isNull() | (F.col("preference") > F.col("stored_preference"))
+    return rows.join(known, same, "left").where(better).select(*RUN_COLUMNS, SOURCE)
+
+
 def live_runs(merged: DataFrame) -> DataFrame:
     """The runs of a merged table without deletion tombstones."""
     kind = F.col("data_kubun")

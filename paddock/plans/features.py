@@ -174,6 +174,7 @@ def refresh_pace_table(
     rows = pace_rows_after(runs, races, cutoff).withColumn("race_day", F.date_format("race_date", "yyyy-MM-dd"))
     replace_partitions(rows, table_path, ["race_day"])
     stored = read_pace_table(spark, table_path)
-    last = stored.agg(F.max("race_date").alias("last_processed_date"))
+    # With no newer race day the cutoff stays, so the next refresh goes on from there.
+    last = stored.agg(F.greatest(F.max("race_date"), F.lit(cutoff).cast("date")).alias("last_processed_date"))
     replace_table(last, state_path)
     return cutoff

@@ -21,9 +21,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from paddock.operators.revisions import RUNS_TABLE_COLUMNS, live_runs, merge_revisions
+from paddock.operators.revisions import RUNS_TABLE_COLUMNS, SOURCE, live_runs, merge_revisions, unmerged
 from paddock.sources.schemas import RUN_COLUMNS, schema_of
 from paddock.sources.store import replace_partitions, replace_table
 
@@ -39,7 +39,7 @@ def race_month():
 
 
 def _stored_schema():
-    return StructType(schema_of("jvd_se").fields + [StructField(MONTH, StringType(), True)])
+    return StructType(schema_of("jvd_se").fields + [StructField(SOURCE, IntegerType(), True), StructField(MONTH, StringType(), True)])
 
 
 def is_initialised(spark: SparkSession, path: str) -> bool:
@@ -81,14 +81,27 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
     return live_runs(read_all(spark, path))
 
 
+def add_delivered(spark: SparkSession, path: str, runs: DataFrame) -> None:
+    """Take in delivered runs that the stored table lacks, or that are newer than
+    what it holds, so that it equals a merge from scratch."""
+    new = unmerged(runs, _read_stored(spark, path)).checkpoint(eager=True)
+    _merge(spark, path, new, new.limit(0))
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Merge a batch of run revisions into the stored table at ``path``."""
     batch = batch.select(*RUN_COLUMNS)
+    _merge(spark, path, None, batch)
+
+
+def _merge(spark: SparkSession, path: str, runs: DataFrame | None, batch: DataFrame) -> None:
+    """Merge delivered ``runs`` and a revision ``batch`` into the months they touch."""
     # The distinct race months of one batch: a handful of values, bounded by
     # the calendar, never the batch itself.
-    months = [r[0] for r in batch.select(race_month().alias("m")).distinct().collect()]
+    months = [r[0] for r in (batch if runs is None else runs).select(race_month().alias("m")).distinct().collect()]
     if not months:
         return
-    current = _read_stored(spark, path).where(F.col(MONTH).isin(months)).select(*RUN_COLUMNS)
+    current = _read_stored(spark, path).where(F.col(MONTH).isin(months)).select(*RUN_COLUMNS, SOURCE)
+    current = current if runs is None else current.unionByName(runs)
     merged = merge_revisions(current, batch, keep_deletions=True).withColumn(MONTH, race_month())
     replace_partitions(merged.checkpoint(eager=True), path, [MONTH])

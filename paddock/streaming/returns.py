@@ -23,7 +23,6 @@ def start_jockey_stream(
     races: DataFrame,
     out_path: str,
     checkpoint_path: str,
-    min_rides: int = 10,
     max_files_per_trigger: int | None = None,
 ):
     """Aggregate streamed runs (joined to the static race table) by jockey,
@@ -31,7 +30,7 @@ def start_jockey_stream(
 
     The grouped sums live in Spark's checkpointed state store; there is no
     watermark, so a run counts whenever it arrives. After each batch the
-    whole (small) aggregate is thresholded and written over the output table.
+    whole (small) aggregate is written over the output table.
     """
     reader = spark.readStream.schema(schema_of("jvd_se"))
     if max_files_per_trigger:
@@ -40,7 +39,7 @@ def start_jockey_stream(
     measures = return_measures(typed_runs(runs, races), JOCKEY_KEYS, "ride_count")
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        replace_table(finish_returns(batch, JOCKEY_KEYS, "ride_count", min_rides), out_path)
+        replace_table(finish_returns(batch, JOCKEY_KEYS, "ride_count", 0), out_path)
 
     return (
         measures.writeStream.queryName("jockey_course_odds")
@@ -52,8 +51,10 @@ def start_jockey_stream(
     )
 
 
-def read_jockey_table(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(JOCKEY_TABLE_SCHEMA).parquet(out_path).orderBy(F.desc("roi"), *JOCKEY_KEYS)
+def read_jockey_table(spark: SparkSession, out_path: str, min_rides: int = 10) -> DataFrame:
+    """The groups with at least ``min_rides`` rides; the stored table holds all."""
+    table = spark.read.schema(JOCKEY_TABLE_SCHEMA).parquet(out_path).where(F.col("ride_count") >= min_rides)
+    return table.orderBy(F.desc("roi"), *JOCKEY_KEYS)
 
 
 def stream_jockey_course_odds(
@@ -66,6 +67,6 @@ def stream_jockey_course_odds(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every run file available now and return the current table."""
-    query = start_jockey_stream(spark, runs_path, races, out_path, checkpoint_path, min_rides, max_files_per_trigger)
+    query = start_jockey_stream(spark, runs_path, races, out_path, checkpoint_path, max_files_per_trigger)
     query.awaitTermination()
-    return read_jockey_table(spark, out_path)
+    return read_jockey_table(spark, out_path, min_rides)

@@ -102,11 +102,9 @@ def test_quarantine_keeps_valid_rows_flowing(spark, odd):
     assert _rows(bad.select("umaban", "bad_columns")) == _rows(quality.invalid_run_values(se).select("umaban", "bad_columns"))
 
 
-def test_quarantine_job_stores_bad_and_valid_rows_from_one_pass(spark, odd):
+def test_quarantine_job_stores_bad_and_valid_rows_in_tables_of_their_own(spark, odd):
     bad = jobs.invalid_race_values(spark, odd)
     files = bad.inputFiles()
-    assert files and all("paddock/quarantine" in f for f in files)
-    assert any("quarantined=true" in f for f in files)
-    root = files[0].split("/quarantined=true")[0]
-    valid = spark.read.parquet(root + "/quarantined=false")
+    assert files and all("/quarantined/" in f for f in files)
+    valid = spark.read.parquet(files[0].rsplit("/", 1)[0].replace("/quarantined/", "/valid/"))
     assert valid.count() + bad.count() == read_table(spark, odd, "jvd_ra").count()
