@@ -102,10 +102,10 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.margins(text) @ self.curve[:-1] + self.curve[-1], -30, 30))))
 
 
-def _hinge(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, float]:
+def _hinge(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, ridge: float = 1e-4) -> tuple[np.ndarray, float]:
     """A linear support vector machine with squared hinge loss, both classes
-    weighing the same, by Newton steps on the examples inside the margin."""
-    share = np.where(labels > 0, 0.5 / max(1, (labels > 0).sum()), 0.5 / max(1, (labels < 0).sum()))
+    weighing the same in total, by Newton steps on the examples inside the margin."""
+    share = weights * np.where(labels > 0, 0.5 / weights[labels > 0].sum(), 0.5 / weights[labels < 0].sum())
     x = np.hstack([features, np.ones((len(features), 1))])
     penalty = np.diag([ridge] * features.shape[1] + [1e-9])
     w, before = np.zeros(x.shape[1]), None
@@ -130,8 +130,11 @@ def _logistic(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def _machine(bad: list[str], good: list[str], landmarks: int) -> ToxicityModel:
-    """Fit the machine on example words; the first of each kind serve as landmarks."""
+def _machine(bad: dict[str, int], good: list[str], landmarks: int) -> ToxicityModel:
+    """Fit the machine on example words; the first of each kind serve as landmarks.
+    A toxic word weighs as much as the documents it marks."""
+    weights = np.array([*bad.values()] + [1] * len(good), dtype=float)
+    bad = list(bad)
     words = {w: subsequences(w) for w in bad + good}
     marks = bad[: landmarks // 2] + good[: landmarks // 2]
     used = np.unique(np.concatenate([words[w][0] for w in marks]))
@@ -145,7 +148,7 @@ def _machine(bad: list[str], good: list[str], landmarks: int) -> ToxicityModel:
     root = axes[:, keep] / np.sqrt(values[keep])
     # Only the subsequences that a word has add to its kernel values.
     features = np.stack([words[w][1] @ base[place[words[w][0]]] for w in bad + good]) @ root
-    w, bias = _hinge(features, np.array([1.0] * len(bad) + [-1.0] * len(good)))
+    w, bias = _hinge(features, np.array([1.0] * len(bad) + [-1.0] * len(good)), weights)
     weights = np.zeros(CODES, dtype=np.float32)
     weights[used] = (base @ (root @ w))[:-1]
     return ToxicityModel(weights, bias)
@@ -191,7 +194,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     counts = words.where("length(word) between 3 and 40").groupBy("word").agg(F.sum("y").alias("bad"), F.sum(1 - F.col("y")).alias("good"))
     counts = stored(counts, "words")
     top = counts.where("bad >= 3 and bad >= 8 * good").orderBy(F.desc(F.expr("bad - good")), "word").limit(600)
-    bad = [r.word for r in top.collect()]
+    bad = {r.word: r.bad - r.good for r in top.collect()}
     good = [r.word for r in counts.where("good > bad").orderBy(F.desc("good"), "word").limit(2000).collect()]
     if not bad or not good:
         return ToxicityModel()
