@@ -3,47 +3,37 @@
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from pathlib import Path
 
 import pandas as pd
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The tokenizer can't match a run of white space of any length; such runs are cut.
+LONG_BLANK = re.compile(r"(\s{10000})")
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 SEQUENCE_COST = 64.0  # what a sequence costs besides its tokens, in tokens
 POOL = 20_000  # pieces packed together
-KNOWN_WORDS = 200_000
 
 PLACES = "sequence_id long, capacity int, place int, {id} {kind}, first_token long, n_tokens int"
 
 
 class TokenCounter:
-    """Counts the tokens of a text. A text's count is the sum over its words, so
-    the counts of words seen are kept."""
+    """Counts the tokens of a text. Runs of over 10,000 white space characters are
+    tokenised in parts of that length."""
 
     def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.words, self.known = regex.compile(SPLIT), {}
 
     def __call__(self, text: str | None) -> int:
-        total, known = 0, self.known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in self.words.findall(text or ""):
-            n = known.get(word)
-            if n is None:
-                n = len(self.encoding.encode_ordinary(word))
-                if len(word) < 40:
-                    known[word] = n
-            total += n
-        return total
+        return sum(len(self.encoding.encode_ordinary(part)) for part in LONG_BLANK.split(text or ""))
 
 
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: float = SEQUENCE_COST) -> list[tuple[int, int]]:
