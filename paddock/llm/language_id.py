@@ -25,6 +25,7 @@ LONGEST_WORD = 24  # longer words are scored in parts of this length
 KNOWN_WORDS = 200_000
 # White space, ASCII signs and digits separate words.
 _SEPARATORS = {c: " " for c in range(128) if not chr(c).isalpha()}
+_ASCII_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -32,6 +33,23 @@ def words_of(text: str | None) -> list[str]:
     return [w for w in (text or "").lower().translate(_SEPARATORS).split() if w.isascii() or any(map(str.isalpha, w))]
 
 
+def stretches_of(text: str | None) -> list[bytes]:
+    """A text cut at ASCII separators alone. ``words_of`` the stretches are those of
+    the text, but cutting bytes is many times faster."""
+    return (text or "").encode("utf-8", "replace").translate(_ASCII_LETTERS).split()
+
+
+def _letters(strings: list[str]) -> np.ndarray:
+    """Strings of one length as a matrix of code points."""
+    return np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32).reshape(len(strings), -1).astype(np.uint64)
+
+
+def _extended(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """64-bit hashes of strings that grow by one letter each."""
+    mixed = (hashes ^ letters) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(29))
+
+
 @dataclass
 class LanguageModel:
     """``pieces`` gives each piece its column in ``chances`` (languages by pieces);
@@ -42,13 +60,30 @@ class LanguageModel:
     pieces: dict[str, int]
     chances: np.ndarray
 
+    def __post_init__(self):
+        by_length = defaultdict(list)
+        for piece in self.pieces:
+            by_length[len(piece)].append(piece)
+        self.hashes = {}  # by piece length: sorted hashes and the pieces' columns
+        for length, pieces in by_length.items():
+            letters, hashes = _letters(pieces), np.zeros(len(pieces), dtype=np.uint64)
+            for i in range(length):
+                hashes = _extended(hashes, letters[:, i])
+            order = np.argsort(hashes)
+            self.hashes[length] = hashes[order], np.array([self.pieces[p] for p in pieces], dtype=np.int32)[order]
+
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece of every stretch of words of one length: [word, start, length - 1], or -1."""
-        size, get = len(words[0]), self.pieces.get
+        letters, size = _letters(words), len(words[0])
         out = np.full((len(words), size, min(size, LONGEST_PIECE)), -1, dtype=np.int32)
         for i in range(size):
+            hashes = np.zeros(len(words), dtype=np.uint64)
             for n in range(min(size - i, LONGEST_PIECE)):
-                out[:, i, n] = [get(w[i : i + n + 1], -1) for w in words]
+                hashes = _extended(hashes, letters[:, i + n])
+                if n + 1 in self.hashes:
+                    known, columns = self.hashes[n + 1]
+                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    out[:, i, n] = np.where(known[at] == hashes, columns[at], -1)
         single = out[:, :, 0]
         single[single < 0] = len(self.pieces)
         return out
@@ -77,6 +112,15 @@ class LanguageModel:
                 np.add.at(out, [i for i, _ in some], np.log(last + 1e-300))
         return out
 
+    def stretch_scores(self, stretches: list[bytes]) -> np.ndarray:
+        """Log-probability of each stretch in each language, and its number of words."""
+        words = [words_of(s.decode("utf-8")) for s in stretches]
+        out = np.zeros((len(words), len(self.languages) + 1))
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        np.add.at(out[:, :-1], owner, self.word_scores([w for some in words for w in some]))
+        np.add.at(out[:, -1], owner, 1)
+        return out
+
     def refit(self, counts: dict[str, np.ndarray]) -> None:
         """One step of expectation-maximisation: expected uses of each piece over
         all segmentations of the counted words become its new chance."""
@@ -146,21 +190,25 @@ def language_column(docs: DataFrame, model: LanguageModel, text_col: str = "text
 
     @F.pandas_udf("struct<language: string, score: double>")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        fitted, known, table = shared.value, {}, np.zeros((0, len(shared.value.languages)))
+        fitted = shared.value
+        # Per stretch: its score in each language and its number of words.
+        known, table = {}, np.zeros((0, len(fitted.languages) + 1))
         for texts in batches:
             rows = []
             for at in range(0, len(texts), 500):
-                split = [words_of(t) if fitted.languages else [] for t in texts.iloc[at : at + 500]]
+                split = [stretches_of(t) if fitted.languages else [] for t in texts.iloc[at : at + 500]]
                 if len(known) > KNOWN_WORDS:
                     known, table = {}, table[:0]
-                if new := list({w for words in split for w in words if w not in known}):
+                if new := list(set().union(*split) - known.keys()):
                     known.update(zip(new, range(len(known), len(known) + len(new))))
-                    table = np.vstack([table, fitted.word_scores(new)])
-                for words in split:
+                    table = np.vstack([table, fitted.stretch_scores(new)])
+                for stretches in split:
+                    uses = np.fromiter(map(known.__getitem__, stretches), dtype=np.int64, count=len(stretches))
+                    *total, words = table[uses].sum(axis=0)
                     if not words:
                         rows.append((UNKNOWN, 0.0))
                         continue
-                    total = fitted.priors + table[np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))].sum(axis=0)
+                    total = fitted.priors + total
                     best = int(total.argmax())
                     rows.append((fitted.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame(rows, columns=["language", "score"])
