@@ -177,6 +177,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
         return whole.join(keys, same, "left_semi")
 
     # Rows repeated exactly match their key several times; only those need another pass.
-    once = chosen(kept.where("copies = 1"))
+    # The keys kept grow with the documents, so they are shuffled, never broadcast.
+    once = chosen(kept.where("copies = 1").hint("merge"))
     repeated = chosen(kept.where("copies > 1")).dropDuplicates(["id", "text_hash"])
     return once.union(repeated).select(*(F.col("row").getField(n).alias(n) for n in docs.columns))
