@@ -17,8 +17,9 @@ def last_3f_rank(runs: DataFrame) -> DataFrame:
     first; ties share a rank and the next rank skips.
 
     Times that are missing or not above zero get no rank and do not push
-    others down: they sort after every real time inside the race window, and
-    ``rank`` counts only the rows before a row.
+    others down. Ranks are worked out over a race's distinct times, each with
+    its number of rows, and joined back, so many copies of one run never meet
+    in one window.
     """
     t = parse_number("kohan_3f") / 10
     timed = runs.select(
@@ -27,10 +28,15 @@ def last_3f_rank(runs: DataFrame) -> DataFrame:
         "ketto_toroku_bango",
         F.when(t > 0, t).alias("last_3f"),
     )
-    w = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("last_3f"))
-    return timed.withColumn(
-        "last_3f_rank", F.when(F.col("last_3f").isNotNull(), F.rank().over(w)).cast("int")
+    times = timed.where(F.col("last_3f").isNotNull()).groupBy("race_id", "last_3f").agg(F.count(F.lit(1)).alias("n"))
+    faster = Window.partitionBy("race_id").orderBy("last_3f").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = times.select(
+        F.col("race_id").alias("_race"),
+        F.col("last_3f").alias("_time"),
+        (F.coalesce(F.sum("n").over(faster), F.lit(0)) + 1).cast("int").alias("last_3f_rank"),
     )
+    same = F.col("race_id").eqNullSafe(F.col("_race")) & (F.col("last_3f") == F.col("_time"))
+    return timed.join(ranks, same, "left").drop("_race", "_time")
 
 
 def wet_track_aptitude(typed: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from paddock.functions.parse import parse_number
 from paddock.functions.keys import race_id
 from paddock.operators.runs import SAME_RACE, typed_runs
+from paddock.sources.joins import join_lookup
 
 # Running style labels: leader, closer, deep closer, unknown.
 LEADER, CLOSER, DEEP_CLOSER, UNKNOWN_STYLE = "先行", "差し", "追込", "不明"
@@ -176,13 +177,13 @@ def history_of(runs: DataFrame, horses: DataFrame) -> DataFrame:
     """The stored run rows that the pace rows of ``horses`` depend on: all
     their runs, and every run of each race they ran in.
 
-    Works on raw run rows, before the race join, so narrowing a long history
-    to a few horses costs a scan and two small semi-joins, not a shuffle of
-    the whole history.
+    Works on raw run rows, before the race join. A day's horses and their
+    races are few enough to be broadcast (``join_lookup`` checks their number),
+    so narrowing a long history costs two scans, not a shuffle of it.
     """
-    horse_runs = runs.join(horses.select("ketto_toroku_bango"), "ketto_toroku_bango", "left_semi")
+    horse_runs = join_lookup(runs, horses.select("ketto_toroku_bango"), ["ketto_toroku_bango"], "left_semi")
     needed = horse_runs.select(race_id().alias("_rid")).distinct()
-    return runs.withColumn("_rid", race_id()).join(needed, "_rid", "left_semi").drop("_rid")
+    return join_lookup(runs.withColumn("_rid", race_id()), needed, ["_rid"], "left_semi").drop("_rid")
 
 
 def pace_rows_for_horses(runs: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from paddock.sources.schemas import schema_of
 
+FOOTERS_AT_ONCE = 16
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Location of a delivered table: ``<data_dir>/<table>.parquet``."""
@@ -30,12 +34,20 @@ def validate_schema(table: str, found: StructType) -> None:
 def read_table(spark: SparkSession, data_dir: str, table: str, validate: bool = False) -> DataFrame:
     """Read ``table`` from ``data_dir`` under its declared all-text schema.
 
-    With ``validate=True`` the file's own schema (footer metadata only) is
-    checked first, so a missing or retyped column stops the job.
+    With ``validate=True`` the schema of every delivered file (footer metadata
+    only) is checked first, so a column that is missing or retyped in any of
+    them stops the job.
     """
     path = table_path(data_dir, table)
     if validate:
-        validate_schema(table, spark.read.parquet(path).schema)
+        delivered = spark.read.parquet(path)
+        validate_schema(table, delivered.schema)
+        files = delivered.inputFiles()
+        if len(files) > 1:
+            footers = spark.read.option("basePath", path)
+            with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+                for schema in pool.map(lambda file: footers.parquet(file).schema, files):
+                    validate_schema(table, schema)
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
