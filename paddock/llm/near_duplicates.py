@@ -115,7 +115,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
                       for g, m in enumerate(_grid_masks(max_bits))))
     placed = fingerprints.select("fingerprint", F.inline(cells))
     blocks = placed.groupBy("grid", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n"))
-    shared = placed.join(blocks.where("n > 1").drop("n"), ["grid", "cell"])
+    # Every fingerprint stands in all grids, which the planner's size estimate leaves out: never broadcast this.
+    shared = placed.join(blocks.where("n > 1").drop("n").hint("merge"), ["grid", "cell"])
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     paired = shared.withColumn("own", own).select(
         "grid", "cell", "fingerprint", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
