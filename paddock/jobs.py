@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
 from paddock.operators import approx, form, pace, payouts, quality, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
-from paddock.operators.runs import typed_runs
+from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
 from paddock.plans import extraction, features, model, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
@@ -41,7 +41,7 @@ def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _paced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed runs joined by race id, for the pace chain (see ``join_races``)."""
     runs, races = _read(spark, data_dir, "jvd_se", "jvd_ra")
-    return typed_runs(runs, races, by_race_id=True)
+    return typed_runs(runs.select(*FEATURE_RUN_COLUMNS), races, by_race_id=True)
 
 
 def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -175,7 +175,7 @@ def race_pace_profile(spark, data_dir):
 
 def pace_advantage(spark, data_dir):
     """Whether each run's race pace favoured its running style."""
-    adv = pace.with_pace_advantage(pace.with_running_style(_paced(spark, data_dir)))
+    adv = pace.each_copy(pace.with_pace_advantage(pace.with_running_style(_paced(spark, data_dir))))
     return adv.select("race_id", "ketto_toroku_bango", "umaban", "running_style", "pace_type", "pace_advantage")
 
 

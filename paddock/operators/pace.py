@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
 from paddock.functions.keys import race_id
-from paddock.operators.runs import SAME_RACE, typed_runs
+from paddock.operators.runs import COPIES, FEATURE_RUN_COLUMNS, SAME_RACE, typed_runs
 from paddock.sources.joins import join_lookup
 
 # Running style labels: leader, closer, deep closer, unknown.
@@ -58,7 +58,12 @@ PACE_COLUMNS = [
 OUTCOME_COLUMNS = ["kakutei_chakujun", "tansho_odds", "tansho_ninkijun"]
 SCORER_REQUIRED = ["ketto_toroku_bango", "prev_pattern", "race_id"] + OUTCOME_COLUMNS
 
+# Previous-start columns and the run column each one repeats.
+PREVIOUS = {"prev_race_id": "race_id", "prev_finish_pos": "finish", "prev_pace_advantage": "pace_advantage"}
+
 LATE_GAIN_THRESHOLD = 0.2
+# Copies of one run that are written out from one array.
+COPY_BLOCK = 10_000
 
 
 def up_rate() -> Column:
@@ -107,7 +112,7 @@ def race_pace_profile(styled: DataFrame) -> DataFrame:
     """One row per race: leaders' and closers' counts and mean finish, the
     race date, field size and pace type."""
     if SAME_RACE in styled.columns:
-        styled = styled.where(F.col(SAME_RACE)).drop(SAME_RACE)
+        styled = each_copy(styled.where(F.col(SAME_RACE)).drop(SAME_RACE))
     is_lead = F.col("running_style") == LEADER
     is_close = F.col("running_style") == CLOSER
     prof = styled.groupBy("race_id").agg(
@@ -144,7 +149,9 @@ def with_pace_advantage(styled: DataFrame) -> DataFrame:
     w = _race_window()
     paired = SAME_RACE in styled.columns
     valid = F.col(SAME_RACE) if paired else F.lit(True)
-    lead_avg = F.avg(F.when(valid & (F.col("running_style") == LEADER), F.col("finish"))).over(w)
+    leads = valid & (F.col("running_style") == LEADER) & F.col("finish").isNotNull()
+    copies = F.col(COPIES) if COPIES in styled.columns else F.lit(1)
+    lead_avg = F.try_divide(F.sum(F.when(leads, F.col("finish") * copies)).over(w), F.sum(F.when(leads, copies)).over(w))
     size = F.min(F.when(valid, F.col("field_size"))).over(w)
     out = (
         styled.select("*", lead_avg.alias("_lead_avg"), size.alias("_race_size"))
@@ -163,13 +170,33 @@ def _career_window() -> Window:
 def with_previous_start(advantaged: DataFrame) -> DataFrame:
     """Add ``prev_race_id``, ``prev_finish_pos`` and ``prev_pace_advantage``
     from the horse's preceding joined run; all NULL for a first start or an
-    unknown horse."""
+    unknown horse. For counted copies these are the first copy's."""
     w = _career_window()
     known = F.col("ketto_toroku_bango").isNotNull()
-    return (
-        advantaged.withColumn("prev_race_id", F.when(known, F.lag("race_id").over(w)))
-        .withColumn("prev_finish_pos", F.when(known, F.lag("finish").over(w)))
-        .withColumn("prev_pace_advantage", F.when(known, F.lag("pace_advantage").over(w)))
+    return advantaged.select("*", *(F.when(known, F.lag(own).over(w)).alias(prev) for prev, own in PREVIOUS.items()))
+
+
+def each_copy(rows: DataFrame) -> DataFrame:
+    """One row per copy of rows counted in ``_copies``; other frames stay as they are.
+
+    The first copy keeps its previous start. Each later one follows the copy
+    before it, so its previous start is the run itself.
+    """
+    if COPIES not in rows.columns:
+        return rows
+    first, copy, copies = F.col("_first"), F.col("_copy"), F.col(COPIES)
+    step = F.lit(COPY_BLOCK).cast("long")
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1, step)))
+    single = blocks.withColumn("_copy", F.explode(F.sequence(first, F.least(first + step, copies) - 1)))
+    later = (copy > 0) & F.col("ketto_toroku_bango").isNotNull()
+    values = {prev: F.when(later, F.col(own)).otherwise(F.col(prev)) for prev, own in PREVIOUS.items() if prev in rows.columns}
+    return single.withColumns(values).drop("_first", "_copy", COPIES)
+
+
+def with_previous_pattern(rows: DataFrame) -> DataFrame:
+    """Add ``prev_performance`` and ``prev_pattern`` from the previous start."""
+    return rows.withColumn("prev_performance", prev_performance(F.col("prev_finish_pos"))).withColumn(
+        "prev_pattern", prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance"))
     )
 
 
@@ -189,13 +216,10 @@ def history_of(runs: DataFrame, horses: DataFrame) -> DataFrame:
 def pace_rows_for_horses(runs: DataFrame, races: DataFrame, horses: DataFrame) -> DataFrame:
     """Pace rows (as ``pace_rows``) of the runs of ``horses`` only, computed
     from just the history they need (``history_of``)."""
-    typed = typed_runs(history_of(runs, horses), races, by_race_id=True)
+    typed = typed_runs(history_of(runs.select(*FEATURE_RUN_COLUMNS), horses), races, by_race_id=True)
     advantaged = with_pace_advantage(with_running_style(typed))
     mine = advantaged.join(horses.select("ketto_toroku_bango"), "ketto_toroku_bango", "left_semi")
-    prev = with_previous_start(mine)
-    return prev.withColumn("prev_performance", prev_performance(F.col("prev_finish_pos"))).withColumn(
-        "prev_pattern", prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance"))
-    )
+    return with_previous_pattern(each_copy(with_previous_start(mine)))
 
 
 def prev_performance(prev_finish: Column) -> Column:
@@ -219,9 +243,7 @@ def pace_rows(typed: DataFrame) -> DataFrame:
     """Typed runs with every pace column added (styles, pace, advantage,
     previous start, performance and pattern)."""
     prev = with_previous_start(with_pace_advantage(with_running_style(typed)))
-    return prev.withColumn("prev_performance", prev_performance(F.col("prev_finish_pos"))).withColumn(
-        "prev_pattern", prev_pattern(F.col("prev_pace_advantage"), F.col("prev_performance"))
-    )
+    return with_previous_pattern(each_copy(prev))
 
 
 def pace_disadvantage(

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.runs import typed_runs
+from paddock.operators.runs import COPIES, typed_runs
 
 SIRE_KEYS = ["sire_id", "sire_name", "track_type", "track_condition"]
 JOCKEY_KEYS = ["kishu_code", "kishumei_ryakusho", "course_name", "track_type", "distance_category"]
@@ -250,13 +250,15 @@ def with_group_return(rows: DataFrame, keys: list[str], min_count: int, roi_name
     NULL or the group is under ``min_count`` rows), equal to the grouped
     table's ``roi`` and ``win_rate``.
 
+    Rows that stand for several copies (``_copies``) count as many times.
     Meant for groups inside one horse's career: after the career window the
     rows are partitioned by horse, so this window adds no shuffle.
     """
     w = Window.partitionBy(*keys)
-    n = F.count(F.lit(1)).over(w)
-    odds = F.coalesce(F.sum(_winning_odds_tenths()).over(w), F.lit(0.0)) / 10
-    wins = F.sum("win").over(w)
+    copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    n = F.sum(copies).over(w)
+    odds = F.coalesce(F.sum(_winning_odds_tenths() * copies).over(w), F.lit(0.0)) / 10
+    wins = F.sum(F.col("win") * copies).over(w)
     keep = n >= min_count
     for k in keys:
         keep = keep & F.col(k).isNotNull()

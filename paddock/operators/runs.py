@@ -38,6 +38,27 @@ ENRICHED_COLUMNS = [
 
 
 SAME_RACE = "_same_race"
+COPIES = "_copies"
+
+# Run columns that the pace chain and the return tables read; select them before
+# a join by race id, which groups equal rows by every column they have.
+FEATURE_RUN_COLUMNS = RACE_KEY + [
+    "umaban",
+    "ketto_toroku_bango",
+    "bamei",
+    "kishu_code",
+    "kishumei_ryakusho",
+    "kakutei_chakujun",
+    "tansho_odds",
+    "tansho_ninkijun",
+    "corner_01_tsuka_juni",
+    "corner_04_tsuka_juni",
+]
+
+
+def _with_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Equal rows as one row with their number."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias(name))
 
 
 def join_races(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> DataFrame:
@@ -50,14 +71,19 @@ def join_races(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> D
     window reuse the join's partitioning by ``race_id`` (Catalyst would
     otherwise fold the key check into the join and partition by five keys);
     ``pace.with_pace_advantage`` ignores such pairs and then drops them.
+
+    Equal pairs are one row here, with their number in ``_copies``, so a run
+    delivered very often never fills a join or window task. They are counted
+    within each partition first; ``pace.each_copy`` gives the single rows back.
     """
     race_side = races.select(*_RACE_SIDE).withColumnRenamed("shusso_tosu", "shusso_tosu_text")
     if not by_race_id:
         return runs.join(race_side, RACE_KEY, "inner")
-    left = runs.withColumn("race_id", race_id())
-    right = race_side.select(
+    left = _with_copies(runs, COPIES).withColumn("race_id", race_id())
+    right = _with_copies(race_side, "_race_copies").select(
         *[F.col(k).alias(f"_race_{k}") for k in RACE_KEY],
         *[c for c in race_side.columns if c not in RACE_KEY],
+        "_race_copies",
     )
     right = right.withColumn("_race_id", F.concat(*[F.col(f"_race_{k}") for k in RACE_KEY]))
     joined = left.join(right, left["race_id"] == right["_race_id"], "inner")
@@ -65,6 +91,7 @@ def join_races(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> D
     for k in RACE_KEY:
         cond = F.col(k) == F.col(f"_race_{k}")
         same = cond if same is None else same & cond
+    joined = joined.withColumn(COPIES, F.col(COPIES) * F.col("_race_copies")).drop("_race_copies")
     return joined.withColumn(SAME_RACE, same).drop("_race_id", *[f"_race_{k}" for k in RACE_KEY])
 
 
@@ -81,14 +108,14 @@ def typed_runs(runs: DataFrame, races: DataFrame, by_race_id: bool = False) -> D
     the labels ``track_type``, ``track_condition``, ``course_name``,
     ``distance_category``.
 
-    ``by_race_id=True`` keeps the ``_same_race`` flag of ``join_races`` for the
-    pace chain; every other consumer wants the default.
+    ``by_race_id=True`` keeps the ``_same_race`` flag and the ``_copies`` count of
+    ``join_races`` for the pace chain; every other consumer wants the default.
     """
     j = join_races(runs, races, by_race_id)
     distance = parse_number("kyori")
     # Reusing the join key's own column (rather than pasting the key again)
     # lets Spark see that the rows are already partitioned by race id.
-    extra = [F.col(SAME_RACE), F.col("race_id")] if by_race_id else [race_id().alias("race_id")]
+    extra = [F.col(SAME_RACE), F.col(COPIES), F.col("race_id")] if by_race_id else [race_id().alias("race_id")]
     return j.select(
         *[F.col(c) for c in runs.columns],
         *extra,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.keys import race_date
 from paddock.operators import pace, returns
-from paddock.operators.runs import SAME_RACE, typed_runs
+from paddock.operators.runs import COPIES, FEATURE_RUN_COLUMNS, SAME_RACE, typed_runs
 from paddock.sources.joins import join_lookup
 from paddock.sources.extracts import extract_pedigree
 from paddock.sources.store import replace_partitions, replace_table
@@ -20,6 +20,7 @@ FEATURE_TABLES = ["sire_track_roi", "jockey_course_odds", "horse_course_roi", "p
 # Typed-run columns the five feature tables read.
 FEATURE_INPUTS = [
     SAME_RACE,
+    COPIES,
     "race_id",
     "race_date",
     "ketto_toroku_bango",
@@ -45,13 +46,13 @@ FEATURE_INPUTS = [
 
 def feature_tables(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> dict[str, DataFrame]:
     """The five feature tables with default settings and per-group payouts."""
-    return _feature_tables_from(typed_runs(runs, races, by_race_id=True), extract_pedigree(pedigree))
+    return _feature_tables_from(typed_runs(runs.select(*FEATURE_RUN_COLUMNS), races, by_race_id=True), extract_pedigree(pedigree))
 
 
 def _feature_tables_from(paired: DataFrame, ped: DataFrame, pace_full: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five tables from typed runs joined by race id (``paired``); the
     return tables read the same rows without the cross-key pairs."""
-    typed = paired.where(F.col(SAME_RACE)).drop(SAME_RACE)
+    typed = pace.each_copy(paired.where(F.col(SAME_RACE)).drop(SAME_RACE))
     if pace_full is None:
         pace_full = pace.pace_disadvantage(paired, with_outcomes=True)
     return {
@@ -80,7 +81,7 @@ def build_feature_tables(
     level = StorageLevel.MEMORY_AND_DISK
     # Cache only what the five tables read: a cached frame keeps every
     # column it has, whatever later queries select.
-    paired = typed_runs(runs, races, by_race_id=True).select(*FEATURE_INPUTS).persist(level)
+    paired = typed_runs(runs.select(*FEATURE_RUN_COLUMNS), races, by_race_id=True).select(*FEATURE_INPUTS).persist(level)
     pace_full = pace.pace_disadvantage(paired, with_outcomes=True).persist(level)
     counts = []
     try:
@@ -110,11 +111,12 @@ def race_card(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataFra
     partitioned by; the sire and jockey returns are aggregated separately and
     joined as size-checked lookups (``join_lookup``).
     """
-    typed = typed_runs(runs, races, by_race_id=True)
+    typed = typed_runs(runs.select(*FEATURE_RUN_COLUMNS), races, by_race_id=True)
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
-    card = pace.pace_rows(typed).join(sires, "ketto_toroku_bango", "left")
+    card = pace.with_previous_start(pace.with_pace_advantage(pace.with_running_style(typed)))
     card = returns.with_group_return(card, returns.HORSE_KEYS, 3, "horse_roi", "_horse_win_rate")
+    card = pace.with_previous_pattern(pace.each_copy(card)).join(sires, "ketto_toroku_bango", "left")
     card = card.withColumn("repeater_level", returns.repeater_level("_horse_win_rate")).drop("_horse_win_rate")
     base = typed_runs(runs, races)
     sire = returns.sire_lookup(base, ped, 20)

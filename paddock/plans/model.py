@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.parse import parse_number
 from paddock.operators import pace, returns
-from paddock.operators.runs import typed_runs, with_sires
+from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs, with_sires
 from paddock.sources.extracts import extract_pedigree
 
 RETURN_FEATURES = ["sire_roi", "jockey_roi", "horse_roi"]
@@ -43,7 +43,8 @@ def model_frame(runs: DataFrame, races: DataFrame, pedigree: DataFrame) -> DataF
     typed = typed_runs(runs, races)
     ped = extract_pedigree(pedigree)
     sires = ped.select("ketto_toroku_bango", "sire_id", "sire_name").dropDuplicates(["ketto_toroku_bango"])
-    card = pace.pace_rows(typed_runs(runs, races, by_race_id=True)).join(sires, "ketto_toroku_bango", "left")
+    inputs = runs.select(*FEATURE_RUN_COLUMNS, "barei", "futan_juryo")
+    card = pace.pace_rows(typed_runs(inputs, races, by_race_id=True)).join(sires, "ketto_toroku_bango", "left")
     sire_totals = returns.prior_totals(with_sires(typed, ped), returns.SIRE_KEYS, "sire")
     card = returns.attach_prior(card, sire_totals, returns.SIRE_KEYS, 20, "sire")
     card = returns.attach_prior(card, returns.prior_totals(typed, returns.JOCKEY_KEYS, "jockey"), returns.JOCKEY_KEYS, 10, "jockey")

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
+from paddock.operators import pace
+from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
+from paddock.sources.tables import read_table
 from tests.compare import diff, duck_rows, normalise, spark_rows, sql_files
 
 
@@ -51,9 +54,19 @@ def copied(spark, odd):
     return out
 
 
-@pytest.mark.parametrize("name", ["pace_disadvantage", "last_3f_rank", "runs_as_of_date", "horse_course_roi"])
+@pytest.mark.parametrize("name", ["pace_disadvantage", "pace_advantage", "previous_start", "race_card_features", "last_3f_rank", "runs_as_of_date", "horse_course_roi"])
 def test_hot_copies_match_sql(spark, copied, name):
     cols, expected = duck_rows(copied, sql_files()[name].read_text())
     df = getattr(jobs, name)(spark, copied)
     e, g = normalise(expected), normalise(spark_rows(df))
     assert e == g, diff(e, g)
+
+
+def test_copies_are_counted_before_the_race_and_career_windows(spark, copied):
+    runs, races = read_table(spark, copied, "jvd_se"), read_table(spark, copied, "jvd_ra")
+    paired = typed_runs(runs.select(*FEATURE_RUN_COLUMNS), races, by_race_id=True)
+    most = paired.agg(F.max("_copies"), F.sum("_copies"), F.count("*")).first()
+    assert most[0] * 4 > most[1] and most[2] * 5 < most[1] * 4
+    plan = pace.pace_rows(paired)._jdf.queryExecution().executedPlan().toString()
+    # The plan prints the last step first.
+    assert plan.rindex("Window [") < plan.index("partial_count(1)")

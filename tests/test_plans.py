@@ -36,9 +36,9 @@ def test_pace_chain_shuffles_runs_once_per_grouping(spark, sf001):
         plan = _plan(jobs.pace_disadvantage_with_outcomes(spark, sf001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    # Runs and races by race id for the join (reused by the race window),
-    # then runs by horse for the career window.
-    assert plan.count("Exchange hashpartitioning") == 3, plan
+    # Copies of runs and of races are counted, both go by race id to the join
+    # (reused by the race window), then runs by horse to the career window.
+    assert plan.count("Exchange hashpartitioning") == 5, plan
 
 
 def test_return_tables_aggregate_before_the_shuffle(spark, sf001):
