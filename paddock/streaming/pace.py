@@ -7,15 +7,18 @@ those horses' later runs. Each micro-batch therefore:
 1. stores its raw run rows in the seen-runs table (one folder per batch id,
    replaced on replay, so a restart never stores a row twice);
 2. finds the affected horses: every horse that ran in a race the batch
-   touched, and the pace-table buckets they hash to;
-3. recomputes the pace rows of the horses in those buckets from the seen
-   runs, using all runs of every race they ran in (narrowed on the raw rows,
-   so the race join and the windows see only that history);
-4. rewrites only the horse buckets of the stored pace table that hold an
-   affected horse, recomputing every horse of those buckets from the seen
-   runs. The new content never reads the old, so a batch replayed after a
-   stop during the write rebuilds the buckets whole. Choose the bucket count
-   so that a bucket holds few horses (tens) on the data at hand.
+   touched;
+3. recomputes the pace rows of those horses from the seen runs, using all runs
+   of every race they ran in (narrowed on the raw rows, so the race join and the
+   windows see only that history);
+4. adds them to the pace table in a folder of the batch's own. Rows of other
+   horses are neither read nor written. A replayed batch replaces its folder, and
+   its content never depends on the pace table, so a stop during the write is
+   repaired by the replay.
+
+Reading takes each horse's rows from the newest batch that holds the horse. A
+horse is written again only when one of its races changes, so the table holds
+about as many versions of it as it has starts.
 """
 
 from __future__ import annotations
@@ -27,24 +30,19 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.operators import pace
 from paddock.functions.keys import race_id
+from paddock.sources.joins import join_lookup
 from paddock.sources.schemas import RUN_COLUMNS, schema_of
 from paddock.sources.store import replace_partitions
 
-BUCKET = "horse_bucket"
 BATCH = "batch_id"
-DEFAULT_BUCKETS = 256
 
 PACE_TABLE_SCHEMA = (
     "ketto_toroku_bango string, bamei string, race_id string, race_date date, running_style string, "
     "pace_type string, pace_advantage string, prev_pace_advantage string, prev_performance string, "
-    "prev_pattern string, horse_bucket int"
+    "prev_pattern string, batch_id long"
 )
 
 
-def horse_bucket(buckets: int):
-    return F.pmod(F.xxhash64("ketto_toroku_bango"), F.lit(buckets)).cast("int")
-
-
 def _seen_schema() -> StructType:
     return StructType(schema_of("jvd_se").fields + [StructField(BATCH, LongType(), True)])
 
@@ -57,7 +55,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_pace_table(spark: SparkSession, pace_path: str) -> DataFrame:
-    return _read_or_empty(spark, pace_path, PACE_TABLE_SCHEMA).select(*pace.PACE_COLUMNS)
+    """The current pace rows: those of each horse's newest batch."""
+    versions = _read_or_empty(spark, pace_path, PACE_TABLE_SCHEMA)
+    newest = versions.groupBy("ketto_toroku_bango").agg(F.max(BATCH).alias(BATCH))
+    return versions.join(newest, ["ketto_toroku_bango", BATCH], "left_semi").select(*pace.PACE_COLUMNS)
 
 
 def apply_run_batch(
@@ -67,7 +68,6 @@ def apply_run_batch(
     races: DataFrame,
     seen_path: str,
     pace_path: str,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Fold one batch of run rows into the seen runs and the pace table."""
     rows = batch.select(*RUN_COLUMNS).withColumn(BATCH, F.lit(batch_id).cast("long"))
@@ -75,25 +75,10 @@ def apply_run_batch(
     seen = spark.read.schema(_seen_schema()).parquet(seen_path).select(*RUN_COLUMNS)
 
     touched = batch.select(race_id().alias("_rid")).distinct()
-    affected = (
-        seen.withColumn("_rid", race_id()).join(touched, "_rid", "left_semi").select("ketto_toroku_bango").distinct()
-    )
-    # The touched buckets: a bounded set of small integers.
-    buckets_hit = [r[0] for r in affected.select(horse_bucket(buckets).alias("b")).distinct().collect()]
-    if not buckets_hit:
-        return
-    # Every horse of a touched bucket is recomputed from the stored raw runs,
-    # so the new bucket content never depends on the old one: a batch replayed
-    # after a stop during the write rebuilds the buckets whole.
-    horses = (
-        seen.select("ketto_toroku_bango").distinct().where(horse_bucket(buckets).isin(buckets_hit))
-    )
-    fresh = (
-        pace.pace_rows_for_horses(seen, races, horses)
-        .select(*pace.PACE_COLUMNS)
-        .withColumn(BUCKET, horse_bucket(buckets))
-    )
-    replace_partitions(fresh, pace_path, [BUCKET])
+    ran_there = join_lookup(seen.withColumn("_rid", race_id()), touched, ["_rid"], "left_semi")
+    horses = ran_there.select("ketto_toroku_bango").distinct()
+    fresh = pace.pace_rows_for_horses(seen, races, horses).select(*pace.PACE_COLUMNS)
+    replace_partitions(fresh.withColumn(BATCH, F.lit(batch_id).cast("long")), pace_path, [BATCH])
 
 
 def start_pace_stream(
@@ -103,7 +88,6 @@ def start_pace_stream(
     seen_path: str,
     pace_path: str,
     checkpoint_path: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ):
     reader = spark.readStream.schema(schema_of("jvd_se"))
@@ -114,7 +98,7 @@ def start_pace_stream(
         runs.writeStream.queryName("pace_disadvantage")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(
-            lambda batch, epoch: apply_run_batch(batch.sparkSession, batch, epoch, races, seen_path, pace_path, buckets)
+            lambda batch, epoch: apply_run_batch(batch.sparkSession, batch, epoch, races, seen_path, pace_path)
         )
         .trigger(availableNow=True)
         .start()
@@ -128,12 +112,11 @@ def stream_pace_disadvantage(
     seen_path: str,
     pace_path: str,
     checkpoint_path: str,
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every run file available now and return the stored pace table."""
     query = start_pace_stream(
-        spark, runs_path, races, seen_path, pace_path, checkpoint_path, buckets, max_files_per_trigger
+        spark, runs_path, races, seen_path, pace_path, checkpoint_path, max_files_per_trigger
     )
     query.awaitTermination()
     return read_pace_table(spark, pace_path)

@@ -5,11 +5,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.operators import pace, returns, revisions
 from paddock.operators.runs import typed_runs
 from paddock.plans import runs_table
 from paddock.sources.tables import read_table
+from paddock.sources.store import replace_partitions
 from paddock.streaming import pace as stream_pace
 from paddock.streaming import returns as stream_returns
 from paddock.streaming import revisions as stream_revisions
@@ -100,34 +102,27 @@ def test_pace_stream_corrects_rows_for_late_runs(spark, odd, scratch):
     ra = read_table(spark, odd, "jvd_ra")
     paths = [os.path.join(scratch, p) for p in ("seen", "pace", "ckpt")]
     _deliver(chunks[:2], src)
-    stream_pace.stream_pace_disadvantage(spark, src, ra, *paths, buckets=8, max_files_per_trigger=1)
+    stream_pace.stream_pace_disadvantage(spark, src, ra, *paths, max_files_per_trigger=1)
     _deliver(chunks[2:], src, start=2)
-    got = stream_pace.stream_pace_disadvantage(spark, src, ra, *paths, buckets=8, max_files_per_trigger=1)
+    got = stream_pace.stream_pace_disadvantage(spark, src, ra, *paths, max_files_per_trigger=1)
     expected = pace.pace_disadvantage(typed_runs(read_table(spark, odd, "jvd_se"), ra))
     assert _rows(got) == _rows(expected)
 
 
-def test_replayed_pace_batch_rebuilds_its_buckets(spark, odd, scratch):
-    from paddock.functions.keys import race_id
-    from paddock.sources.store import replace_partitions
-
-    src = os.path.join(scratch, "runs")
-    ra = read_table(spark, odd, "jvd_ra")
-    seen_path, pace_path, ckpt = (os.path.join(scratch, p) for p in ("seen", "pace", "ckpt"))
-    _deliver(_split(os.path.join(odd, "jvd_se.parquet"), 2, shuffle_seed=2), src)
-    stream_pace.stream_pace_disadvantage(spark, src, ra, seen_path, pace_path, ckpt, buckets=8, max_files_per_trigger=1)
-    seen = spark.read.schema(stream_pace._seen_schema()).parquet(seen_path)
-    # Batch 0 was the first delivered file (one file per batch).
-    first = spark.read.schema(read_table(spark, odd, "jvd_se").schema).parquet(os.path.join(src, "part-000.parquet"))
-    # Damage every bucket the first batch touches, as a stop during the
-    # bucket rewrite could; the rows written are made up for the test.
-    touched = first.select(race_id().alias("r")).distinct()
-    horses = seen.withColumn("r", race_id()).join(touched, "r", "left_semi").select("ketto_toroku_bango").distinct()
-    hit = [r[0] for r in horses.select(stream_pace.horse_bucket(8)).distinct().collect()]
-    junk = spark.createDataFrame(
-        [("X", "X", "X", None, "X", "X", "X", None, "X", "X", b) for b in hit], stream_pace.PACE_TABLE_SCHEMA
-    )
-    replace_partitions(junk, pace_path, [stream_pace.BUCKET])
-    stream_pace.apply_run_batch(spark, first, 0, ra, seen_path, pace_path, buckets=8)
-    expected = pace.pace_disadvantage(typed_runs(read_table(spark, odd, "jvd_se"), ra))
+def test_pace_batch_writes_affected_horses_only_and_a_replay_replaces_them(spark, odd, scratch):
+    ra, se = read_table(spark, odd, "jvd_ra"), read_table(spark, odd, "jvd_se")
+    seen_path, pace_path = (os.path.join(scratch, p) for p in ("seen", "pace"))
+    day = F.concat("kaisai_nen", "kaisai_tsukihi")
+    last = se.agg(F.max(day)).first()[0]
+    stream_pace.apply_run_batch(spark, se.where(day < last), 0, ra, seen_path, pace_path)
+    newest = se.where(day == last)
+    stream_pace.apply_run_batch(spark, newest, 1, ra, seen_path, pace_path)
+    written = spark.read.parquet(os.path.join(pace_path, "batch_id=1")).select("ketto_toroku_bango").distinct()
+    assert written.count() > 0 and written.join(newest, "ketto_toroku_bango", "left_anti").isEmpty()
+    # A half-written folder, made up for the test, as a stop during the write leaves it.
+    part = spark.read.parquet(os.path.join(pace_path, "batch_id=1")).limit(1).collect()
+    damaged = spark.createDataFrame([(*r, 1) for r in part], stream_pace.PACE_TABLE_SCHEMA)
+    replace_partitions(damaged, pace_path, ["batch_id"])
+    stream_pace.apply_run_batch(spark, newest, 1, ra, seen_path, pace_path)
+    expected = pace.pace_disadvantage(typed_runs(se, ra))
     assert _rows(stream_pace.read_pace_table(spark, pace_path)) == _rows(expected)
