@@ -102,13 +102,11 @@ def win_payout_vs_odds(payouts: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     # Join first, then de-duplicate: only the winners' run rows are made
-    # distinct, not the whole runs table.
-    run_side = runs.withColumn("_run_row", F.struct(*[F.col(c) for c in runs.columns])).select(
-        *RACE_KEY, F.col("umaban").alias("runner"), "tansho_odds", "_run_row"
-    )
+    # distinct, not the whole runs table. Rows of one runner in one race are copies.
+    run_side = runs.select(*RACE_KEY, F.col("umaban").alias("runner"), "tansho_odds", F.lit(True).alias("_found"))
     matched = single.join(run_side, RACE_KEY + ["runner"], "left").distinct()
     odds_value = F.when(F.col("tansho_odds").rlike("^[0-9]{4}$"), F.col("tansho_odds").cast("long") * 10)
-    reason = F.when(F.col("_run_row").isNull(), F.lit("no_runner")).when(
+    reason = F.when(F.col("_found").isNull(), F.lit("no_runner")).when(
         ~F.coalesce(odds_value == F.col("payout_yen"), F.lit(False)), F.lit("odds_differ")
     )
     return matched.select(*RACE_KEY, "runner", "payout_yen", "tansho_odds", reason.alias("reason")).where(
