@@ -54,7 +54,7 @@ def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS, cost: float = SEQ
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
-            room = min((n for n in lengths if n >= size), key=lambda n: ((n + cost) / min(n, left), n))
+            room = min((n for n in lengths if n >= size), key=lambda n: ((n + cost) / max(1, min(n, left)), n))
             number = len(filled)
             filled.append(0)
         placed[i], filled[number] = number, filled[number] + size

@@ -62,6 +62,13 @@ def test_packing_holds_every_token_once(spark, odd_docs):
     assert all(a + n == b for (a, n), (b, _) in zip(pieces, pieces[1:])) and len(pieces) > 10
 
 
+def test_texts_without_tokens_are_packed(spark):
+    assert pack([0, 0]) == [(0, 512), (0, 512)] and pack([512, 0]) == [(0, 512), (1, 512)]
+    empty = spark.createDataFrame([(1, None), (2, ""), (3, "")], "doc_id long, text string").coalesce(1)
+    rows = pack_documents(empty, vocabulary_file("byte_bpe_50k.tiktoken")).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.capacity) for r in rows) == [(1, 0, 512), (2, 0, 512), (3, 0, 512)]
+
+
 def test_shards_hold_every_row_once_in_gapless_slots(odd_docs):
     placed = shuffle_into_shards(odd_docs, shards=3, bucket_bytes=40_000).collect()
     assert Counter(tuple(r.row) for r in placed) == Counter(ODD)
