@@ -69,12 +69,25 @@ class BenchmarkIndex:
 
     @staticmethod
     def _fingerprints(shingles: list[tuple[int, ...]], window: int) -> np.ndarray:
-        """SimHash of every run of ``window`` shingles."""
-        known = {s: xxhash.xxh64_intdigest(repr(s)) for s in set(shingles)}
-        hashes = np.array([known[s] for s in shingles], dtype=np.uint64)
-        sums = np.zeros((len(hashes) + 1, 64), dtype=np.int32)
-        np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, out=sums[1:])
-        return np.packbits(2 * (sums[window:] - sums[:-window]) > window, axis=1).view(np.uint64).ravel()
+        """SimHash of every run of ``window`` shingles. Each further copy of a shingle
+        in a run votes with a hash of its own, or repeats would outvote the rest."""
+        inside, entering, leaving = Counter(), [], []
+        for i, s in enumerate(shingles):
+            if i >= window:
+                old = shingles[i - window]
+                leaving.append((old, inside[old]))
+                inside[old] -= 1
+            inside[s] += 1
+            entering.append((s, inside[s]))
+        known = {s: xxhash.xxh64_intdigest(repr(s)) for s in set(entering)}
+
+        def votes(some: list) -> np.ndarray:
+            hashes = np.array([known[s] for s in some], dtype=np.uint64)
+            return np.cumsum(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.int32)
+
+        sums = votes(entering)[window - 1 :]
+        sums[1:] -= votes(leaving)
+        return np.packbits(2 * sums > window, axis=1).view(np.uint64).ravel()
 
     def _within_radius(self, item: int, prints: np.ndarray) -> np.ndarray:
         """Which fingerprints lie within the radius of an item's.
@@ -88,8 +101,10 @@ class BenchmarkIndex:
     def leaks(self, text: str | None) -> list[tuple[int, int, int, float]]:
         """Each item found in the text: its id, the first and last word of the
         most similar window (the earliest, if several), and the similarity."""
-        get = self.vocabulary.get
-        ids = [get(w, -1) for w in words_of(text)]
+        words = words_of(text)
+        # Words outside the benchmark count down from -1, each with a number of its own.
+        others = {w: -1 - k for k, w in enumerate(dict.fromkeys(w for w in words if w not in self.vocabulary))}
+        ids = [self.vocabulary[w] if w in self.vocabulary else others[w] for w in words]
         # Positions where only words of the benchmark follow, by shingle size.
         unknown = np.concatenate([[0], np.cumsum(np.array(ids, dtype=np.int64) < 0)])
         hits: dict[int, set[int]] = defaultdict(set)

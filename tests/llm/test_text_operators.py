@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.decontamination import find_leaks, without_leaks
+from paddock.llm.decontamination import BenchmarkIndex, find_leaks, without_leaks
 from paddock.llm.language_id import LanguageModel, language_column, train_languages
 from paddock.llm.language_model import score_documents
 from paddock.llm.license_scan import find_notices
@@ -48,6 +48,16 @@ def test_leaks_are_found_with_small_edits_and_clean_texts_left(spark, odd_docs):
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_long_items_are_found_when_their_end_is_replaced():
+    rng = random.Random(4)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(300))) for i in range(20)]
+    index = BenchmarkIndex(items)
+    for i, text in items:
+        start = text.split()[:270]
+        for end in ([f"new{k}" for k in range(30)], ["new"] * 30):
+            assert [found[0] for found in index.leaks(" ".join(start + end))] == [i]
+
+
 def test_packing_holds_every_token_once(spark, odd_docs):
     rng = random.Random(1)
     sizes = [rng.randint(0, 100) for _ in range(500)]
