@@ -47,7 +47,7 @@ def words_of(text: str | None) -> list[bytes]:
 class BenchmarkIndex:
     """Fingerprints and shingles of benchmark items, for matching documents."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = SIMILARITY, radius: int = RADIUS):
+    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY, radius: int = RADIUS):
         self.similarity, self.radius = similarity, radius
         self.vocabulary: dict[bytes, int] = {}
         self.items = []  # (item id, number of words, shingle size, shingle counts)
@@ -118,7 +118,7 @@ class BenchmarkIndex:
             best = self._best_window(ids, item, sorted(places))
             if best:
                 found.append((self.items[item][0], *best))
-        return sorted(found)
+        return sorted(found, key=lambda f: (f[0] is None, f[0] or 0, f[1:]))
 
     def _best_window(self, ids: list[int], item: int, places: list[int]) -> tuple[int, int, float] | None:
         _, length, size, counts = self.items[item]
@@ -163,7 +163,7 @@ def _leak_column(spark, items: list[tuple[int, str]], text: Column, similarity:
 
 def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The distinct benchmark items in lists of at most about ``ITEMS_PER_PASS``."""
-    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).cast("long").alias("i"), F.col(text_col).alias("t")).distinct()
+    items = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(text_col).alias("t")).distinct()
     passes = -(-items.count() // ITEMS_PER_PASS)
     for k in range(passes):
         yield [(r.i, r.t) for r in items.where(F.pmod(F.xxhash64("i", "t"), F.lit(passes)) == k).collect()]
@@ -177,9 +177,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     Similarity is the weighted Jaccard coefficient of five-word shingles, each
     weighted by how often it occurs; an item of fewer words is one shingle.
-    NULL and blank texts and items match nothing, items without an id are left
-    out, an empty table on either side gives no rows, repeated documents are
-    reported each. Other columns are not read.
+    NULL and blank texts and items match nothing, items without an id are reported
+    with a NULL ``item_id``, an empty table on either side gives no rows, repeated
+    documents are reported each. Other columns are not read.
     """
     found = None
     for items in _passes(benchmark, item_col, item_text_col):

@@ -42,9 +42,9 @@ def test_leaks_are_found_with_small_edits_and_clean_texts_left(spark, odd_docs):
     docs = spark.createDataFrame(docs, SCHEMA).union(odd_docs)
     items = spark.createDataFrame([(1, " ".join(item)), (2, None), (3, ""), (4, "A few"), (None, "same text")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): (r.first_word, r.last_word, round(r.similarity, 3)) for r in find_leaks(docs, items).collect()}
-    assert found == {(10, 1): (80, 139, 1.0), (11, 1): (5, 64, round(51 / 61, 3)), (13, 4): (1, 2, 1.0)}
+    assert found == {(10, 1): (80, 139, 1.0), (11, 1): (5, 64, round(51 / 61, 3)), (13, 4): (1, 2, 1.0), (4, None): (0, 1, 1.0)}
     clean = without_leaks(docs, items)
-    assert clean.columns == docs.columns and clean.count() == len(ODD) + 1
+    assert clean.columns == docs.columns and clean.count() == len(ODD) + 1 - 2  # two rows hold the item without an id
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
