@@ -3,8 +3,8 @@
 Patterns find the identifiers that have their usual form. These are also the
 seeds of a bootstrapping search for identifiers written otherwise: the words
 before a seed are a context, contexts that mostly introduce known identifiers
-become trusted, and what stands in a trusted context is an identifier too,
-wherever else it occurs. Everything here is made of Spark's own functions.
+become trusted, and the word or short phrase in a trusted context is an identifier
+too, wherever else it occurs. Everything here is made of Spark's own functions.
 """
 
 from __future__ import annotations
@@ -24,16 +24,20 @@ PATTERNS = {
 }
 # What a text must hold for a pattern to match at all; spares most texts the full search.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
-# A word with at least six digits may be an identifier of unknown form.
-CANDIDATE = r"(?<![^\s])[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){5}[^\s]*+"
-CONTEXT = r"(\S+\s+\S+)\s+$"
+# White space between the units of a text. A unit is a word, or a short phrase held
+# together by bracketed words or by digits: "name (at) host (dot) org", "555 38 24".
+_JOINT = r"[(\[{]\w{1,8}[)\]}]"
+SEPARATOR = rf"(?=\s)(?<!\s)(?<!{_JOINT})(?:(?<![0-9])\s++|(?<=[0-9])\s++(?![0-9]))(?!{_JOINT}(?:\s|$))"
+SIGNS = ".,;:!?'\"<>"  # not part of an identifier at its ends
+# Six digits or a sign that ordinary words lack make a value an identifier wherever it stands.
+DISTINCTIVE = r"(?:[^0-9]*+[0-9]){6}|[@_()\[\]{}]"
 FOUND_BY_CONTEXT = "identifier"
-MATCHES = "array<struct<value: string, start: int, before: string>>"
+MATCHES = "array<struct<value: string, start: int>>"
 SPAN = "struct<kind: string, start: int, end: int>"
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match's text, its start (code points) and the 60 characters before it.
+    """Each match's text, and its start (code points).
 
     The text split at the matches gives what lies between them; lengths add up to
     the positions."""
@@ -42,7 +46,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
-        item = F.struct(part["match"].alias("value"), start.alias("start"), F.right(part["gap"], F.lit(60)).alias("before"))
+        item = F.struct(part["match"].alias("value"), start.alias("start"))
         return F.when(part["match"].isNull(), state).otherwise(
             F.struct((start + F.length(part["match"])).alias("at"), F.concat(state["found"], F.array(item)).alias("found")))
 
@@ -84,37 +88,82 @@ def identifier_spans(text: Column) -> Column:
     return F.transform(F.array_sort(F.concat(*found)), lambda s: F.struct(s["kind"], s["start"], s["end"]))
 
 
-def _trusted(seen: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame:
-    """Values judged to be identifiers, from ``context``, ``value`` and ``seed``.
+def _context(first: Column, second: Column) -> Column:
+    """The key of the two units before a value; NULL where there are fewer."""
+    return F.when((first != "") & (second != ""), F.xxhash64(F.lower(first), F.lower(second)))
 
-    Contexts and values form a graph. In each round a context is trusted by the
-    share of its values that are known; a value becomes known when a trusted
-    context holds it."""
-    pairs = stored(seen.groupBy("context", "value").agg(F.max("seed").alias("known")), "contexts")
-    seeds = pairs.where("known").select("value").distinct()
-    for _ in range(rounds):
-        scores = pairs.groupBy("context").agg(F.count_if("known").alias("hits"), F.count("*").alias("all"))
-        good = scores.where((F.col("hits") >= least_seeds) & (F.col("hits") >= confidence * F.col("all"))).select("context")
-        values = pairs.join(good, "context").select("value", F.lit(True).alias("found")).distinct()
-        pairs = stored(pairs.join(values, "value", "left").select("context", "value", (F.col("known") | F.coalesce("found", F.lit(False))).alias("known")), "contexts")
-    return pairs.where("known").select("value").distinct().join(seeds, "value", "left_anti")
 
+def _text_key(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
 
-def _scanned(docs: DataFrame, text_col: str, keys: list[Column]) -> DataFrame:
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(*keys, F.xxhash64(text).alias("text_key"), identifier_spans(F.col(text_col)).alias("spans"), _matches(text, CANDIDATE).alias("words"))
 
+def _scanned(docs: DataFrame, text_col: str, keys: list[Column]) -> DataFrame:
+    """``keys``, the ``spans`` of usual form, and the ``context`` and ``value`` of each as ``seeds``."""
+    start = lambda s: F.greatest(s["start"] - 200, F.lit(0))
+    # The span's first character shows whether the white space before it separates.
+    before = lambda s: F.split(F.substring(F.col("_text"), start(s) + 1, s["start"] + 1 - start(s)), SEPARATOR)
+    units = lambda s: F.slice(F.concat(F.array(F.lit(""), F.lit("")), before(s)), -3, 2)
+    value = lambda s: F.xxhash64(F.substring(F.col("_text"), s["start"] + 1, s["end"] - s["start"]))
+    seed = lambda s: F.struct(_context(units(s)[0], units(s)[1]).alias("context"), value(s).alias("value"))
+    rows = docs.select(F.struct(*keys).alias("_keys"), F.col(text_col).alias("_text"), identifier_spans(F.col(text_col)).alias("spans"))
+    return rows.select("_keys.*", "spans", F.transform("spans", seed).alias("seeds"))
+
+
+def _units(docs: DataFrame, text_col: str) -> DataFrame:
+    """Every unit of every text: ``text_key``, its number ``at``, ``context``, ``unit`` and ``value``."""
+    padded = docs.where(F.col(text_col).isNotNull()).select(
+        _text_key(text_col).alias("text_key"), F.concat(F.array(F.lit(""), F.lit("")), F.split(text_col, SEPARATOR)).alias("u"))
+    following = lambda n: F.slice("u", n + 1, F.size("u") - n)
+    rows = padded.select("text_key", F.posexplode(F.arrays_zip(F.col("u").alias("a"), following(1).alias("b"), following(2).alias("c"))).alias("at", "w"))
+    return rows.where("w.c <> ''").select(
+        "text_key", "at", _context(F.col("w.a"), F.col("w.b")).alias("context"), F.col("w.c").alias("unit"), F.xxhash64(F.btrim("w.c", F.lit(SIGNS))).alias("value"))
+
+
+def _added(docs: DataFrame, text_col: str, scanned: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame | None:
+    """Per ``text_key``: the spans that only context reveals (``more``), or None.
 
-def _added(scanned: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame:
-    """Per ``text_key``: the spans that only context reveals (``more``)."""
-    one = scanned.where(F.size("words") > 0).select("text_key", "spans", F.explode("words").alias("w"))
-    end = F.col("w.start") + F.length("w.value")
-    seed = F.exists("spans", lambda s: (s["start"] < end) & (s["end"] > F.col("w.start")))
-    context = F.regexp_extract(F.lower("w.before"), CONTEXT, 1)
-    seen = stored(one.select("text_key", F.xxhash64("w.value").alias("value"), F.col("w.start").alias("start"), end.alias("end"), context.alias("context"), seed.alias("seed")), "candidates")
-    values = _trusted(seen.where("context <> ''"), rounds, least_seeds, confidence)
-    span = F.struct(F.lit(FOUND_BY_CONTEXT).alias("kind"), "start", "end")
-    return stored(seen.where("not seed").join(values, "value").groupBy("text_key").agg(F.array_sort(F.collect_set(span)).alias("more")), "by-context")
+    Contexts and values form a graph. In each round a context is trusted by the
+    share of its values that are known; a value becomes known when a trusted
+    context holds it. An ordinary word is known elsewhere only if trusted contexts
+    hold at least half of its uses."""
+    units, spots = _units(docs, text_col), None
+    known = stored(scanned.select(F.inline("seeds")).where("context is not null").distinct(), "seeds")
+    for _ in range(rounds):
+        near = stored(known.groupBy("context").agg(F.count_distinct("value").alias("hits")).where(F.col("hits") >= least_seeds), "contexts")
+        if near.isEmpty():
+            break
+        seen = units.join(near.select("context"), "context").where(F.size(identifier_spans(F.col("unit"))) == 0)
+        seen = stored(seen.select("text_key", "at", "context", "value", F.col("unit").rlike(DISTINCTIVE).alias("distinctive")).distinct(), "candidates")
+        others = seen.join(known.select("value").distinct(), "value", "left_anti").groupBy("context").agg(F.count_distinct("value").alias("others"))
+        good = near.join(others, "context", "left").where(F.col("hits") >= confidence * (F.col("hits") + F.coalesce("others", F.lit(0))))
+        fresh = stored(seen.join(good.select("context"), "context"), "trusted")
+        if fresh.isEmpty():
+            break
+        values = stored(fresh.groupBy("value").agg(F.count("*").alias("trusted"), F.max("distinctive").alias("distinctive")), "values")
+        uses = stored(units.join(values.select("value"), "value").select("text_key", "at", "context", "value").distinct(), "uses")
+        spread = uses.groupBy("value").agg(F.count("*").alias("n")).join(values, "value").where("distinctive or 2 * trusted >= n").select("value")
+        new = fresh.select("text_key", "at", "context", "value").union(uses.join(spread, "value").select("text_key", "at", "context", "value"))
+        spots = new if spots is None else spots.union(new)
+        known = stored(known.union(new.where("context is not null").select("context", "value")).distinct(), "seeds")
+    if spots is None:
+        return None
+    text = F.col(text_col)
+
+    def span(at: Column) -> Column:
+        rest = F.split(text, SEPARATOR, at + 1)[at]
+        unit = F.split(rest, SEPARATOR, 2)[0]
+        start = F.length(text) - F.length(rest) + F.length(unit) - F.length(F.ltrim(unit, F.lit(SIGNS)))
+        return F.struct(F.lit(FOUND_BY_CONTEXT).alias("kind"), start.alias("start"), (start + F.length(F.btrim(unit, F.lit(SIGNS)))).alias("end"))
+
+    places = stored(spots.groupBy("text_key").agg(F.array_sort(F.collect_set("at")).alias("places")), "places")
+    texts = docs.select(_text_key(text_col).alias("text_key"), text).join(places, "text_key")
+    return stored(texts.select("text_key", F.transform("places", span).alias("more")).dropDuplicates(["text_key"]), "by-context")
+
+
+def _uncovered() -> Column:
+    """The spans in ``more`` that no span in ``spans`` overlaps."""
+    covered = lambda m: F.exists("spans", lambda s: (s["start"] < m["end"]) & (s["end"] > m["start"]))
+    return F.filter(F.coalesce("more", F.array().cast(f"array<{SPAN}>")), lambda m: ~covered(m) & (m["end"] > m["start"]))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 2,
@@ -122,15 +171,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per row of ``docs``: its id, ``spans`` (identifiers of usual form) and
     ``more`` (identifiers that only their context reveals, kind ``identifier``).
 
-    A context, the two words before a candidate, is trusted when it holds at
+    A context, the two words before an identifier, is trusted when it holds at
     least ``least_seeds`` different known identifiers and these are at least
     ``confidence`` of all it holds. NULL and empty texts have no spans; repeated
     rows are reported each; other columns are not read.
     """
-    scanned = stored(_scanned(docs, text_col, [F.col(id_col).alias("id")]), "scanned")
-    more = _added(scanned, rounds, least_seeds, confidence)
-    return scanned.join(more, "text_key", "left").select(
-        F.col("id").alias(id_col), "spans", F.coalesce("more", F.array().cast(f"array<{SPAN}>")).alias("more"))
+    scanned = stored(_scanned(docs, text_col, [F.col(id_col).alias("id"), _text_key(text_col).alias("text_key")]), "scanned")
+    more = _added(docs, text_col, scanned, rounds, least_seeds, confidence)
+    scanned = scanned.withColumn("more", F.array().cast(f"array<{SPAN}>")) if more is None else scanned.join(more, "text_key", "left")
+    return scanned.select(F.col("id").alias(id_col), "spans", _uncovered().alias("more"))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -149,11 +198,11 @@ def _masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, text_col: str = "text", rounds: int = 2, least_seeds: int = 5, confidence: float = 0.8) -> DataFrame:
     """``docs`` with every span that ``find_personal_data`` finds replaced by its kind,
     as in ``[EMAIL]``. Rows and columns stay; a NULL text stays NULL."""
-    more = _added(_scanned(docs, text_col, []), rounds, least_seeds, confidence)
+    more = _added(docs, text_col, _scanned(docs, text_col, [F.lit(0).alias("id")]), rounds, least_seeds, confidence)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), identifier_spans(F.col(text_col)).alias("spans"))
-    if not more.isEmpty():
+    if more is not None:
         rows = rows.join(more, F.xxhash64(F.coalesce("text", F.lit(""))) == more["text_key"], "left")
-        by_start = F.transform(F.concat("spans", F.coalesce("more", F.array().cast(f"array<{SPAN}>"))), lambda s: F.struct(s["start"], s["end"], s["kind"]))
+        by_start = F.transform(F.concat("spans", _uncovered()), lambda s: F.struct(s["start"], s["end"], s["kind"]))
         rows = rows.withColumn("spans", F.transform(F.array_sort(by_start), lambda s: F.struct(s["kind"], s["start"], s["end"])))
     masked = rows.select("row", _masked(F.col("text"), F.col("spans")).alias("masked"))
     return masked.select(*(F.col("masked").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -150,6 +150,16 @@ def test_context_reveals_identifiers_of_unknown_form(spark, odd_docs):
     assert re.fullmatch(r"mail \[EMAIL\] and \[EMAIL\]\[EMAIL\] or \[PHONE\] at \[IP\] not 1.2.3.400", masked[53])
 
 
+def test_contexts_are_learnt_from_mail_addresses_and_phone_numbers(spark):
+    texts = [f"please mail me at user{i}@host{i}.org soon" for i in range(8)] + [f"my phone: +1 (743) 555-38{i}4 today" for i in range(8)]
+    texts += ["please mail me at jane (at) host (dot) org soon", "wrote jane (at) host (dot) org, yes", "my phone: 555-3814 today", "soon today yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.more] for r in find_personal_data(docs).collect()}
+    assert {i: m for i, m in more.items() if m} == {16: ["jane (at) host (dot) org"], 17: ["jane (at) host (dot) org"], 18: ["555-3814"]}
+    assert {r.text for r in mask_personal_data(docs).where("doc_id >= 16").collect()} == {
+        "please mail me at [IDENTIFIER] soon", "wrote [IDENTIFIER], yes", "my phone: [IDENTIFIER] today", "soon today yes"}
+
+
 def test_language_model_beats_word_frequencies(spark, odd_docs, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held = score_documents(docs, F.col("doc_id") % 5 == 0).where("held_out").collect()
