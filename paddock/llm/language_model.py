@@ -1,17 +1,16 @@
 """Text probabilities from a hierarchical Pitman-Yor language model.
 
-Words are customers of Chinese restaurants. A document's context is its most
-frequent word, and each context has a restaurant of its own; every table there
-sends a customer to the restaurant that all contexts share. Gibbs sweeps seat the
-customers anew, and the predictive probabilities of the sweeps are averaged.
+Words are customers of Chinese restaurants. Each preceding word has a restaurant of
+its own; every table there sends a customer to the restaurant of single words, which
+all share. Gibbs sweeps seat the customers anew, and the predictive probabilities of
+the sweeps are averaged.
 
-A block of documents is held as its distinct words with the documents that
-have them, so a frequent word costs one row per block, not one per use.
+A block of documents is held as its distinct word pairs with the documents that
+have them, so a frequent pair costs one row per block, not one per use.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -22,60 +21,61 @@ from pyspark.sql import functions as F
 
 from paddock.llm.storage import stored
 
-END = b"\n"  # the token after the last word; no word can hold it
-CONTEXTS = 1024  # restaurants that the contexts are dealt to
+END = b"\n"  # the token after the last word and before the first; no word can hold it
+# Restaurants by a hash of the preceding word. The totals of all go to every executor.
+CONTEXTS = 1 << 20
+ROWS = 100_000  # postings handed on together
 BLOCK_TOKENS, BLOCK_DOCS = 4_000_000, 32_000
 DISCOUNT, STRENGTH = 0.6, 1.0
 POSTINGS = "block long, context int, word binary, trained long, slots binary, counts binary, docs array<struct<id: long, held_out: boolean>>"
 
 
-def token_counts(text: str | None) -> tuple[int, Counter]:
-    """The context of a text, and how often it has each token: its words between
-    ASCII white space, A-Z lower-cased, and one end."""
-    counts = Counter((text or "").encode("utf-8", "replace").lower().split())
-    context = crc32(max(counts, key=counts.get)) % CONTEXTS if counts else 0
-    counts[END] = 1
-    return context, counts
+def tokens_of(text: str | None) -> list[bytes]:
+    """A text's words between ASCII white space, A-Z lower-cased, and one end."""
+    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Postings of each block's distinct words by context, and a row with its documents."""
-    words: dict[int, dict[bytes, int]] = {}
-    ids, uses, sizes, docs, number, total, known, part = [], [], [], [], 0, 0, 0, 0
-
-    def close() -> pd.DataFrame:
-        word, count = np.concatenate(ids), np.concatenate(uses)
-        slot = np.repeat(np.arange(len(docs), dtype="<u2"), sizes)
-        order = np.argsort(word, kind="stable")
-        word, count, slot = word[order], count[order], slot[order]
-        trained = np.array([not d[1] for d in docs])[slot] * count
-        starts = np.searchsorted(word, np.arange(known))
-        spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(word)]))
+    """Postings of each block's distinct pairs of preceding word and word, and a row with its documents."""
+    words, pairs, docs, number, total, part = {END: 0}, [], [], 0, 0, 0
+
+    def close() -> Iterator[pd.DataFrame]:
+        pair, slot = np.concatenate(pairs), np.repeat(np.arange(len(docs), dtype="<u2"), [len(p) for p in pairs])
+        order = np.argsort(pair, kind="stable")
+        pair, slot = pair[order], slot[order]
+        # Uses of a pair in one document become one entry with their count.
+        first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (slot[1:] != slot[:-1])]))
+        count = np.diff(first, append=len(pair))
+        pair, slot = pair[first], slot[first]
+        starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
+        ends = np.append(starts[1:], len(pair))
+        trained = np.add.reduceat(np.array([not d[1] for d in docs])[slot] * count, starts)
+        names = np.array([*words, None], dtype=object)[:-1]
+        contexts = np.array([crc32(w) % CONTEXTS for w in words])
         raw_slots, raw_counts = slot.tobytes(), count.astype("<u4").tobytes()
-        names = sorted((i, context, w) for context, own in words.items() for w, i in own.items())
-        return pd.DataFrame({
-            "block": part << 24 | number, "context": [*(c for _, c, _ in names), -1], "word": [*(w for _, _, w in names), None],
-            "trained": [*np.add.reduceat(trained, starts).tolist(), 0],
-            "slots": [*(raw_slots[2 * a : 2 * b] for a, b in spans), None],
-            "counts": [*(raw_counts[4 * a : 4 * b] for a, b in spans), None], "docs": [None] * known + [list(docs)]})
+        for at in range(0, len(starts), ROWS):
+            some = slice(at, at + ROWS)
+            key, spans = pair[starts[some]], list(zip(starts[some].tolist(), ends[some].tolist()))
+            yield pd.DataFrame({
+                "block": part << 24 | number, "context": contexts[key >> 32], "word": names[key & 0xFFFFFFFF], "trained": trained[some],
+                "slots": [raw_slots[2 * a : 2 * b] for a, b in spans], "counts": [raw_counts[4 * a : 4 * b] for a, b in spans], "docs": None})
+        yield pd.DataFrame({"block": [part << 24 | number], "context": [-1], "word": [None], "trained": [0], "slots": [None], "counts": [None], "docs": [list(docs)]})
 
     for batch in batches:
         for part, doc, held_out, text in zip(batch["part"], batch["id"].astype(object), batch["held_out"], batch["text"]):
-            context, counts = token_counts(text)
-            own = words.setdefault(context, {})
-            new = [w for w in counts if w not in own]
-            own.update(zip(new, range(known, known + len(new))))
-            known += len(new)
-            ids.append(np.fromiter(map(own.__getitem__, counts), dtype=np.int64, count=len(counts)))
-            uses.append(np.fromiter(counts.values(), dtype=np.int64, count=len(counts)))
-            sizes.append(len(counts))
+            tokens = tokens_of(text)
+            for w in tokens:
+                if w not in words:
+                    words[w] = len(words)
+            ids = np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
+            pairs.append(np.roll(ids, 1) << 32 | ids)  # the end also stands before the first word
             docs.append((None if pd.isna(doc) else int(doc), bool(held_out)))
-            total += int(uses[-1].sum())
+            total += len(tokens)
             if total >= BLOCK_TOKENS or len(docs) == BLOCK_DOCS:
-                yield close()
-                words, ids, uses, sizes, docs, number, total, known = {}, [], [], [], [], number + 1, 0, 0
+                yield from close()
+                words, pairs, docs, number, total = {END: 0}, [], [], number + 1, 0
     if docs:
-        yield close()
+        yield from close()
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -139,12 +139,14 @@ def _reseated(words: DataFrame, now: Seating, seed: int) -> Seating:
                 tables, shared, _ = known.value.sweep(word, context, count, 2, rng)
                 by_context += np.bincount(context, tables, CONTEXTS)
                 shared_tables += shared.sum()
-        yield pd.DataFrame({"context": range(-1, CONTEXTS), "tables": [shared_tables, *by_context]})
+        used = np.flatnonzero(by_context)
+        yield pd.DataFrame({"context": [-1, *used], "tables": [shared_tables, *by_context[used]]})
 
     found = words.select("contexts", "trained").mapInPandas(totals, "context int, tables double").groupBy("context").agg(F.sum("tables").alias("n"))
-    tables = dict(found.collect())
-    by_context = np.array([tables.get(k, 0.0) for k in range(CONTEXTS)])
-    return Seating(now.customers, by_context, by_context.sum(), tables.get(-1, 0.0), now.outcomes)
+    by_context = np.zeros(CONTEXTS + 1)  # the last is the shared restaurant
+    for context, n in found.toLocalIterator():
+        by_context[context] = n
+    return Seating(now.customers, by_context[:-1], by_context[:-1].sum(), by_context[-1], now.outcomes)
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -152,7 +154,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     """Train on the rows that are not ``held_out`` and score all: the row's id,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10 probability under add-one-half word frequencies) and ``score``
-    (log10 probability under the model, the choice of the context included).
+    (log10 probability under the model, each word given the one before).
 
     A word not seen in training counts as one more outcome in both scores.
     ``10 ** (-score / n_tokens)`` is the perplexity. A NULL or empty text is its end
@@ -168,7 +170,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
     n, v = totals["n"], totals["v"]
     each = words.select(F.inline(F.arrays_zip("contexts", "trained"))).groupBy("contexts").agg(
-        F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).collect()
+        F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).toLocalIterator()
     customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
     for r in each:
         customers[r.contexts], tables[r.contexts] = r.n, r.kinds
@@ -176,8 +178,6 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     for k in range(rounds):
         state = _reseated(words, state, seed + k)
     shared = docs.sparkSession.sparkContext.broadcast(state)
-    trained_docs = words.where(F.col("word") == F.lit(END)).select("count").first()
-    n_docs = trained_docs[0] if trained_docs else 0
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rng = np.random.default_rng(seed)
@@ -186,9 +186,6 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                 word, context, count = _pairs(batch)
                 score = np.log10(shared.value.sweep(word, context, count, averaged, rng)[2])
                 names, total = batch["word"].to_numpy()[word], batch["count"].to_numpy()[word]
-                # Each text has one end, which also carries the chance of its context.
-                ends = names == END
-                score[ends] += np.log10((count[ends] + 0.5) / (n_docs + 0.5 * CONTEXTS))
                 yield pd.DataFrame({"word": names, "context": context, "known": total > 0, "score": score, "base": np.log10((total + 0.5) / (n + 0.5 * (v + 1)))})
 
     values = words.mapInPandas(scored, "word binary, context int, known boolean, score double, base double")

@@ -168,3 +168,10 @@ def test_language_model_beats_word_frequencies(spark, odd_docs, sf001):
     assert len(rows) == len(ODD) and all(r.score <= 0 for r in rows)
     assert {r.n_tokens for r in rows if r.doc_id in (1, 2, 3)} == {1}
     assert score_documents(odd_docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_language_model_knows_word_order(spark):
+    docs = [(i, "the grey cat sat on a warm mat") for i in range(30)] + [(100, "the grey cat sat on a warm mat"), (101, "mat a cat warm the on sat grey")]
+    scores = {r.doc_id: r for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert scores[100].score > scores[101].score + 3 and np.isclose(scores[100].base_score, scores[101].base_score)
+    assert scores[100].n_tokens == scores[101].n_known == 9
