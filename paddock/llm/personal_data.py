@@ -136,7 +136,7 @@ def _added(docs: DataFrame, text_col: str, scanned: DataFrame, rounds: int, leas
         seen = stored(seen.select("text_key", "at", "context", "value", F.col("unit").rlike(DISTINCTIVE).alias("distinctive")).distinct(), "candidates")
         others = seen.join(known.select("value").distinct(), "value", "left_anti").groupBy("context").agg(F.count_distinct("value").alias("others"))
         good = near.join(others, "context", "left").where(F.col("hits") >= confidence * (F.col("hits") + F.coalesce("others", F.lit(0))))
-        fresh = stored(seen.join(good.select("context"), "context"), "trusted")
+        fresh = stored(seen.join(stored(good.select("context"), "good"), "context"), "trusted")
         if fresh.isEmpty():
             break
         values = stored(fresh.groupBy("value").agg(F.count("*").alias("trusted"), F.max("distinctive").alias("distinctive")), "values")
