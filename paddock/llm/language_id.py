@@ -23,6 +23,7 @@ UNKNOWN = "und"
 LONGEST_PIECE = 8
 LONGEST_WORD = 24  # longer words are scored in parts of this length
 KNOWN_WORDS = 200_000
+LEAST_DOCS = 50  # of each language, if it has as many, however many languages there are
 # White space, ASCII signs and digits separate words.
 _SEPARATORS = {c: " " for c in range(128) if not chr(c).isalpha()}
 _ASCII_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
@@ -151,21 +152,38 @@ class LanguageModel:
         return beta
 
 
+def _docs_per_language(counts: list[int], max_docs: int) -> int:
+    """The most rows of one language that keep all within ``max_docs``: rare
+    languages are taken whole and leave their room to the others."""
+    room, each = max_docs, max_docs
+    for k, n in enumerate(sorted(counts)):
+        each = room // (len(counts) - k)
+        if n > each:
+            break
+        room -= n
+    return max(LEAST_DOCS, each)
+
+
 def train_languages(docs: DataFrame, vocabulary: str, text_col: str = "text", lang_col: str = "lang",
                     max_docs: int = 8000, words_per_language: int = 20_000, rounds: int = 4) -> LanguageModel:
     """Learn from the rows with a text and a language.
 
-    At most about ``max_docs`` rows are used, picked by a hash of the text, and of
-    each language the ``words_per_language`` most frequent words. ``vocabulary`` is
+    At most about ``max_docs`` rows are used, picked from each language by a hash of
+    the text; rare languages are taken whole, so none is missing. Of each language the
+    ``words_per_language`` most frequent words are used. ``vocabulary`` is
     the path of a sentencepiece model, of which only the list of pieces is used.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    parts = max(1, -(-labelled.count() // max_docs))
-    sample = labelled.where(F.pmod(F.xxhash64(text_col), F.lit(parts)) == 0).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = stored(sample, "sample")
+    labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    key = F.xxhash64("text")
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("n"), F.min(key).alias("least")), "languages")
+    totals = {r.lang: r.n for r in sizes.collect()}
+    parts = F.ceil(F.col("n") / _docs_per_language([*totals.values()], max_docs))
+    # The least hash is always taken, or a language of few different texts could go missing.
+    picked = (F.pmod(key, parts) == 0) | (key == F.col("least"))
+    sample = stored(labelled.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text"), "sample")
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x40\x5B-\x60\x7B-\x7F\s]+")).alias("word"))
     counts = words.where(rf"word rlike '[\\p{{L}}]' and length(word) <= {LONGEST_WORD}").groupBy("lang", "word").agg(F.count("*").alias("n"))
-    totals = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
     languages = sorted(totals)
     seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     counts = stored(counts, "word-counts")

@@ -125,6 +125,15 @@ def test_languages_of_held_out_texts(spark, odd_docs, sf001):
     assert {odd[i].language for i in (1, 2, 3)} == {"und"} and all(0 <= f.score <= 1 for f in odd.values())
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    common = [(f"the house and the garden of number {i}", "en") for i in range(3000)]
+    rare = [(f"talo ja puutarha numero {i}", "fi") for i in range(3)]
+    docs = spark.createDataFrame(common + rare, "text string, lang string")
+    model = train_languages(docs, vocabulary_file("piece_bpe_32k.model"), max_docs=100)
+    assert model.languages == ["en", "fi"] and np.allclose(np.exp(model.priors), [3000 / 3003, 3 / 3003])
+    assert docs.where("lang = 'fi'").select(language_column(docs, model).alias("f")).where("f.language = 'fi'").count() == 3
+
+
 def test_toxic_texts_score_higher_even_with_signs_inside(spark, odd_docs, sf001):
     docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     model = train_toxicity(docs, labels)
