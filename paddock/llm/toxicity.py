@@ -25,15 +25,16 @@ SPAN = 5  # a subsequence reaches over this many letters after its first
 DECAY = 0.7
 OFFSETS = [(a, b) for b in range(2, SPAN + 1) for a in range(1, b)]
 TOP = 3  # a text is judged by this many of its words
-CODES = 1 << 15  # three letter classes of five bits
+CODES = 1 << 21  # three letter classes of seven bits
 
 
 def letter_classes(text: str | None) -> np.ndarray:
-    """Each letter as a class from 1 to 31, white space as 0; signs and digits are dropped."""
+    """Each letter as a class from 1 to 127, white space as 0; signs and digits are dropped.
+    The letters of an alphabet lie close together, so each has a class of its own."""
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), dtype=np.uint32)
     latin = (points >= 97) & (points <= 122)
     blank = (points == 32) | ((points >= 9) & (points <= 13))
-    classes = np.where(latin, points - 96, np.where(blank, 0, 27 + points % 5)).astype(np.uint16)
+    classes = np.where(latin, points - 96, np.where(blank, 0, 27 + points % 101)).astype(np.uint32)
     return classes[latin | blank | (points > 127)]
 
 
@@ -67,7 +68,7 @@ def word_sums(classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         if n <= 0:
             continue
         same = (word[:n] == word[b:]) & inside[:n]
-        codes = (classes[:n] << 10) | (classes[a : a + n] << 5) | classes[b:]
+        codes = (classes[:n] << 14) | (classes[a : a + n] << 7) | classes[b:]
         decay = np.float32(DECAY ** (b + 1))
         sums[:n] += weights[codes] * same * decay
         norms[:n] += same * (decay * decay)
@@ -78,7 +79,7 @@ def word_sums(classes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def subsequences(word: str) -> tuple[np.ndarray, np.ndarray]:
     """The codes of a word's subsequences and their normalised weights."""
     classes = letter_classes(word)
-    codes = [(classes[: -b] << 10) | (classes[a : a + len(classes) - b] << 5) | classes[b:] for a, b in OFFSETS if b < len(classes)]
+    codes = [(classes[: -b] << 14) | (classes[a : a + len(classes) - b] << 7) | classes[b:] for a, b in OFFSETS if b < len(classes)]
     decay = np.repeat([DECAY ** (b + 1) for _, b in OFFSETS if b < len(classes)], [len(c) for c in codes])
     return np.concatenate([*codes, []]).astype(np.int64), decay / np.sqrt(max(1e-9, float(decay @ decay)))
 

@@ -17,7 +17,7 @@ from paddock.llm.packing import pack, pack_documents
 from paddock.llm.personal_data import find_personal_data, mask_personal_data
 from paddock.llm.queries import vocabulary_file
 from paddock.llm.sharding import shuffle_into_shards
-from paddock.llm.toxicity import toxicity_column, train_toxicity
+from paddock.llm.toxicity import letter_classes, subsequences, toxicity_column, train_toxicity
 from paddock.llm.vector_search import search
 
 # Extra columns whose names the operators also use inside.
@@ -159,6 +159,12 @@ def test_context_reveals_identifiers_of_unknown_form(spark, odd_docs):
     assert re.fullmatch(r"mail \[EMAIL\] and \[EMAIL\]\[EMAIL\] or \[PHONE\] at \[IP\] not 1.2.3.400", masked[53])
 
 
+def test_letters_of_other_alphabets_stay_distinct():
+    for alphabet in ("абвгдежзийклмнопрстуфхцчшщъыьэюя", "αβγδεζηθικλμνξοπρστυφχψω", "אבגדהוזחטיכלמנסעפצקרשת"):
+        assert len(set(letter_classes(alphabet).tolist())) == len(alphabet)
+    assert not set(subsequences("абвгд")[0]) & set(subsequences("ежзий")[0])
+
+
 def test_contexts_are_learnt_from_mail_addresses_and_phone_numbers(spark):
     texts = [f"please mail me at user{i}@host{i}.org soon" for i in range(8)] + [f"my phone: +1 (743) 555-38{i}4 today" for i in range(8)]
     texts += ["please mail me at jane (at) host (dot) org soon", "wrote jane (at) host (dot) org, yes", "my phone: 555-3814 today", "soon today yes"]
