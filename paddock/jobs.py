@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
-from paddock.operators import approx, form, pace, payouts, quality, returns, revisions
+from paddock.operators import approx, form, market, pace, past_form, payouts, quality, ratings, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
-from paddock.plans import extraction, features, model, runs_table
+from paddock.plans import extraction, features, model, restatement, runs_table
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
 from paddock.sources.store import job_path
@@ -226,6 +226,39 @@ def wet_track_aptitude(spark, data_dir):
     return form.wet_track_aptitude(_typed(spark, data_dir))
 
 
+def form_features(spark, data_dir):
+    """Per start: the horse's record, rest and changes before the race (stored)."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return _stored(spark, past_form.form_features(se, ra), job_path(spark, data_dir, "form_features"))
+
+
+def speed_figures(spark, data_dir):
+    """Per start: time against earlier winning times on the course, and the horse's earlier figures."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return past_form.speed_figures(se, ra)
+
+
+def horse_jockey_ratings(spark, data_dir, penalty=10.0):
+    """Ratings of horses and jockeys that allow for each other and for the opposition."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return ratings.horse_jockey_ratings(se, ra, penalty)
+
+
+# ---------------------------------------------------------------- betting market
+
+
+def market_calibration(spark, data_dir):
+    """Wins and return per popularity rank against the wins that the odds imply."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return market.market_calibration(se, ra)
+
+
+def favourite_box_returns(spark, data_dir, max_box=5):
+    """Return of boxing the most popular starts, per bet type and box size."""
+    hr, se, ra = _read(spark, data_dir, "jvd_hr", "jvd_se", "jvd_ra")
+    return market.favourite_box_returns(hr, se, ra, max_box)
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -334,6 +367,13 @@ def upsert_run_revisions(spark, data_dir):
     return runs_table.read_live(spark, path)
 
 
+def restate_pace_after_revisions(spark, data_dir):
+    """Bring the stored pace table up to date with the revision feed; every row that changed."""
+    se, feed, ra = _read(spark, data_dir, "jvd_se", "jvd_se_feed", "jvd_ra")
+    path = job_path(spark, data_dir, "restate_pace_after_revisions")
+    return restatement.restate_pace_table(spark, se, revisions.merge_revisions(se, feed), ra, path)
+
+
 # ---------------------------------------------------------------- written outputs
 
 
