@@ -60,7 +60,7 @@ def restate_pace_table(spark: SparkSession, delivered: DataFrame, corrected: Dat
     Repeated rows of runs and races count once. Each state of the delivered tables has a
     folder of its own, so the outcome does not depend on earlier calls.
     """
-    delivered, races = delivered.distinct(), races.distinct()
+    delivered, corrected, races = delivered.distinct(), corrected.distinct(), races.distinct()
     folder = f"{path}/delivered={_rows_hash(delivered, races)}"
     before, after = delivered.select(*FEATURE_RUN_COLUMNS), corrected.select(*FEATURE_RUN_COLUMNS)
     if not is_initialised(spark, f"{folder}/first"):
