@@ -19,7 +19,7 @@ from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
 from paddock.operators import approx, form, market, pace, past_form, payouts, quality, ratings, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
-from paddock.plans import extraction, features, model, restatement, runs_table
+from paddock.plans import extraction, features, model, restatement, runs_table, walk_forward
 from paddock.sources import extracts
 from paddock.sources.extracts import DEFAULT_YEAR_FROM, DEFAULT_YEAR_TO
 from paddock.sources.store import job_path
@@ -464,6 +464,13 @@ def predict_race_win(spark, data_dir, race_date=None):
     return model.predict_race_win(PipelineModel.load(path), se, ra, um, race_date)
 
 
+def evaluate_win_model_by_year(spark, data_dir, year_from=2010, year_to=2023):
+    """Win probabilities from models of earlier years only, and what betting on them returned (stored)."""
+    se, ra, hr = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_hr")
+    path = f"{job_path(spark, data_dir, 'evaluate_win_model_by_year')}/version={uuid.uuid4().hex}"
+    return walk_forward.evaluate_by_year(spark, se, ra, hr, path, year_from, year_to)
+
+
 # ---------------------------------------------------------------- point in time
 
 
