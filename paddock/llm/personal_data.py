@@ -32,6 +32,7 @@ SIGNS = ".,;:!?'\"<>"  # not part of an identifier at its ends
 # Six digits or a sign that ordinary words lack make a value an identifier wherever it stands.
 DISTINCTIVE = r"(?:[^0-9]*+[0-9]){6}|[@_()\[\]{}]"
 FOUND_BY_CONTEXT = "identifier"
+NEARBY = 200  # characters before a seed that are looked at first for its context
 MATCHES = "array<struct<value: string, start: int>>"
 SPAN = "struct<kind: string, start: int, end: int>"
 
@@ -99,9 +100,11 @@ def _text_key(text_col: str) -> Column:
 
 def _scanned(docs: DataFrame, text_col: str, keys: list[Column]) -> DataFrame:
     """``keys``, the ``spans`` of usual form, and the ``context`` and ``value`` of each as ``seeds``."""
-    start = lambda s: F.greatest(s["start"] - 200, F.lit(0))
     # The span's first character shows whether the white space before it separates.
-    before = lambda s: F.split(F.substring(F.col("_text"), start(s) + 1, s["start"] + 1 - start(s)), SEPARATOR)
+    since = lambda s, start: F.split(F.substring(F.col("_text"), start + 1, s["start"] + 1 - start), SEPARATOR)
+    start = lambda s: F.greatest(s["start"] - NEARBY, F.lit(0))
+    # The first unit found nearby may lack its beginning; with three more behind it, it isn't needed.
+    before = lambda s: F.when((start(s) == 0) | (F.size(since(s, start(s))) > 3), since(s, start(s))).otherwise(since(s, F.lit(0)))
     units = lambda s: F.slice(F.concat(F.array(F.lit(""), F.lit("")), before(s)), -3, 2)
     value = lambda s: F.xxhash64(F.substring(F.col("_text"), s["start"] + 1, s["end"] - s["start"]))
     seed = lambda s: F.struct(_context(units(s)[0], units(s)[1]).alias("context"), value(s).alias("value"))
@@ -119,6 +122,19 @@ def _units(docs: DataFrame, text_col: str) -> DataFrame:
         "text_key", "at", _context(F.col("w.a"), F.col("w.b")).alias("context"), F.col("w.c").alias("unit"), F.xxhash64(F.btrim("w.c", F.lit(SIGNS))).alias("value"))
 
 
+def _candidates(units: DataFrame, near: DataFrame) -> DataFrame:
+    """The units that stand in one of the contexts and hold no identifier of usual form."""
+    seen = units.join(near.select("context"), "context").where(F.size(identifier_spans(F.col("unit"))) == 0)
+    return seen.select("text_key", "at", "context", "value", F.col("unit").rlike(DISTINCTIVE).alias("distinctive")).distinct()
+
+
+def _mostly_known(near: DataFrame, seen: DataFrame, known: DataFrame, confidence: float) -> DataFrame:
+    """The contexts whose known values are at least ``confidence`` of all that they hold."""
+    others = seen.join(known.select("value").distinct(), "value", "left_anti").groupBy("context").agg(F.count_distinct("value").alias("others"))
+    good = near.join(others, "context", "left").where(F.col("hits") >= confidence * (F.col("hits") + F.coalesce("others", F.lit(0))))
+    return good.select("context", "hits")
+
+
 def _added(docs: DataFrame, text_col: str, scanned: DataFrame, rounds: int, least_seeds: int, confidence: float) -> DataFrame | None:
     """Per ``text_key``: the spans that only context reveals (``more``), or None.
 
@@ -127,15 +143,18 @@ def _added(docs: DataFrame, text_col: str, scanned: DataFrame, rounds: int, leas
     context holds it. An ordinary word is known elsewhere only if trusted contexts
     hold at least half of its uses."""
     units, spots = _units(docs, text_col), None
-    known = stored(scanned.select(F.inline("seeds")).where("context is not null").distinct(), "seeds")
+    seeds = stored(scanned.select("text_key", F.inline("seeds")).where("context is not null").distinct(), "seeds")
+    known = seeds.select("context", "value").distinct()
+    seeded = docs.select(text_col).join(seeds.select("text_key").distinct(), _text_key(text_col) == F.col("text_key"), "left_semi")
     for _ in range(rounds):
         near = stored(known.groupBy("context").agg(F.count_distinct("value").alias("hits")).where(F.col("hits") >= least_seeds), "contexts")
+        # More texts can only add unknown values. A context that holds too many of them in the
+        # few texts with a seed is out, which spares reading every use of common word pairs.
+        near = stored(_mostly_known(near, _candidates(_units(seeded, text_col), near), known, confidence), "contexts") if not near.isEmpty() else near
         if near.isEmpty():
             break
-        seen = units.join(near.select("context"), "context").where(F.size(identifier_spans(F.col("unit"))) == 0)
-        seen = stored(seen.select("text_key", "at", "context", "value", F.col("unit").rlike(DISTINCTIVE).alias("distinctive")).distinct(), "candidates")
-        others = seen.join(known.select("value").distinct(), "value", "left_anti").groupBy("context").agg(F.count_distinct("value").alias("others"))
-        good = near.join(others, "context", "left").where(F.col("hits") >= confidence * (F.col("hits") + F.coalesce("others", F.lit(0))))
+        seen = stored(_candidates(units, near), "candidates")
+        good = _mostly_known(near, seen, known, confidence)
         fresh = stored(seen.join(stored(good.select("context"), "good"), "context"), "trusted")
         if fresh.isEmpty():
             break
@@ -198,7 +217,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, text_col: str = "text", rounds: int = 2, least_seeds: int = 5, confidence: float = 0.8) -> DataFrame:
     """``docs`` with every span that ``find_personal_data`` finds replaced by its kind,
     as in ``[EMAIL]``. Rows and columns stay; a NULL text stays NULL."""
-    more = _added(docs, text_col, _scanned(docs, text_col, [F.lit(0).alias("id")]), rounds, least_seeds, confidence)
+    more = _added(docs, text_col, _scanned(docs, text_col, [_text_key(text_col).alias("text_key")]), rounds, least_seeds, confidence)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), identifier_spans(F.col(text_col)).alias("spans"))
     if more is not None:
         rows = rows.join(more, F.xxhash64(F.coalesce("text", F.lit(""))) == more["text_key"], "left")
