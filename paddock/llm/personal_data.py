@@ -143,9 +143,9 @@ def _added(docs: DataFrame, text_col: str, scanned: DataFrame, rounds: int, leas
     context holds it. An ordinary word is known elsewhere only if trusted contexts
     hold at least half of its uses."""
     units, spots = _units(docs, text_col), None
-    seeds = stored(scanned.select("text_key", F.inline("seeds")).where("context is not null").distinct(), "seeds")
-    known = seeds.select("context", "value").distinct()
-    seeded = docs.select(text_col).join(seeds.select("text_key").distinct(), _text_key(text_col) == F.col("text_key"), "left_semi")
+    known = stored(scanned.select(F.inline("seeds")).where("context is not null").distinct(), "seeds")
+    # Searching the texts once more costs less than moving them for a join.
+    seeded = docs.where(F.size(identifier_spans(F.col(text_col))) > 0)
     for _ in range(rounds):
         near = stored(known.groupBy("context").agg(F.count_distinct("value").alias("hits")).where(F.col("hits") >= least_seeds), "contexts")
         # More texts can only add unknown values. A context that holds too many of them in the
@@ -217,7 +217,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def mask_personal_data(docs: DataFrame, text_col: str = "text", rounds: int = 2, least_seeds: int = 5, confidence: float = 0.8) -> DataFrame:
     """``docs`` with every span that ``find_personal_data`` finds replaced by its kind,
     as in ``[EMAIL]``. Rows and columns stay; a NULL text stays NULL."""
-    more = _added(docs, text_col, _scanned(docs, text_col, [_text_key(text_col).alias("text_key")]), rounds, least_seeds, confidence)
+    more = _added(docs, text_col, _scanned(docs, text_col, [F.lit(0).alias("id")]), rounds, least_seeds, confidence)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), identifier_spans(F.col(text_col)).alias("spans"))
     if more is not None:
         rows = rows.join(more, F.xxhash64(F.coalesce("text", F.lit(""))) == more["text_key"], "left")
