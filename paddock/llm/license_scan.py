@@ -7,8 +7,10 @@ library matches the whole notice with bounded errors.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,7 @@ NOTICES = {
     "permission is hereby granted free of charge to any person": "mit",
 }
 LETTERS_PER_ERROR = 12
+CHARACTER_BYTES = 4  # of UTF-8, at most
 
 # Everything but ASCII digits and letters and non-ASCII characters separates words.
 _WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -43,6 +46,14 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def _closest(found: set[tuple]) -> list[tuple]:
+    """Notices that differ little match the same words; only those with the fewest errors stay."""
+    ordered = sorted(found, key=lambda f: f[1])
+    firsts, reach = [f[1] for f in ordered], max((f[2] - f[1] for f in ordered), default=0)
+    near = lambda f: ordered[bisect_left(firsts, f[1] - reach) : bisect_right(firsts, f[2])]
+    return [f for f in ordered if not any(g[3] < f[3] and f[1] <= g[2] for g in near(f))]
+
+
 class NoticeFinder:
     """Finds phrases exactly and notices with up to one error per 12 letters."""
 
@@ -58,22 +69,24 @@ class NoticeFinder:
     def find(self, text: str | None) -> dict:
         words = (text or "").encode("utf-8", "replace").translate(_WORDS).split()
         line = b" %s " % b" ".join(words)
-        exact = [(label, n := line.count(b" ", 0, at), n + more) for p, label, more in self.phrases for at in _places(line, p)]
+        spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+        before = lambda at: int(np.searchsorted(spaces, at))  # spaces before a place, so the number of its word
+        exact = [(label, n := before(at), n + more) for p, label, more in self.phrases for at in _places(line, p)]
         fuzzy = set()
         for label, length, errors, seeds, pattern in self.notices:
             done = -1
             for at in sorted({p - offset for seed, offset in seeds for p in _places(line, seed)}):
                 if at < done:
                     continue
-                low = max(0, at - 2 * errors)
-                near = line[low : at + length + 2 * errors].decode("utf-8", "replace")
+                # Every error can put in a whole character, before the piece found and behind it.
+                low = max(0, at - (CHARACTER_BYTES + 1) * errors)
+                near = line[low : at + length + (CHARACTER_BYTES + 1) * errors].decode("utf-8", "replace")
                 if match := pattern.search(near):
-                    first = line.count(b" ", 0, low) + near.count(" ", 0, match.start() + 1) - 1
+                    first = before(low) + near.count(" ", 0, match.start() + 1) - 1
                     last = first + match.group().strip().count(" ")
                     fuzzy.add((label, max(0, first), min(last, len(words) - 1), sum(match.fuzzy_counts)))
                     done = at + length // 2
-        # Notices that differ little match the same words; the closest one counts.
-        fuzzy = [f for f in fuzzy if not any(g[3] < f[3] and g[1] <= f[2] and f[1] <= g[2] for g in fuzzy)]
+        fuzzy = _closest(fuzzy)
         return {"n_words": len(words), "exact": sorted(exact, key=lambda x: (x[1], x[0])), "fuzzy": sorted(fuzzy, key=lambda x: (x[1], x[0]))}
 
 

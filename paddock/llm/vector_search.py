@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK, CANDIDATE_BLOCK = 2048, 8192
 ROWS_AT_ONCE = 128
-LARGEST = 1 << 27  # components are held to this size, so that sums fit in 64 bits
 
 
 def quantised(vector: str, scale: int = 64) -> Column:
     """floor(scale * x) of each component; NULL for a vector that is NULL or has a
     NULL or non-finite component."""
-    whole = F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int"))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.when(usable, whole)
 
@@ -63,11 +62,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec
     Unusable vectors (see ``quantised``) and rows without an id take no part.
     Shorter vectors count as filled up with zeros. Rows with the query's own id are
     not candidates; a repeated query row is answered each time. Queries and
-    candidates meet block by block, so memory does not grow with either.
+    candidates meet block by block, so memory does not grow with either. Raises
+    ``ValueError`` where a score could exceed 64 bits.
     """
     usable = vectors.select(F.col(id_col).cast("long").alias("id"), quantised(vector_col, scale).alias("v"), is_query.alias("asks"),
                             F.monotonically_increasing_id().alias("row")).where("id is not null and v is not null")
-    counts = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max(F.size("v")).alias("width")).first()
+    counts = usable.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking"), F.max(F.size("v")).alias("width"),
+                        F.max(F.array_max(F.transform("v", lambda x: F.abs(x)))).alias("largest")).first()
+    if (counts["width"] or 0) * (counts["largest"] or 0) ** 2 >= 1 << 63:
+        raise ValueError(f"scores of {counts['width']} components up to {counts['largest']} do not fit in 64 bits")
     q_blocks, c_blocks, width = -(-counts["asking"] // QUERY_BLOCK) or 1, -(-counts["all"] // CANDIDATE_BLOCK) or 1, counts["width"] or 0
 
     def blocks(rows: DataFrame, n: int, name: str) -> DataFrame:
