@@ -74,7 +74,7 @@ class NoticeFinder:
         exact = [(label, n := before(at), n + more) for p, label, more in self.phrases for at in _places(line, p)]
         fuzzy = set()
         for label, length, errors, seeds, pattern in self.notices:
-            done = -1
+            done = -length  # a notice that lost letters can seem to begin before the text
             for at in sorted({p - offset for seed, offset in seeds for p in _places(line, seed)}):
                 if at < done:
                     continue
