@@ -4,6 +4,7 @@ pace refresh."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,8 +158,19 @@ PACE_TABLE_SCHEMA = (
 
 
 def read_pace_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored pace table in its declared layout."""
-    return spark.read.schema(PACE_TABLE_SCHEMA).parquet(table_path).select(*pace.PACE_COLUMNS)
+    """The stored pace table in its declared layout, without the marks of replaced days."""
+    return spark.read.schema(PACE_TABLE_SCHEMA).parquet(table_path).where("race_id is not null").select(*pace.PACE_COLUMNS)
+
+
+def _marks_of_stored_days(spark: SparkSession, table_path: str, cutoff) -> DataFrame:
+    """A row with nothing but its ``race_day`` for each stored day after ``cutoff``. Written
+    with a refresh, it replaces the old rows of a day whose runs were all withdrawn."""
+    try:
+        stored = spark.read.schema(PACE_TABLE_SCHEMA).parquet(table_path)
+    except AnalysisException:  # nothing is stored yet
+        return spark.createDataFrame([], PACE_TABLE_SCHEMA)
+    days = stored.where(F.col("race_day").cast("date") > F.lit(cutoff).cast("date")).select("race_day").distinct()
+    return days.select(*[F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in pace.PACE_COLUMNS], "race_day").checkpoint(eager=True)
 
 
 def refresh_pace_table(
@@ -167,14 +179,14 @@ def refresh_pace_table(
     """Add pace rows for races after ``cutoff`` to the stored pace table.
 
     The table is partitioned by race date; the refresh replaces exactly the
-    dates it computes, so running it twice, or again after a stop, stores each
-    row once. Without ``cutoff`` the last processed date recorded by the
+    dates it computes and the stored ones after ``cutoff`` that no longer occur, so
+    running it twice, or again after a stop, stores each row once. Without ``cutoff`` the last processed date recorded by the
     previous refresh is used. Returns (cutoff used, last date now processed).
     """
     if cutoff is None:
         cutoff = spark.read.parquet(state_path).first()["last_processed_date"]
     rows = pace_rows_after(runs, races, cutoff).withColumn("race_day", F.date_format("race_date", "yyyy-MM-dd"))
-    replace_partitions(rows, table_path, ["race_day"])
+    replace_partitions(rows.unionByName(_marks_of_stored_days(spark, table_path, cutoff)), table_path, ["race_day"])
     stored = read_pace_table(spark, table_path)
     # With no newer race day the cutoff stays, so the next refresh goes on from there.
     last = stored.agg(F.greatest(F.max("race_date"), F.lit(cutoff).cast("date")).alias("last_processed_date"))

@@ -47,6 +47,21 @@ def test_a_refresh_without_new_races_keeps_its_place(spark):
     assert [str(r.race_date) for r in features.read_pace_table(spark, table).collect()] == ["2020-01-12"]
 
 
+def test_a_refresh_drops_days_whose_runs_were_all_withdrawn(spark):
+    folder = tempfile.mkdtemp()
+    table, state = folder + "/pace", folder + "/state"
+    runs = [run("2017100001", "01", md=md) for md in ("0105", "0112", "0119")]
+    races = rows(spark, "jvd_ra", [race(md=md) for md in ("0105", "0112", "0119")])
+    days = lambda: sorted(str(r.race_date) for r in features.read_pace_table(spark, table).collect())
+    features.refresh_pace_table(spark, rows(spark, "jvd_se", runs), races, table, state, "2020-01-01")
+    assert days() == ["2020-01-05", "2020-01-12", "2020-01-19"]
+    for _ in range(2):
+        features.refresh_pace_table(spark, rows(spark, "jvd_se", runs[:2]), races, table, state, "2020-01-06")
+        assert days() == ["2020-01-05", "2020-01-12"]
+    features.refresh_pace_table(spark, rows(spark, "jvd_se", runs), races, table, state, "2020-01-06")
+    assert days() == ["2020-01-05", "2020-01-12", "2020-01-19"]
+
+
 def test_results_stay_readable_after_another_call(spark, sf0001):
     few = jobs.jockey_course_odds(spark, sf0001, min_rides=3)
     before = few.count()
