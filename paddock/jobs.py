@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
-from paddock.operators import approx, form, market, pace, past_form, payouts, quality, ratings, returns, revisions
+from paddock.operators import approx, form, market, pace, past_form, payouts, pooled, quality, ratings, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
 from paddock.plans import extraction, features, model, restatement, runs_table, walk_forward
@@ -159,6 +159,12 @@ def horse_course_roi_global_payout(spark, data_dir, min_races=3):
     return returns.horse_course_roi(se, ra, min_races, "global")
 
 
+def pooled_course_returns(spark, data_dir):
+    """Jockey returns by course, surface and distance, small groups drawn towards larger ones."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return pooled.pooled_course_returns(se, ra)
+
+
 # ---------------------------------------------------------------- pace
 
 
