@@ -1,14 +1,12 @@
 """Finding benchmark passages inside documents.
 
-Every window of a document that is as long as a benchmark item is a candidate.
-A window's SimHash, kept up to date from running sums, is looked up in a
-multi-index of the items' fingerprints: cut into blocks, two fingerprints
-within the radius are close in one block at least, so none is missed. The
-windows found are compared exactly by the weighted similarity of their word
-shingles.
-
-Only windows that share a shingle with an item are fingerprinted. The others
-have a similarity of zero, so this changes no result.
+An exact index of the items' word shingles names the items that a document shares a
+shingle with, and where. Around these places every window as long as the item gets a
+SimHash, kept up to date from running sums, and is compared with the item's block by
+block: two fingerprints within the radius are close in one block at least. The windows
+that pass are compared exactly by the weighted similarity of their word shingles.
+
+Windows that share no shingle with an item have a similarity of zero and are left out.
 """
 
 from __future__ import annotations
