@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
-from paddock.operators import approx, form, market, pace, past_form, payouts, pooled, quality, ratings, returns, revisions
+from paddock.operators import approx, form, intervals, market, opponents, pace, past_form, payouts, pooled, quality, ratings, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
 from paddock.plans import extraction, features, model, restatement, runs_table, walk_forward
@@ -165,6 +165,12 @@ def pooled_course_returns(spark, data_dir):
     return pooled.pooled_course_returns(se, ra)
 
 
+def return_intervals(spark, data_dir):
+    """Range in which luck alone moves the return of each sire, jockey and horse group."""
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    return intervals.return_intervals(se, ra, extracts.extract_pedigree(um))
+
+
 # ---------------------------------------------------------------- pace
 
 
@@ -250,6 +256,12 @@ def horse_jockey_ratings(spark, data_dir, penalty=10.0):
     return ratings.horse_jockey_ratings(se, ra, penalty)
 
 
+def common_opponents(spark, data_dir):
+    """Runners of a race compared in pairs through horses that both have met before."""
+    se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
+    return opponents.common_opponents(se, ra)
+
+
 # ---------------------------------------------------------------- betting market
 
 

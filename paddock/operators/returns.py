@@ -47,14 +47,14 @@ def all_known(keys: list[str]) -> Column:
     return cond
 
 
-def _winning_odds_tenths() -> Column:
+def winning_odds_tenths() -> Column:
     """Stored odds (tenths) of winning runs; NULL for other runs."""
     return F.when((F.col("win") == 1) & F.col("odds_tenths").isNotNull(), F.col("odds_tenths"))
 
 
 def total_winning_odds(typed: DataFrame) -> Column:
     """Sum of winning odds over the whole input, as a scalar-subquery column."""
-    return typed.select((F.coalesce(F.sum(_winning_odds_tenths()), F.lit(0.0)) / 10).alias("t")).scalar()
+    return typed.select((F.coalesce(F.sum(winning_odds_tenths()), F.lit(0.0)) / 10).alias("t")).scalar()
 
 
 def return_measures(typed: DataFrame, keys: list[str], count_name: str) -> DataFrame:
@@ -72,7 +72,7 @@ def return_measures(typed: DataFrame, keys: list[str], count_name: str) -> DataF
         .agg(
             F.count(F.lit(1)).alias(count_name),
             F.sum("win").cast("long").alias("win_count"),
-            (F.coalesce(F.sum(_winning_odds_tenths()), F.lit(0.0)) / 10).alias("group_odds_sum"),
+            (F.coalesce(F.sum(winning_odds_tenths()), F.lit(0.0)) / 10).alias("group_odds_sum"),
             F.avg("popularity").alias("avg_popularity"),
         )
     )
@@ -175,7 +175,7 @@ def sire_measures(typed: DataFrame, pedigree_extract: DataFrame) -> tuple[DataFr
     per_horse = typed.groupBy("ketto_toroku_bango", "track_type", "track_condition").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("win").alias("wins"),
-        F.sum(_winning_odds_tenths()).alias("odds_tenths"),
+        F.sum(winning_odds_tenths()).alias("odds_tenths"),
         F.sum("popularity").alias("pop_sum"),
         F.count("popularity").alias("pop_n"),
     )
@@ -257,7 +257,7 @@ def with_group_return(rows: DataFrame, keys: list[str], min_count: int, roi_name
     w = Window.partitionBy(*keys)
     copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
     n = F.sum(copies).over(w)
-    odds = F.coalesce(F.sum(_winning_odds_tenths() * copies).over(w), F.lit(0.0)) / 10
+    odds = F.coalesce(F.sum(winning_odds_tenths() * copies).over(w), F.lit(0.0)) / 10
     wins = F.sum(F.col("win") * copies).over(w)
     keep = n >= min_count
     for k in keys:
@@ -285,7 +285,7 @@ def prior_totals(typed: DataFrame, keys: list[str], prefix: str = "prior") -> Da
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("win").alias("_wins"),
-            F.sum(_winning_odds_tenths()).alias("_odds"),
+            F.sum(winning_odds_tenths()).alias("_odds"),
         )
     )
     before = Window.partitionBy(*keys).orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
