@@ -8,7 +8,7 @@ pieces, from a forward pass; a text's is the product over its words.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import stored
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8
-LONGEST_WORD = 24  # longer words are scored in parts of this length
+LETTERS_AT_ONCE = 200_000  # bounds the memory for words scored together
 KNOWN_WORDS = 200_000
 LEAST_DOCS = 50  # of each language, if it has as many, however many languages there are
 # White space, ASCII signs and digits separate words.
@@ -41,20 +40,33 @@ def stretches_of(text: str | None) -> list[bytes]:
 
 
 def _letters(strings: list[str]) -> np.ndarray:
-    """Strings of one length as a matrix of code points."""
-    return np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32).reshape(len(strings), -1).astype(np.uint64)
+    """Strings of one length as code points: [position, string]."""
+    return np.frombuffer("".join(strings).encode("utf-32-le"), dtype=np.uint32).reshape(len(strings), -1).T.astype(np.uint64)
 
 
 def _extended(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """64-bit hashes of strings that grow by one letter each."""
+    """64-bit hashes of strings that grow by one letter each, at their beginning."""
     mixed = (hashes ^ letters) * np.uint64(0x9E3779B97F4A7C15)
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _same_length(words: Iterable[str]) -> Iterator[list[str]]:
+    """The words in lists of one length each, of about ``LETTERS_AT_ONCE`` letters at most."""
+    by_length = defaultdict(list)
+    for w in words:
+        by_length[len(w)].append(w)
+    for length, members in by_length.items():
+        many = max(1, LETTERS_AT_ONCE // length)
+        yield from (members[at : at + many] for at in range(0, len(members), many))
+
+
 @dataclass
 class LanguageModel:
     """``pieces`` gives each piece its column in ``chances`` (languages by pieces);
-    the last column is for a character outside the vocabulary."""
+    the last column is for a character outside the vocabulary.
+
+    Chances of a word's beginnings shrink with every letter, so only their ratios are
+    kept: words of any length are summed over all their segmentations."""
 
     languages: list[str]
     priors: np.ndarray
@@ -65,53 +77,52 @@ class LanguageModel:
         by_length = defaultdict(list)
         for piece in self.pieces:
             by_length[len(piece)].append(piece)
+        self.longest = max(by_length, default=1)
         self.hashes = {}  # by piece length: sorted hashes and the pieces' columns
         for length, pieces in by_length.items():
-            letters, hashes = _letters(pieces), np.zeros(len(pieces), dtype=np.uint64)
-            for i in range(length):
-                hashes = _extended(hashes, letters[:, i])
+            hashes = np.zeros(len(pieces), dtype=np.uint64)
+            for letters in _letters(pieces)[::-1]:
+                hashes = _extended(hashes, letters)
             order = np.argsort(hashes)
             self.hashes[length] = hashes[order], np.array([self.pieces[p] for p in pieces], dtype=np.int32)[order]
 
-    def lattice(self, words: list[str]) -> np.ndarray:
-        """Piece of every stretch of words of one length: [word, start, length - 1], or -1."""
-        letters, size = _letters(words), len(words[0])
-        out = np.full((len(words), size, min(size, LONGEST_PIECE)), -1, dtype=np.int32)
-        for i in range(size):
-            hashes = np.zeros(len(words), dtype=np.uint64)
-            for n in range(min(size - i, LONGEST_PIECE)):
-                hashes = _extended(hashes, letters[:, i + n])
-                if n + 1 in self.hashes:
-                    known, columns = self.hashes[n + 1]
-                    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    out[:, i, n] = np.where(known[at] == hashes, columns[at], -1)
-        single = out[:, :, 0]
-        single[single < 0] = len(self.pieces)
+    def _pieces_ending(self, letters: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Column of the piece that ends with each letter from ``low`` to ``high``:
+        [letter, piece length - 1, word]. The column after the last one means none."""
+        out = np.full((high - low, min(high, self.longest), letters.shape[1]), len(self.pieces) + 1, dtype=np.int32)
+        hashes = np.zeros((high - low, letters.shape[1]), dtype=np.uint64)
+        for n in range(out.shape[1]):
+            first = max(0, n - low)  # letters before it have too few in front of them
+            hashes[first:] = _extended(hashes[first:], letters[low + first - n : high - n])
+            if n + 1 in self.hashes:
+                known, columns = self.hashes[n + 1]
+                at = np.minimum(np.searchsorted(known, hashes[first:]), len(known) - 1)
+                out[first:, n] = np.where(known[at] == hashes[first:], columns[at], len(self.pieces) + 1)
+        single = out[:, 0]
+        single[single > len(self.pieces)] = len(self.pieces)
         return out
 
-    def forward(self, cuts: np.ndarray) -> np.ndarray:
-        """Probability of each word's beginnings: [position, word, language]."""
-        words, size, longest = cuts.shape
-        alpha = np.zeros((size + 1, words, len(self.languages)))
-        alpha[0] = 1
-        table = np.vstack([self.chances.T, np.zeros(len(self.languages))])  # piece -1 has no chance
-        for i in range(size):
-            for n in range(min(size - i, longest)):
-                alpha[i + n + 1] += alpha[i] * table[cuts[:, i, n]]
-        return alpha
+    def _growth(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per letter of words of one length: the pieces that end there, the chance of each
+        such piece as the last one, and the sum of these: [(piece length - 1,) word, language].
+        Chances are relative to that of the beginning before the letter."""
+        letters, table = _letters(words), np.vstack([self.chances.T, np.zeros(len(self.languages))])
+        before = np.ones((1, len(words), len(self.languages)))
+        step = max(1, LETTERS_AT_ONCE // len(words))
+        for low in range(0, len(letters), step):
+            for ending in self._pieces_ending(letters, low, min(low + step, len(letters))):
+                ending = ending[: len(before)]
+                parts = before * table[ending]
+                grown = parts.sum(axis=0)
+                yield ending, parts, grown
+                before = np.concatenate([np.ones_like(before[:1]), before[: self.longest - 1] / grown])
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        out, by_length = np.zeros((len(words), len(self.languages))), defaultdict(list)
-        for i, w in enumerate(words):
-            for at in range(0, len(w), LONGEST_WORD):
-                by_length[len(w[at : at + LONGEST_WORD])].append((i, w[at : at + LONGEST_WORD]))
-        for members in by_length.values():
-            for at in range(0, len(members), 20_000):
-                some = members[at : at + 20_000]
-                last = self.forward(self.lattice([w for _, w in some]))[-1]
-                np.add.at(out, [i for i, _ in some], np.log(last + 1e-300))
-        return out
+        scores = {}
+        for some in _same_length(dict.fromkeys(words)):
+            scores.update(zip(some, sum(np.log(grown) for _, _, grown in self._growth(some))))
+        return np.array([scores[w] for w in words]).reshape(len(words), len(self.languages))
 
     def stretch_scores(self, stretches: list[bytes]) -> np.ndarray:
         """Log-probability of each stretch in each language, and its number of words."""
@@ -125,32 +136,21 @@ class LanguageModel:
     def refit(self, counts: dict[str, np.ndarray]) -> None:
         """One step of expectation-maximisation: expected uses of each piece over
         all segmentations of the counted words become its new chance."""
-        uses, by_length = np.full_like(self.chances, 1e-2), defaultdict(list)
-        for w in counts:
-            by_length[len(w)].append(w)
-        for words in by_length.values():
-            cuts, times = self.lattice(words), np.stack([counts[w] for w in words])
-            ahead, behind = self.forward(cuts), self.forward_reversed(cuts)
-            for i in range(cuts.shape[1]):
-                for n in range(min(cuts.shape[1] - i, cuts.shape[2])):
-                    piece = cuts[:, i, n]
-                    has = np.flatnonzero(piece >= 0)
-                    part = ahead[i] * behind[i + n + 1] / (ahead[-1] + 1e-300) * times
-                    for k in range(len(self.languages)):
-                        np.add.at(uses[k], piece[has], part[has, k] * self.chances[k, piece[has]])
+        uses = np.full_like(self.chances, 1e-2)
+        for words in _same_length(counts):
+            # Backwards from the words' ends: how often a cut falls before each letter,
+            # shared out among the pieces that can end there.
+            steps = [(ending, parts / grown) for ending, parts, grown in self._growth(words)]
+            cuts = np.zeros((len(steps) + 1, len(words), len(self.languages)))
+            cuts[-1] = np.stack([counts[w] for w in words])
+            for end in range(len(steps), 0, -1):
+                ending, shares = steps.pop()
+                used = shares * cuts[end]
+                cuts[end - len(used) : end] += used[::-1]
+                for k in range(len(self.languages)):
+                    uses[k] += np.bincount(ending.ravel(), used[:, :, k].ravel(), uses.shape[1] + 1)[:-1]
         self.chances = uses / uses.sum(axis=1, keepdims=True)
 
-    def forward_reversed(self, cuts: np.ndarray) -> np.ndarray:
-        """Probability of each word's endings: [position, word, language]."""
-        words, size, longest = cuts.shape
-        beta = np.zeros((size + 1, words, len(self.languages)))
-        beta[size] = 1
-        table = np.vstack([self.chances.T, np.zeros(len(self.languages))])
-        for i in range(size - 1, -1, -1):
-            for n in range(min(size - i, longest)):
-                beta[i] += beta[i + n + 1] * table[cuts[:, i, n]]
-        return beta
-
 
 def _docs_per_language(counts: list[int], max_docs: int) -> int:
     """The most rows of one language that keep all within ``max_docs``: rare
@@ -183,7 +183,7 @@ def train_languages(docs: DataFrame, vocabulary: str, text_col: str = "text", la
     picked = (F.pmod(key, parts) == 0) | (key == F.col("least"))
     sample = stored(labelled.join(F.broadcast(sizes), "lang").where(picked).select("lang", "text"), "sample")
     words = sample.select("lang", F.explode(F.split(F.lower("text"), r"[\x00-\x40\x5B-\x60\x7B-\x7F\s]+")).alias("word"))
-    counts = words.where(rf"word rlike '[\\p{{L}}]' and length(word) <= {LONGEST_WORD}").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    counts = words.where(r"word rlike '[\\p{L}]'").groupBy("lang", "word").agg(F.count("*").alias("n"))
     languages = sorted(totals)
     seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
     counts = stored(counts, "word-counts")
@@ -192,7 +192,7 @@ def train_languages(docs: DataFrame, vocabulary: str, text_col: str = "text", la
             seen[r.word][k] += r.n
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     names = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))}
-    pieces = {p: i for i, p in enumerate(sorted(p for p in names if 0 < len(p) <= LONGEST_PIECE))}
+    pieces = {p: i for i, p in enumerate(sorted(p for p in names if words_of(p) == [p]))}
     priors = np.log(np.array([totals[k] for k in languages], dtype=float) / max(1, sum(totals.values())))
     fitted = LanguageModel(languages, priors, pieces, np.full((len(languages), len(pieces) + 1), 1 / (len(pieces) + 1)))
     for _ in range(rounds if seen else 0):
