@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import RACE_KEY, horse_race_id, race_date, race_id
-from paddock.operators import approx, form, intervals, market, opponents, pace, past_form, payouts, pooled, quality, ratings, returns, revisions
+from paddock.operators import approx, debuts, form, intervals, market, opponents, pace, past_form, payouts, pooled, quality, ratings, returns, revisions
 from paddock.operators.runs import enriched_runs as _enriched_runs
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
 from paddock.plans import extraction, features, model, restatement, runs_table, walk_forward
@@ -244,6 +244,12 @@ def form_features(spark, data_dir):
     return _stored(spark, past_form.form_features(se, ra), job_path(spark, data_dir, "form_features"))
 
 
+def debut_features(spark, data_dir):
+    """Per horse: its first start, and how its relatives did at theirs before."""
+    se, ra, um = _read(spark, data_dir, "jvd_se", "jvd_ra", "jvd_um")
+    return debuts.debut_features(se, ra, extracts.extract_pedigree(um))
+
+
 def speed_figures(spark, data_dir):
     """Per start: time against earlier winning times on the course, and the horse's earlier figures."""
     se, ra = _read(spark, data_dir, "jvd_se", "jvd_ra")
