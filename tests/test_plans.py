@@ -1,6 +1,8 @@
 """Physical plans: no Python in the hot path, filters reach the scan."""
 
 from paddock import jobs
+from paddock.operators.starts import starts
+from paddock.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -55,3 +57,10 @@ def test_point_in_time_window_runs_over_day_rows(spark, sf001):
     window = [line for line in plan.splitlines() if "Window [" in line]
     # The running totals are windows over per-day sums, fed by an aggregate.
     assert window and "HashAggregate" in plan and "partial_count" in plan
+
+
+def test_starts_never_gather_the_races_on_the_driver(spark, sf0001):
+    se, ra = read_table(spark, sf0001, "jvd_se"), read_table(spark, sf0001, "jvd_ra")
+    for columns in (["race_id", "finish"], ["*"]):
+        plan = _plan(starts(se, ra).select(*columns))
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
