@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.starts import starts
-from paddock.sources.joins import BROADCAST_MAX_ROWS
 
 ROLES = {"horse": "ketto_toroku_bango", "jockey": "kishu_code"}
+# Numbers of a role are broadcast only up to so many ids: every step makes a new broadcast,
+# and the driver holds those of earlier steps until its garbage is collected.
+BROADCAST_MAX_IDS = 20_000
 
 
 def _less_race_mean(value: Column) -> Column:
@@ -35,15 +37,15 @@ def scored_starts(runs: DataFrame, races: DataFrame) -> DataFrame:
 
 def _per_id(rows: DataFrame, value: str) -> DataFrame:
     """``value`` added up per horse and per jockey, with the number of starts."""
-    sums = [rows.groupBy(F.lit(role).alias("role"), F.col(role).alias("id")).agg(F.sum(value).alias(value), F.count("*").alias("starts")) for role in ROLES]
-    return sums[0].unionByName(sums[1])
+    each = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("id"), F.col(value).alias(value)) for role in ROLES])
+    return rows.select(F.inline(each)).groupBy("role", "id").agg(F.sum(value).alias(value), F.count("*").alias("starts"))
 
 
 def _predicted(rows: DataFrame, numbers: DataFrame, small: dict[str, bool]) -> DataFrame:
     """The sum of each start's horse and jockey ``direction``, less the race's mean."""
     for role in ROLES:
         side = numbers.where(F.col("role") == role).select(F.col("id").alias(role), F.col("direction").alias(f"{role}_part"))
-        rows = rows.join(F.broadcast(side) if small[role] else side, role)
+        rows = rows.join(F.broadcast(side) if small[role] else side.hint("merge"), role)
     return rows.select("race_id", *ROLES, _less_race_mean(F.col("horse_part") + F.col("jockey_part")).alias("predicted"))
 
 
@@ -64,7 +66,7 @@ def horse_jockey_ratings(runs: DataFrame, races: DataFrame, penalty: float = 10.
     state = _per_id(rows, "result").select("role", "id", "starts", F.lit(0.0).alias("number"), F.col("result").alias("residual"))
     state = state.withColumn("direction", scaled).checkpoint(eager=True)
     sizes = {r["role"]: r["count"] for r in state.groupBy("role").count().collect()}
-    small = {role: sizes.get(role, 0) <= BROADCAST_MAX_ROWS for role in ROLES}
+    small = {role: sizes.get(role, 0) <= BROADCAST_MAX_IDS for role in ROLES}
     norms = lambda: state.agg(F.sum(F.col("residual") * scaled).alias("scaled"), F.sum(F.col("residual") ** 2).alias("square")).first()
     norm, enough = norms(), (tolerance / 100 / 2 * penalty) ** 2
     for _ in range(most_steps):

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from paddock import jobs
-from paddock.operators import pace
+from paddock.operators import pace, ratings
 from paddock.operators.ratings import horse_jockey_ratings
 from paddock.operators.revisions import merge_revisions
 from paddock.operators.runs import FEATURE_RUN_COLUMNS, typed_runs
@@ -74,3 +74,16 @@ def test_ratings_equal_the_dense_solution(spark, sf001):
     assert max(abs(found[k].rating - v) for k, v in expected.items()) < 0.05
     assert sum(r.starts for r in found.values()) == 2 * len(data)
     assert horse_jockey_ratings(se.limit(0), ra).count() == 0
+
+
+def test_numbers_of_many_ids_are_joined_without_a_broadcast(spark, sf0001, monkeypatch):
+    started = spark.createDataFrame([("r1", "h1", "j1"), ("r1", "h2", "j1")], "race_id string, horse string, jockey string")
+    numbers = spark.sql("SELECT * FROM VALUES ('horse', 'h1', 1D), ('horse', 'h2', 3D), ('jockey', 'j1', 5D) AS n(role, id, direction)")
+    predicted = ratings._predicted(started, numbers, {"horse": False, "jockey": True})
+    assert predicted._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
+    assert sorted((r.horse, r.predicted) for r in predicted.collect()) == [("h1", -1.0), ("h2", 1.0)]
+    tables = [read_table(spark, sf0001, t) for t in ("jvd_se", "jvd_ra")]
+    rated = lambda: {(r.role, r.id): r.rating for r in horse_jockey_ratings(*tables).collect()}
+    expected = rated()
+    monkeypatch.setattr(ratings, "BROADCAST_MAX_IDS", 0)
+    assert rated() == pytest.approx(expected) and len(expected) > 10
