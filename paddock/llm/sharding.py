@@ -43,7 +43,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 40, seed: int = 7, text_c
     before = F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("bucket", F.coalesce(before, F.lit(0)).alias("start"))
     rank = F.col("start") + F.col("at")
-    return written.join(starts, "bucket").select(
+    # One small row per bucket: broadcasting them leaves the texts where they are.
+    return written.join(F.broadcast(starts), "bucket").select(
         "row", F.pmod(rank, F.lit(shards)).cast("int").alias("shard"), F.floor(rank / shards).cast("long").alias("slot"))
 
 

@@ -88,6 +88,16 @@ def test_shards_hold_every_row_once_in_gapless_slots(odd_docs):
     assert shuffle_into_shards(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_stay_in_place_when_shards_are_dealt(spark, odd_docs):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the texts were many
+    try:
+        plan = shuffle_into_shards(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line] and "BroadcastHashJoin" in plan, plan
+
+
 def test_search_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, rng.integers(-2, 3, 6) / 64) for i in range(90)]
