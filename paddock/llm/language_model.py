@@ -5,14 +5,16 @@ its own; every table there sends a customer to the restaurant of single words, w
 all share. Gibbs sweeps seat the customers anew, and the predictive probabilities of
 the sweeps are averaged.
 
-A block of documents is held as its distinct word pairs with the documents that
-have them, so a frequent pair costs one row per block, not one per use.
+A block of documents is held as its distinct pairs of word and preceding word with the
+documents that have them. Words are dealt to shares by a hash, and a block has one row
+of compressed numbers per share: training and scoring match whole rows, not pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from zlib import crc32
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,42 +26,81 @@ from paddock.llm.storage import stored
 END = b"\n"  # the token after the last word and before the first; no word can hold it
 # Restaurants by a hash of the preceding word. The totals of all go to every executor.
 CONTEXTS = 1 << 20
-ROWS = 100_000  # postings handed on together
+SHARES = 1 << 10  # of the words, by other bits of the hash
+SLICE = 1 << 14  # restaurants whose totals are added up together
+PAIRS = 1_000_000  # seated together
 BLOCK_TOKENS, BLOCK_DOCS = 4_000_000, 32_000
 DISCOUNT, STRENGTH = 0.6, 1.0
-POSTINGS = "block long, context int, word binary, trained long, slots binary, counts binary, docs array<struct<id: long, held_out: boolean>>"
+# Words in order, each one's number of pairs; by pair: context, uses in training, number of documents; by document of a pair: its slot, uses.
+POSTINGS = ("block long, share int, words binary, sizes binary, contexts binary, trained binary, spread binary, slots binary, counts binary, "
+            "docs array<struct<id: long, held_out: boolean, n_tokens: long>>")
 
 
-def tokens_of(text: str | None) -> list[bytes]:
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed whole numbers from 0: all lowest bytes, then all second ones, as far as needed."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + zlib.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(raw[1:]), dtype=np.uint8).reshape(raw[0], -1)
+    numbers = planes[0].astype(np.int64)
+    for k in range(1, len(planes)):
+        numbers |= planes[k].astype(np.int64) << 8 * k
+    return numbers
+
+
+def packed_contexts(contexts: np.ndarray) -> bytes:
+    """As steps from one to the next, which are short for frequent words."""
+    return packed(np.diff(contexts, prepend=0) % CONTEXTS)
+
+
+def unpacked_contexts(raw: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(raw)) % CONTEXTS
+
+
+def starts_of(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys (from 0) begins."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def tokens_of(text: bytes | None) -> list[bytes]:
     """A text's words between ASCII white space, A-Z lower-cased, and one end."""
-    return [*(text or "").encode("utf-8", "replace").lower().split(), END]
+    return [*(text or b"").lower().split(), END]
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Postings of each block's distinct pairs of preceding word and word, and a row with its documents."""
-    words, pairs, docs, number, total, part = {END: 0}, [], [], 0, 0, 0
+    """Postings of each block by share, and a row with its documents."""
+    words, texts, docs, number, total, part = {END: 0}, [], [], 0, 0, 0
 
     def close() -> Iterator[pd.DataFrame]:
-        pair, slot = np.concatenate(pairs), np.repeat(np.arange(len(docs), dtype="<u2"), [len(p) for p in pairs])
-        order = np.argsort(pair, kind="stable")
-        pair, slot = pair[order], slot[order]
-        # Uses of a pair in one document become one entry with their count.
-        first = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]) | (slot[1:] != slot[:-1])]))
-        count = np.diff(first, append=len(pair))
-        pair, slot = pair[first], slot[first]
-        starts = np.flatnonzero(np.concatenate([[True], pair[1:] != pair[:-1]]))
-        ends = np.append(starts[1:], len(pair))
-        trained = np.add.reduceat(np.array([not d[1] for d in docs])[slot] * count, starts)
-        names = np.array([*words, None], dtype=object)[:-1]
-        contexts = np.array([crc32(w) % CONTEXTS for w in words])
-        raw_slots, raw_counts = slot.tobytes(), count.astype("<u4").tobytes()
-        for at in range(0, len(starts), ROWS):
-            some = slice(at, at + ROWS)
-            key, spans = pair[starts[some]], list(zip(starts[some].tolist(), ends[some].tolist()))
-            yield pd.DataFrame({
-                "block": part << 24 | number, "context": contexts[key >> 32], "word": names[key & 0xFFFFFFFF], "trained": trained[some],
-                "slots": [raw_slots[2 * a : 2 * b] for a, b in spans], "counts": [raw_counts[4 * a : 4 * b] for a, b in spans], "docs": None})
-        yield pd.DataFrame({"block": [part << 24 | number], "context": [-1], "word": [None], "trained": [0], "slots": [None], "counts": [None], "docs": [list(docs)]})
+        hashes = np.fromiter(map(zlib.crc32, words), dtype=np.int64, count=len(words))
+        order = np.argsort(hashes >> 22, kind="stable")
+        names, place, shares = np.array([*words, None], dtype=object)[order], np.argsort(order), hashes[order] >> 22
+        lengths, ids = [len(t) for t in texts], np.concatenate(texts)
+        words.clear()
+        texts.clear()
+        # Word, context and slot as one number, in place: this is the largest array.
+        uses = place[ids]
+        uses <<= 20
+        uses |= (hashes % CONTEXTS)[np.roll(ids, 1)]  # the end of a text also stands before the first word of the next
+        del ids
+        uses <<= 15
+        uses |= np.repeat(np.arange(len(docs)), lengths)
+        uses.sort()
+        learnt = np.array([not d[1] for d in docs])
+        rows, edges = [], np.append(starts_of(shares), len(names))
+        for a, b, some in zip(edges, edges[1:], np.split(uses, np.searchsorted(uses, edges[1:-1] << 35))):
+            first = starts_of(some)
+            count, some = np.diff(first, append=len(some)), some[first]
+            slot, pair = some & 0x7FFF, some >> 15
+            at = starts_of(pair)
+            pair = pair[at]
+            rows.append((part << 24 | number, shares[a], zlib.compress(b" ".join(names[a:b]), 1), packed(np.diff(starts_of(pair >> 20), append=len(pair))),
+                         packed_contexts(pair % CONTEXTS), packed(np.add.reduceat(learnt[slot] * count, at)), packed(np.diff(at, append=len(slot))),
+                         packed(slot), packed(count), None))
+        rows.append((part << 24 | number, -1, *[None] * 7, docs))
+        yield pd.DataFrame(rows, columns=["block", "share", "words", "sizes", "contexts", "trained", "spread", "slots", "counts", "docs"])
 
     for batch in batches:
         for part, doc, held_out, text in zip(batch["part"], batch["id"].astype(object), batch["held_out"], batch["text"]):
@@ -67,17 +108,48 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for w in tokens:
                 if w not in words:
                     words[w] = len(words)
-            ids = np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens))
-            pairs.append(np.roll(ids, 1) << 32 | ids)  # the end also stands before the first word
-            docs.append((None if pd.isna(doc) else int(doc), bool(held_out)))
+            texts.append(np.fromiter(map(words.__getitem__, tokens), dtype=np.int32, count=len(tokens)))
+            docs.append((None if pd.isna(doc) else int(doc), bool(held_out), len(tokens)))
             total += len(tokens)
             if total >= BLOCK_TOKENS or len(docs) == BLOCK_DOCS:
                 yield from close()
-                words, pairs, docs, number, total = {END: 0}, [], [], number + 1, 0
+                words, texts, docs, number, total = {END: 0}, [], [], number + 1, 0
     if docs:
         yield from close()
 
 
+def _rows(batches: Iterator[pd.DataFrame]) -> Iterator:
+    return (row for batch in batches for row in batch.itertuples(index=False))
+
+
+def _names(row) -> list[bytes]:
+    return zlib.decompress(row.words).split(b" ")
+
+
+def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each share with the pairs of all blocks, from rows in the order of shares."""
+
+    def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        key, count = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(key, kind="stable")
+        key, count = key[order], count[order]
+        at = starts_of(key)
+        return [key[at]], [np.add.reduceat(count, at)]
+
+    for share, rows in groupby(_rows(batches), lambda row: row.share):
+        words, keys, counts, waiting = {}, [], [], 0
+        for row in rows:
+            ids = np.array([words.setdefault(w, len(words)) for w in _names(row)])
+            keys.append(np.repeat(ids, unpacked(row.sizes)) << 20 | unpacked_contexts(row.contexts))
+            counts.append(unpacked(row.trained))
+            waiting += len(keys[-1])
+            if waiting > max(PAIRS, len(keys[0])):
+                (keys, counts), waiting = added(keys, counts), 0
+        (key,), (count,) = added(keys, counts)
+        yield pd.DataFrame({"share": [share], "words": [zlib.compress(b" ".join(words), 1)], "sizes": [packed(np.bincount(key >> 20))],
+                            "contexts": [packed_contexts(key % CONTEXTS)], "trained": [packed(count)]})
+
+
 def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Number of tables of each dish after seating its customers one after another.
 
@@ -105,11 +177,17 @@ class Seating:
         self.customers, self.tables, self.outcomes = customers, tables, outcomes
         self.shared_customers, self.shared_tables = shared_customers, shared_tables
 
+    def __getstate__(self) -> dict:
+        return vars(self) | {"customers": packed(self.customers), "tables": packed(self.tables)}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state | {"customers": unpacked(state["customers"]), "tables": unpacked(state["tables"])})
+
     def sweep(self, word: np.ndarray, context: np.ndarray, count: np.ndarray, sweeps: int, rng: np.random.Generator):
         """Seat words ``sweeps`` times. ``word`` numbers the word of each pair of word
         and context from 0, in order. Returns the last tables by pair and by word, and
         the average predictive probability of each pair."""
-        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        starts = starts_of(word)
         tables, average = (count > 0).astype(np.int64), np.zeros(len(word))
         new_in_shared = (STRENGTH + DISCOUNT * self.shared_tables) / self.outcomes
         new_in_context = STRENGTH + DISCOUNT * self.tables[context]
@@ -122,31 +200,56 @@ class Seating:
         return tables, shared, average
 
 
-def _pairs(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes = batch["contexts"].map(len).to_numpy()
-    return np.repeat(np.arange(len(batch)), sizes), np.concatenate(batch["contexts"].to_list()), np.concatenate(batch["trained"].to_list())
+def _pairs(rows: Iterable) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word (numbered from 0), context and count of the pairs of some merged rows at a time."""
+    parts, waiting = [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes, contexts, counts = map(np.concatenate, zip(*parts))
+        return np.repeat(np.arange(len(sizes)), sizes), contexts, counts
+
+    for row in rows:
+        parts.append((unpacked(row.sizes), unpacked_contexts(row.contexts), unpacked(row.trained)))
+        waiting += len(parts[-1][1])
+        if waiting >= PAIRS:
+            yield joined()
+            parts, waiting = [], 0
+    if parts:
+        yield joined()
+
+
+def _totals(words: DataFrame, measure: Callable) -> tuple[np.ndarray, int]:
+    """Sums by context, and one over words, of what ``measure`` returns for pairs."""
+    schema = "slice int, numbers binary"
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_context, over_words = np.zeros(CONTEXTS, dtype=np.int64), 0
+        for word, context, count in _pairs(_rows(batches)):
+            numbers, more = measure(word, context, count)
+            by_context += np.bincount(context, numbers, CONTEXTS).astype(np.int64)
+            over_words += int(more)
+        slices = [np.array([over_words]), *by_context.reshape(-1, SLICE)]
+        yield pd.DataFrame({"slice": range(len(slices)), "numbers": map(packed, slices)})
+
+    def added(group: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": group["slice"][:1], "numbers": [packed(sum(map(unpacked, group["numbers"])))]})
+
+    found = words.select("sizes", "contexts", "trained").mapInPandas(measured, schema).groupBy("slice").applyInPandas(added, schema)
+    sums = {r.slice: unpacked(bytes(r.numbers)) for r in found.collect()}
+    none = np.zeros(SLICE, dtype=np.int64)
+    return np.concatenate([sums.get(k + 1, none) for k in range(CONTEXTS // SLICE)]), int(sums.get(0, none)[0])
 
 
 def _reseated(words: DataFrame, now: Seating, seed: int) -> Seating:
     """The totals after seating all words given the totals before."""
     known = words.sparkSession.sparkContext.broadcast(now)
 
-    def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng, by_context, shared_tables = np.random.default_rng(seed), np.zeros(CONTEXTS), 0
-        for batch in batches:
-            if len(batch):
-                word, context, count = _pairs(batch)
-                tables, shared, _ = known.value.sweep(word, context, count, 2, rng)
-                by_context += np.bincount(context, tables, CONTEXTS)
-                shared_tables += shared.sum()
-        used = np.flatnonzero(by_context)
-        yield pd.DataFrame({"context": [-1, *used], "tables": [shared_tables, *by_context[used]]})
+    def seated(word: np.ndarray, context: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, int]:
+        tables, shared, _ = known.value.sweep(word, context, count, 2, np.random.default_rng([seed, len(word), int(context[0])]))
+        return tables, shared.sum()
 
-    found = words.select("contexts", "trained").mapInPandas(totals, "context int, tables double").groupBy("context").agg(F.sum("tables").alias("n"))
-    by_context = np.zeros(CONTEXTS + 1)  # the last is the shared restaurant
-    for context, n in found.toLocalIterator():
-        by_context[context] = n
-    return Seating(now.customers, by_context[:-1], by_context[:-1].sum(), by_context[-1], now.outcomes)
+    tables, shared = _totals(words, seated)
+    return Seating(now.customers, tables, tables.sum(), shared, now.outcomes)
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -162,49 +265,67 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     scored each; other columns are not read.
     """
     rows = docs.select(F.spark_partition_id().alias("part"), F.col(id_col).cast("long").alias("id"),
-                       F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
+                       F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("binary").alias("text"))
     postings = stored(rows.mapInPandas(_blocks, POSTINGS), "postings")
-    pairs = postings.where("word is not null").groupBy("word", "context").agg(F.sum("trained").alias("n"))
-    grouped = pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("pairs"), F.sum("n").alias("count"))
-    words = stored(grouped.select("word", "count", F.col("pairs.context").alias("contexts"), F.col("pairs.n").alias("trained")), "words")
-    totals = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
-    n, v = totals["n"], totals["v"]
-    each = words.select(F.inline(F.arrays_zip("contexts", "trained"))).groupBy("contexts").agg(
-        F.sum("trained").alias("n"), F.count_if(F.col("trained") > 0).alias("kinds")).toLocalIterator()
-    customers, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
-    for r in each:
-        customers[r.contexts], tables[r.contexts] = r.n, r.kinds
-    state = Seating(customers, tables, tables.sum(), float(v), v + 1)
+    listed = postings.where("share < 0").select("block", F.posexplode("docs").alias("slot", "doc"))
+    postings = postings.where("share >= 0")
+    by_share = postings.select("share", "block", "words", "sizes", "contexts", "trained").repartition("share").sortWithinPartitions("share", "block")
+    words = stored(by_share.mapInPandas(_merged, "share int, words binary, sizes binary, contexts binary, trained binary"), "words")
+    customers, _ = _totals(words, lambda word, context, count: (count, 0))
+    tables, v = _totals(words, lambda word, context, count: (count > 0, np.count_nonzero(np.bincount(word, count))))
+    n = int(customers.sum())
+    state = Seating(customers, tables, tables.sum(), v, v + 1)
     for k in range(rounds):
         state = _reseated(words, state, seed + k)
     shared = docs.sparkSession.sparkContext.broadcast(state)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng = np.random.default_rng(seed)
-        for batch in batches:
-            if len(batch):
-                word, context, count = _pairs(batch)
-                score = np.log10(shared.value.sweep(word, context, count, averaged, rng)[2])
-                names, total = batch["word"].to_numpy()[word], batch["count"].to_numpy()[word]
-                yield pd.DataFrame({"word": names, "context": context, "known": total > 0, "score": score, "base": np.log10((total + 0.5) / (n + 0.5 * (v + 1)))})
-
-    values = words.mapInPandas(scored, "word binary, context int, known boolean, score double, base double")
-
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Add each word's values to the documents that have it."""
-        for batch in batches:
-            sizes = batch["slots"].map(len).to_numpy() // 2
-            slots, uses = np.frombuffer(b"".join(batch["slots"]), dtype="<u2"), np.frombuffer(b"".join(batch["counts"]), dtype="<u4")
-            keys, at = np.unique(np.repeat(batch["block"].to_numpy() << 15, sizes) + slots, return_inverse=True)
-            sums = {c: np.bincount(at, np.repeat(x, sizes) * uses, len(keys)) for c, x in
-                    (("n_tokens", np.ones(len(batch))), ("n_known", batch["known"].to_numpy()), ("base", batch["base"].to_numpy()), ("score", batch["score"].to_numpy()))}
-            yield pd.DataFrame({"block": keys >> 15, "slot": keys & 0x7FFF} | sums)
-
-    held = postings.where("word is not null").select("word", "context", "block", "slots", "counts").join(values, ["word", "context"])
-    sums = held.select("block", "slots", "counts", "known", "base", "score").mapInPandas(
-        spread, "block long, slot int, n_tokens double, n_known double, base double, score double")
-    sums = sums.groupBy("block", "slot").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")))
-    listed = postings.where("word is null").select("block", F.posexplode("docs").alias("slot", "doc"))
+        """Fit the words of some shares, which come first, then look up those of each block: uses in training by word, score by pair."""
+        rng, numbers, keys, scores, totals = np.random.default_rng(seed), {}, [], [], []
+
+        def named(rows: Iterable) -> Iterator:
+            for row in rows:
+                numbers.update(zip(_names(row), range(len(numbers), 1 << 62)))
+                yield row
+
+        for block, rows in groupby(_rows(batches), lambda row: row.block):
+            if block < 0:
+                before = 0
+                for word, context, count in _pairs(named(rows)):
+                    keys.append((word + before) << 20 | context)
+                    scores.append(np.log10(shared.value.sweep(word, context, count, averaged, rng)[2]))
+                    totals.append(np.add.reduceat(count, starts_of(word)))
+                    before += len(totals[-1])
+                key, score, total = map(np.concatenate, (keys, scores, totals))
+                continue
+            found = []
+            for row in rows:
+                word = np.array([numbers[w] for w in _names(row)])
+                at = np.searchsorted(key, np.repeat(word, unpacked(row.sizes)) << 20 | unpacked_contexts(row.contexts))
+                # To a millionth, and from 1, since a fitted probability can come out a little above 1.
+                found.append((block, row.share, packed(total[word]), packed(np.rint((1 - score[at]) * 1e6))))
+            yield pd.DataFrame(found, columns=["block", "share", "totals", "scores"])
+
+    fitted = words.withColumn("block", F.lit(-1).cast("long"))
+    matched = postings.select("block", "share", "words", "sizes", "contexts").unionByName(fitted, allowMissingColumns=True)
+    values = matched.repartition("share").sortWithinPartitions("block", "share").mapInPandas(scored, "block long, share int, totals binary, scores binary")
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Add the values of each share, which follow its uses, to the documents of the block."""
+        for block, rows in groupby(_rows(batches), lambda row: row.block):
+            sums, held = np.zeros((3, BLOCK_DOCS)), 0
+            for uses, value in zip(rows, rows):
+                slot, count, spread, total = map(unpacked, (uses.slots, uses.counts, uses.spread, value.totals))
+                base, sizes = np.log10((total + 0.5) / (n + 0.5 * (v + 1))), unpacked(uses.sizes)
+                for k, by_pair in enumerate((np.repeat(total > 0, sizes), np.repeat(base, sizes), 1 - unpacked(value.scores) / 1e6)):
+                    more = np.bincount(slot, np.repeat(by_pair, spread) * count)
+                    sums[k, : len(more)] += more
+                held = max(held, len(more))  # every document has its end, so no slot before the last is free
+            yield pd.DataFrame({"block": block, "slot": np.arange(held), "n_known": sums[0, :held], "base": sums[1, :held], "score": sums[2, :held]})
+
+    both = postings.select("block", "share", "sizes", "spread", "slots", "counts").unionByName(values, allowMissingColumns=True)
+    sums = both.repartition("block").sortWithinPartitions("block", "share", F.isnotnull("scores")).mapInPandas(
+        summed, "block long, slot int, n_known double, base double, score double")
     return listed.join(sums, ["block", "slot"]).select(
-        F.col("doc.id").alias(id_col), "doc.held_out", F.col("n_tokens").cast("long").alias("n_tokens"), F.col("n_known").cast("long").alias("n_known"),
+        F.col("doc.id").alias(id_col), "doc.held_out", "doc.n_tokens", F.col("n_known").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,6 +20,7 @@ from paddock.llm.queries import vocabulary_file
 from paddock.llm.sharding import shuffle_into_shards
 from paddock.llm.toxicity import letter_classes, subsequences, toxicity_column, train_toxicity
 from paddock.llm.vector_search import search
+from paddock.sources.store import work_root
 
 # Extra columns whose names the operators also use inside.
 SCHEMA = "doc_id long, text string, id string, row string, score string"
@@ -195,6 +197,28 @@ def test_language_model_beats_word_frequencies(spark, odd_docs, sf001):
     assert score_documents(odd_docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_language_model_counts_exactly_without_a_row_per_word_pair(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"Word{int(rng.paretovariate(0.4)) % 50_000}" for _ in range(400)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    folder = Path(work_root(spark).removeprefix("file:")) / "paddock/llm"
+    before = set(folder.glob("*"))
+    rows = score_documents(docs, F.col("doc_id") % 4 == 1).collect()
+    stored = sum(spark.read.parquet(str(new)).count() for new in set(folder.glob("*")) - before)
+    tokens = [[*t.lower().split(), "end"] for t in texts]
+    uses = Counter(w for i, t in enumerate(tokens) if i % 4 != 1 for w in t)
+    n, v = uses.total(), len(uses)
+    assert {(r.doc_id, r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {
+        (i, i % 4 == 1, 401, sum(w in uses for w in t), n) for i, t in enumerate(tokens)}
+    assert all(np.isclose(r.base_score, sum(np.log10((uses[w] + 0.5) / (n + 0.5 * (v + 1))) for w in tokens[r.doc_id])) for r in rows)
+    assert stored < 5_000 < len({pair for t in tokens for pair in zip(t, t[1:])})
+
+
+def test_language_model_scores_without_training_rows(spark):
+    rows = score_documents(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(True)).collect()
+    assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows} == {(1, 3, 0, 0), (2, 1, 0, 0)}
+
+
 def test_language_model_knows_word_order(spark):
     docs = [(i, "the grey cat sat on a warm mat") for i in range(30)] + [(100, "the grey cat sat on a warm mat"), (101, "mat a cat warm the on sat grey")]
     scores = {r.doc_id: r for r in score_documents(spark.createDataFrame(docs, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
